@@ -47,15 +47,3 @@ def distinct_count_with_null(df: DataFrame, column: str, out: str = "n_distinct"
     """Exact number of distinct values, NULL counting as one value when present."""
     return df.agg((F.count_distinct(column) + F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0)))
                   .cast("bigint").alias(out))
-
-
-def table_shapes(frames: dict[str, DataFrame]) -> DataFrame:
-    """Row and column counts of named tables, one row each, in the given order."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(i).alias("_pos"), F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),
-                     F.lit(len(df.columns)).cast("int").alias("n_columns"))
-             for i, (name, df) in enumerate(frames.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("_pos").drop("_pos")

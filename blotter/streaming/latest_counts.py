@@ -4,15 +4,19 @@ Deliveries come in any order: copies, later versions and old records delivered
 years late. A stateful operator keeps, per record id, the version that currently
 counts (its time, whether it passes the quality test and its group). When a newer
 version arrives it emits a retraction of the old contribution and an addition of
-the new one; a streaming aggregation sums these deltas per group. No late row is
+the new one; a streaming aggregation sums these deltas per group. Ids are
+grouped into hash buckets for the stateful step, so Python is called once per
+bucket and micro-batch, not once per record. No late row is
 dropped and no group is frozen, so there is no watermark.
 
-State is one small row per record id; use the RocksDB state store provider for
-large histories (see ``blotter.session.RECOMMENDED_CONF``).
+State is one entry per bucket holding its ids' counted versions; use the RocksDB
+state store provider for large histories (see ``blotter.session.RECOMMENDED_CONF``)
+and raise the bucket count with the number of ids.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,50 +29,76 @@ from blotter.session import run_dir
 from blotter.streaming.sources import run_available, stream_table
 
 
+# Record ids are spread over this many state groups. Each group's state holds the
+# counted version of every id in it as parallel arrays, so one Python call handles
+# all deliveries of many ids at once. Size it so a group holds at most a few
+# thousand ids (about ids / 2000).
+DEFAULT_STATE_BUCKETS = 1024
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
 def _delta_function(groups: list[str]):
-    """Per record id: compare the newest delivered version with the counted one."""
-    empty = {g: pd.Series([], dtype="Int64") for g in groups}
-    empty["delta"] = pd.Series([], dtype="int64")
+    """Per id bucket: merge the newest delivered versions into the counted ones.
+
+    Emits, per group value, the sum of retractions (-1 for a counted version that
+    passed and is superseded) and additions (+1 for a new version that passes).
+    """
+    out_cols = [*groups, "delta"]
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = None
-        for pdf in batches:
-            row = pdf.loc[pdf["_version"].idxmax()]
-            if newest is None or row["_version"] > newest["_version"]:
-                newest = row
-        counted = state.get if state.exists else None
-        if newest is None or (counted is not None and pd.Timestamp(counted[0]) >= newest["_version"]):
-            yield pd.DataFrame(empty)
+        incoming = pd.concat(list(batches), ignore_index=True)
+        newest = incoming.sort_values("_version", ascending=False, kind="stable").drop_duplicates("_id")
+        if state.exists:
+            ids, versions, oks, *values = state.get
+            counted = pd.DataFrame({"_id": ids, "_version": versions, "_ok": oks,
+                                    **{g: pd.array(v, dtype="Int64") for g, v in zip(groups, values)}})
+        else:
+            counted = pd.DataFrame({"_id": pd.Series([], dtype="int64"), "_version": pd.Series([], dtype="int64"),
+                                    "_ok": pd.Series([], dtype="bool"),
+                                    **{g: pd.array([], dtype="Int64") for g in groups}})
+        merged = newest.merge(counted, on="_id", how="left", suffixes=("", "_old"))
+        changed = merged[merged["_version_old"].isna() | (merged["_version"] > merged["_version_old"])]
+        old = changed[changed["_ok_old"].astype("boolean").fillna(False).astype(bool)]
+        new = changed[changed["_ok"].astype(bool)]
+        parts = [pd.DataFrame({**{g: frame[col(g)].astype("Int64") for g in groups}, "delta": sign})
+                 for frame, col, sign in ((old, lambda g: f"{g}_old", -1), (new, lambda g: g, 1)) if len(frame)]
+        deltas = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+        if not changed.empty:
+            keep = counted[~counted["_id"].isin(changed["_id"])]
+            fresh = changed[["_id", "_version", "_ok", *groups]]
+            current = pd.concat([keep, fresh], ignore_index=True) if len(keep) else fresh
+            state.update((current["_id"].astype("int64").tolist(), current["_version"].astype("int64").tolist(),
+                          current["_ok"].astype(bool).tolist(),
+                          *[[None if pd.isna(v) else int(v) for v in current[g]] for g in groups]))
+        if deltas.empty:
+            yield pd.DataFrame({**{g: pd.array([], dtype="Int64") for g in groups},
+                                "delta": pd.Series([], dtype="int64")})
             return
-        rows = []
-        if counted is not None and counted[1]:
-            rows.append([*counted[2:], -1])
-        ok = bool(newest["_ok"])
-        values = [None if pd.isna(newest[g]) else int(newest[g]) for g in groups]
-        if ok:
-            rows.append([*values, 1])
-        state.update((pd.Timestamp(newest["_version"]).to_pydatetime(), ok, *values))
-        out = pd.DataFrame(rows, columns=[*groups, "delta"])
-        for g in groups:
-            out[g] = out[g].astype("Int64")
-        out["delta"] = out["delta"].astype("int64")
-        yield out
+        summed = deltas.groupby(groups, dropna=False, as_index=False)["delta"].sum()
+        summed = summed[summed["delta"] != 0]
+        yield summed[out_cols].astype({"delta": "int64", **{g: "Int64" for g in groups}})
 
     return update
 
 
-def latest_version_deltas(stream: DataFrame, key: str, version: str, ok: Column,
-                          groups: dict[str, Column]) -> DataFrame:
+def latest_version_deltas(stream: DataFrame, key: str, version: str, ok: Column, groups: dict[str, Column],
+                          buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Stream of (group values, delta) changes of the latest-version contributions.
 
-    ``groups`` are integer grouping expressions evaluated on each version.
+    ``groups`` are integer grouping expressions evaluated on each version. The
+    version time is turned into microseconds on the JVM side, and rows are
+    grouped by a hash bucket of the key for the stateful step.
     """
     names = list(groups)
-    prepared = stream.select(F.col(key), F.col(version).alias("_version"), ok.alias("_ok"),
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(version))
+    prepared = stream.select(F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"), F.col(key).alias("_id"),
+                             micros.alias("_version"), F.coalesce(ok, F.lit(False)).alias("_ok"),
                              *[c.cast("int").alias(n) for n, c in groups.items()])
     out_schema = ", ".join([f"{n} int" for n in names] + ["delta long"])
-    state_schema = ", ".join(["version timestamp_ntz", "ok boolean"] + [f"{n} int" for n in names])
-    return prepared.groupBy(key).applyInPandasWithState(
+    state_schema = ", ".join(["ids array<bigint>", "versions array<bigint>", "oks array<boolean>"]
+                             + [f"{n} array<int>" for n in names])
+    return prepared.groupBy("_bucket").applyInPandasWithState(
         _delta_function(names), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 

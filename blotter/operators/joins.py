@@ -51,7 +51,8 @@ def attach_indicators(cases: DataFrame, indicators: DataFrame, key: str = "commu
 
 
 def pair_counts(left: DataFrame, right: DataFrame, on: str, left_keys: list[str],
-                right_keys: list[str], out: str = "pairs", by_key: bool = False) -> DataFrame:
+                right_keys: list[str], out: str = "pairs", by_key: bool = False,
+                right_distinct: str | None = None) -> DataFrame:
     """Number of join pairs per (left_keys, right_keys), without materialising pairs.
 
     Each side is first aggregated to one row per join key and attribute
@@ -59,9 +60,13 @@ def pair_counts(left: DataFrame, right: DataFrame, on: str, left_keys: list[str]
     rows collapses before the shuffle); the aggregates are joined and their counts
     multiplied. The result equals grouping the inner join on ``on`` by the keys and
     counting rows. With ``by_key`` the join key is kept as a grouping column too.
+    With ``right_distinct`` the right side counts distinct values of that column
+    instead of rows (repeated deliveries of one record count once); this stays a
+    hash aggregation, unlike de-duplicating whole rows first.
     """
     lc = left.groupBy(on, *left_keys).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = right.groupBy(on, *right_keys).agg(F.count(F.lit(1)).alias("_nr"))
+    right_count = F.count_distinct(right_distinct) if right_distinct else F.count(F.lit(1))
+    rc = right.groupBy(on, *right_keys).agg(right_count.alias("_nr"))
     joined = lc.join(rc, on, "inner")
     keys = ([on] if by_key else []) + list(left_keys) + list(right_keys)
     return (joined.groupBy(*keys)

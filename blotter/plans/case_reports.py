@@ -24,7 +24,8 @@ ON = "case_number"
 def _pairs(spark: SparkSession, base_dir: str, crime_keys: list[str], arrest_keys: list[str],
            arrests_only: bool = True, by_key: bool = False) -> DataFrame:
     return pair_counts(crime_side(spark, base_dir, *crime_keys, arrests_only=arrests_only),
-                       arrest_side(spark, base_dir, *arrest_keys), ON, crime_keys, arrest_keys, by_key=by_key)
+                       arrest_side(spark, base_dir, *arrest_keys), ON, crime_keys, arrest_keys, by_key=by_key,
+                       right_distinct="cb_no")
 
 
 def _sum_if(cond: Column, weight: str = "pairs") -> Column:
@@ -67,7 +68,7 @@ def top_case_numbers(spark: SparkSession, base_dir: str, k: int = 15) -> DataFra
 def _charge_counts_by_district(spark: SparkSession, base_dir: str, code: str, out: str) -> DataFrame:
     crimes = crime_side(spark, base_dir, "district")
     charged = arrest_side(spark, base_dir, "charge_1_type").filter(F.col("charge_1_type") == code)
-    pc = pair_counts(crimes, charged.drop("charge_1_type"), ON, ["district"], [], out=out)
+    pc = pair_counts(crimes, charged.drop("charge_1_type"), ON, ["district"], [], out=out, right_distinct="cb_no")
     return sort_desc(pc, out, "district")
 
 
@@ -157,7 +158,7 @@ def cases_by_charge_type(spark: SparkSession, base_dir: str) -> DataFrame:
 def _case_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """(case number, crime year) of every case number that has at least one arrest."""
     crime_years = crime_side(spark, base_dir, "date").select(ON, F.year("date").alias("year"))
-    arrest_cases = arrest_side(spark, base_dir).distinct()
+    arrest_cases = arrest_side(spark, base_dir).select(ON).distinct()
     return crime_years.join(arrest_cases, ON, "left_semi")
 
 

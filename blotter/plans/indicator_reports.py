@@ -54,7 +54,7 @@ def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     pc = pair_counts(crime_side(spark, base_dir, "district", "community_area"),
                      arrest_side(spark, base_dir, "charge_1_type"), "case_number",
-                     ["district", "community_area"], ["charge_1_type"])
+                     ["district", "community_area"], ["charge_1_type"], right_distinct="cb_no")
     dim = bounded_broadcast(indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
                             .select("community_area", "hardship_index", "per_capita_income_"))
     w = F.col("pairs")

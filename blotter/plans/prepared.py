@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_whole_number
 from blotter.operators.joins import attach_indicators, crime_arrest_pairs
-from blotter.operators.quality import arrest_quality_filter, crime_quality_filter
+from blotter.operators.quality import (arrest_quality_filter, arrest_rules, crime_quality_filter, parse_arrest_times,
+                                       passes)
 from blotter.operators.versions import latest_version
 from blotter.schemas import CRIME_COLUMNS, INDICATOR_COLUMNS
 from blotter.sources.tables import read_table
@@ -66,8 +67,13 @@ def crime_side(spark: SparkSession, base_dir: str, *columns: str, arrests_only:
 
 
 def arrest_side(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    """Arrests reduced to the case number and the given columns, for pair counting."""
-    return arrests(spark, base_dir).select("case_number", *columns)
+    """Complete arrest rows reduced to case number, booking number and the given columns.
+
+    Repeated deliveries are not removed here: pair counting counts distinct
+    booking numbers (``pair_counts(..., right_distinct="cb_no")``).
+    """
+    rows = parse_arrest_times(read_table(spark, base_dir, "arrest_records")).filter(passes(arrest_rules()))
+    return rows.select("case_number", "cb_no", *columns)
 
 
 

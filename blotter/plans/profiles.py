@@ -13,7 +13,7 @@ from blotter.operators.profiling import (column_kinds as profile_column_kinds, d
                                          null_counts_wide as profile_nulls_wide)
 from blotter.operators.quality import (arrest_rules, crime_rules, distinct_arrest_records, parse_arrest_times,
                                        rejection_counts)
-from blotter.plans.prepared import PREPARED_SQL, arrests, crimes, current_crimes, indicators
+from blotter.plans.prepared import PREPARED_SQL, arrest_side, arrests, crimes, current_crimes, indicators
 from blotter.sources.tables import read_table
 
 
@@ -38,8 +38,8 @@ def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     widths = {name: len(df.columns) for name, df in frames.items()}
 
     crime_keys = crimes(spark, base_dir).select("case_number", "community_area")
-    pc = pair_counts(crime_keys, arrests(spark, base_dir).select("case_number"), "case_number",
-                     ["community_area"], [])
+    pc = pair_counts(crime_keys, arrest_side(spark, base_dir), "case_number", ["community_area"], [],
+                     right_distinct="cb_no")
     area_rows = (indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
                  .groupBy("community_area").agg(F.count(F.lit(1)).alias("_k")))
     counts["cases"] = pc.agg(F.sum("pairs").alias("n_rows"))

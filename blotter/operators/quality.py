@@ -43,8 +43,13 @@ def parse_arrest_times(arrest_records: DataFrame) -> DataFrame:
 
 
 def distinct_arrest_records(arrest_records: DataFrame) -> DataFrame:
-    """One row per booking number; repeated deliveries of a booking are identical."""
-    return arrest_records.dropDuplicates(["cb_no"])
+    """One row per booking number.
+
+    Repeated deliveries of a booking are identical copies, so removing duplicate
+    rows leaves one row per booking; unlike keeping the first row per booking
+    number, this is a hash aggregation with map-side partial de-duplication.
+    """
+    return arrest_records.distinct()
 
 
 def arrest_quality_filter(arrest_records: DataFrame) -> DataFrame:

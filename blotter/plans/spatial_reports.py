@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.scaling import minmax_scale
 from blotter.operators.spatial import flag_points_in_areas, grid_cells
-from blotter.plans.prepared import PREPARED_SQL, crimes, enriched
+from blotter.plans.prepared import PREPARED_SQL, arrests, crimes
 from blotter.sources.geojson import parse_area_shapes
 from blotter.sources.tables import read_table
 
@@ -21,14 +21,16 @@ def density_grid(spark: SparkSession, base_dir: str, size: float = 0.01) -> Data
 def disadvantaged_area_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each enriched row flagged when its crime location lies in a disadvantaged area.
 
-    Flags are computed once per crime and attached to its pairs by id.
+    Flags are computed once per crime, then carried through the crime-arrest join,
+    so the crime versions are read and de-duplicated once. Enriched rows are the
+    crime-arrest pairs (indicators hold at most one row per area), so the pairs
+    give exactly one row per enriched row.
     """
     areas = parse_area_shapes(read_table(spark, base_dir, "area_shapes"))
-    rows = enriched(spark, base_dir).select("id", "cb_no")
-    located = crimes(spark, base_dir).select("id", "longitude", "latitude")
-    flags = flag_points_in_areas(located, areas, ["id"], out="in_disadvantaged_area")
-    return (rows.join(flags, "id", "left")
-            .select("id", "cb_no", F.coalesce("in_disadvantaged_area", F.lit(False)).alias("in_disadvantaged_area")))
+    located = crimes(spark, base_dir).select("id", "case_number", "longitude", "latitude")
+    flagged = flag_points_in_areas(located, areas, ["id", "case_number"], out="in_disadvantaged_area")
+    bookings = arrests(spark, base_dir).select("case_number", "cb_no")
+    return flagged.join(bookings, "case_number", "inner").select("id", "cb_no", "in_disadvantaged_area")
 
 
 def disadvantaged_vs_other_areas(spark: SparkSession, base_dir: str) -> DataFrame:

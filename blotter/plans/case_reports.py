@@ -262,3 +262,33 @@ UNIQUE_CASES_BY_YEAR_SQL = PREPARED_SQL + """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(count(DISTINCT case_number) AS BIGINT) AS unique_cases
 FROM cases GROUP BY 1 ORDER BY year DESC NULLS LAST
 """
+
+
+def arrest_lag_by_district(spark: SparkSession, base_dir: str, within_days: int = 7) -> DataFrame:
+    """Time from crime to arrest per district, over crime-arrest pairs with a crime date.
+
+    ``mean_lag_days`` is the mean of (arrest time - crime time) in days; ``share_within``
+    the share of pairs arrested within ``within_days`` days of the crime (0 up to and
+    including the limit); ``n_before_crime`` counts pairs whose arrest time precedes the
+    crime, a data-quality signal. The measures depend on both sides of a pair, so the
+    pairs are joined; AQE splits case numbers with many arrests.
+    """
+    crimes = crime_side(spark, base_dir, "id", "district", "date").filter(F.col("date").isNotNull())
+    bookings = arrest_side(spark, base_dir, "arrest_date").distinct()
+    pairs = crimes.join(bookings, ON, "inner")
+    lag_days = F.timestamp_diff("SECOND", F.col("date"), F.col("arrest_date")) / 86400.0
+    out = pairs.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(lag_days).alias("mean_lag_days"),
+        F.avg(F.when((lag_days >= 0) & (lag_days <= within_days), 1.0).otherwise(0.0)).alias("share_within"),
+        F.count_if(lag_days < 0).cast("bigint").alias("n_before_crime"))
+    return out.orderBy("district")
+
+
+ARREST_LAG_BY_DISTRICT_SQL = PREPARED_SQL + """
+SELECT district, count(*) AS n_pairs,
+       avg(epoch(arrest_date) - epoch(date)) / 86400.0 AS mean_lag_days,
+       avg(CASE WHEN epoch(arrest_date) - epoch(date) BETWEEN 0 AND 7 * 86400 THEN 1.0 ELSE 0.0 END) AS share_within,
+       count(*) FILTER (WHERE arrest_date < date) AS n_before_crime
+FROM cases WHERE date IS NOT NULL GROUP BY district ORDER BY district
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import is_weekend, month_start
@@ -79,3 +79,37 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_rows,
        count(*) FILTER (WHERE updated_on > date + INTERVAL 30 DAY) AS n_late
 FROM current_crimes WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def district_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crimes per district and occurrence year beside the district's previous year.
+
+    ``prev_count`` is NULL for a district's first year and 0 for a skipped year
+    (the calendar is gap-free per district); ``change_pct`` is the percent change,
+    NULL when the previous year had none. The lag window runs over one row per
+    district and year.
+    """
+    dated = crimes(spark, base_dir).filter(F.col("date").isNotNull())
+    counts = dated.groupBy("district", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("count"))
+    span = counts.groupBy("district").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    grid = span.select("district", F.explode(F.sequence("lo", "hi")).alias("year"))
+    filled = (grid.join(counts, ["district", "year"], "left")
+              .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint")))
+    prev = F.lag("count").over(Window.partitionBy("district").orderBy("year"))
+    change = F.round(F.try_divide(100.0 * (F.col("count") - F.col("prev_count")), F.col("prev_count")), 2)
+    return (filled.withColumn("prev_count", prev).withColumn("change_pct", change)
+            .orderBy("district", "year"))
+
+
+DISTRICT_YEAR_OVER_YEAR_SQL = PREPARED_SQL + """
+, counts AS (SELECT district, CAST(year(date) AS INTEGER) AS year, count(*) AS n FROM crimes
+             WHERE date IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT district, min(year) AS lo, max(year) AS hi FROM counts GROUP BY 1),
+grid AS (SELECT district, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS year FROM span),
+filled AS (SELECT g.district, g.year, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+           FROM grid g LEFT JOIN counts c USING (district, year))
+SELECT district, year, count, lag(count) OVER w AS prev_count,
+       CASE WHEN lag(count) OVER w > 0 THEN round(100.0 * (count - lag(count) OVER w) / lag(count) OVER w, 2) END
+           AS change_pct
+FROM filled WINDOW w AS (PARTITION BY district ORDER BY year) ORDER BY district, year
+"""

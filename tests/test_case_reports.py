@@ -19,6 +19,7 @@ ORDERED = [
     ("cases_by_race", cr.cases_by_race, cr.CASES_BY_RACE_SQL),
     ("cases_by_charge_type", cr.cases_by_charge_type, cr.CASES_BY_CHARGE_TYPE_SQL),
     ("unique_cases_by_year", cr.unique_cases_by_year, cr.UNIQUE_CASES_BY_YEAR_SQL),
+    ("arrest_lag_by_district", cr.arrest_lag_by_district, cr.ARREST_LAG_BY_DISTRICT_SQL),
 ]
 UNORDERED = [
     ("avg_hardship_by_district", cr.avg_hardship_by_district, cr.AVG_HARDSHIP_BY_DISTRICT_SQL),

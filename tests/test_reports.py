@@ -34,6 +34,7 @@ ORDERED = [
     (profiles.null_counts_long, profiles.NULL_COUNTS_LONG_SQL),
     (profiles.null_counts_wide, profiles.NULL_COUNTS_WIDE_SQL),
     (records.unmatched_arrests_by_year, records.UNMATCHED_ARRESTS_BY_YEAR_SQL),
+    (trends.district_year_over_year, trends.DISTRICT_YEAR_OVER_YEAR_SQL),
 ]
 UNORDERED = [
     (profiles.quality_filter_rejections, profiles.QUALITY_FILTER_REJECTIONS_SQL),

@@ -37,3 +37,8 @@ def competition_rank(measure: str) -> Column:
     size, such as one row per community area.
     """
     return F.rank().over(Window.orderBy(F.col(measure).desc()))
+
+
+def limit_rows(df: DataFrame, n: int, *order: str) -> DataFrame:
+    """Any n rows as a preview; with ``order`` columns the same n rows every run."""
+    return (df.orderBy(*[F.col(c).asc_nulls_last() for c in order]) if order else df).limit(n)

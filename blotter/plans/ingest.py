@@ -213,3 +213,13 @@ def disadvantaged_area_refresh(spark: SparkSession, base_dir: str, lake_dir: str
     path = f"{lake}/snapshots/disadvantaged_areas"
     write_features(parse_area_shapes(read_table(spark, base_dir, "area_shapes")), path)
     return read_features(spark, path)
+
+
+# Reference SQL (DuckDB): the uncapped default window, and the snapshot as stored.
+CRIME_WINDOW_INGEST_SQL = prepared.PREPARED_SQL + """
+SELECT case_number, date, primary_type, description, location_description, arrest, district, community_area,
+       latitude, longitude
+FROM crimes WHERE date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-11-27 00:00:00'
+"""
+
+INDICATOR_SNAPSHOT_REFRESH_SQL = prepared.INDICATORS_SQL

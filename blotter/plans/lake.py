@@ -161,3 +161,16 @@ def district_results_publish(spark: SparkSession, base_dir: str, lake_dir: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB).
+CSV_ROUND_TRIP_SQL = prepared.CURRENT_CRIMES_SQL
+
+MONTHLY_TREND_REPORT_SQL = prepared.PREPARED_SQL + """
+, counts AS (SELECT date_trunc('month', date) AS m, count(*) AS n FROM crimes WHERE date IS NOT NULL GROUP BY 1),
+grid AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM counts),
+filled AS (SELECT g.m, CAST(coalesce(c.n, 0) AS BIGINT) AS incident_count FROM grid g LEFT JOIN counts c USING (m))
+SELECT CAST(last_day(m) AS DATE) AS date, incident_count,
+       CASE WHEN count(*) OVER w = 3 THEN avg(incident_count) OVER w END AS smoothed
+FROM filled WINDOW w AS (ORDER BY m ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) ORDER BY 1
+"""

@@ -184,3 +184,27 @@ SELECT DISTINCT ON (cb_no) cb_no, arrest_date AS arrest_date_text,
             THEN TRY_CAST(replace(trim(arrest_date), 'T', ' ') AS TIMESTAMP) END AS arrest_ts
 FROM arrest_records
 """
+
+COLUMN_KINDS_SQL = r"""
+WITH t AS (SELECT * FROM area_indicators),
+long AS (
+    SELECT 1 AS pos, 'ca' AS col, 'string' AS declared_type, CAST(ca AS VARCHAR) AS v FROM t
+    UNION ALL SELECT 2, 'community_area_name', 'string', CAST(community_area_name AS VARCHAR) FROM t
+    UNION ALL SELECT 3, 'percent_of_housing_crowded', 'double', CAST(percent_of_housing_crowded AS VARCHAR) FROM t
+    UNION ALL SELECT 4, 'percent_households_below_poverty', 'double',
+                     CAST(percent_households_below_poverty AS VARCHAR) FROM t
+    UNION ALL SELECT 5, 'percent_aged_16_unemployed', 'double', CAST(percent_aged_16_unemployed AS VARCHAR) FROM t
+    UNION ALL SELECT 6, 'percent_aged_25_without_high_school_diploma', 'double',
+                     CAST(percent_aged_25_without_high_school_diploma AS VARCHAR) FROM t
+    UNION ALL SELECT 7, 'percent_aged_under_18_or_over_64', 'double',
+                     CAST(percent_aged_under_18_or_over_64 AS VARCHAR) FROM t
+    UNION ALL SELECT 8, 'per_capita_income_', 'int', CAST(per_capita_income_ AS VARCHAR) FROM t
+    UNION ALL SELECT 9, 'hardship_index', 'string', CAST(hardship_index AS VARCHAR) FROM t),
+profile AS (
+    SELECT pos, col, declared_type, count(v) AS n_non_null,
+           count(*) FILTER (WHERE regexp_full_match(trim(v), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) AS n_numeric
+    FROM long GROUP BY pos, col, declared_type)
+SELECT col AS "column", declared_type, n_non_null, n_numeric,
+       CASE WHEN n_numeric = n_non_null AND n_numeric > 0 THEN 'numeric' ELSE 'categorical' END AS kind
+FROM profile ORDER BY pos
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import attach_indicators
 from blotter.operators.quality import arrest_rules, crime_rules, parse_arrest_times, passes
-from blotter.plans.prepared import indicators
+from blotter.plans.prepared import ENRICHED_SQL, indicators
 from blotter.schemas import ARREST_COLUMNS
 from blotter.session import run_dir
 from blotter.streaming.sources import run_available, stream_table
@@ -52,3 +52,7 @@ def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str
 
     cases = current_pairs(spark.read.parquet(f"{lake}/crime_versions"), spark.read.parquet(f"{lake}/pairs"))
     return attach_indicators(cases, indicators(spark, base_dir))
+
+
+# Reference SQL (DuckDB): the current enriched table equals the batch build.
+STREAMING_CASE_ENRICHMENT_SQL = ENRICHED_SQL

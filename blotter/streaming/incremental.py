@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.quality import arrest_rules, crime_rules, parse_arrest_times, passes
+from blotter.plans.prepared import PREPARED_SQL
 from blotter.schemas import ARRESTS, CRIME_REPORTS
 from blotter.session import run_dir
 from blotter.streaming.sources import run_available, stream_table
@@ -38,3 +39,17 @@ def arrest_incremental_ingest(spark: SparkSession, base_dir: str, lake_dir: str
     lake = (lake_dir or run_dir(spark, "arrest_incremental")).rstrip("/")
     rows = parse_arrest_times(stream_table(spark, base_dir, "arrest_records")).filter(passes(arrest_rules()))
     return spark.read.schema(ARRESTS).parquet(land_stream(spark, rows, lake, "landed_arrests"))
+
+
+# Reference SQL (DuckDB): the landed tables equal the batch filters of every delivered row.
+CRIME_INCREMENTAL_INGEST_SQL = """
+SELECT * FROM crime_reports
+WHERE case_number IS NOT NULL AND primary_type IS NOT NULL AND district IS NOT NULL
+  AND community_area IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND arrest IS TRUE
+"""
+
+ARREST_INCREMENTAL_INGEST_SQL = PREPARED_SQL + """
+SELECT * FROM parsed_arrests
+WHERE case_number IS NOT NULL AND arrest_date IS NOT NULL AND race IS NOT NULL
+  AND charge_1_description IS NOT NULL AND charge_1_type IS NOT NULL AND charge_1_class IS NOT NULL
+"""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.operators.quality import crime_rules, passes
+from blotter.plans.incident_reports import INCIDENTS_BY_DISTRICT_SQL, INCIDENTS_BY_YEAR_MONTH_SQL
 from blotter.session import run_dir
 from blotter.streaming.sources import run_available, stream_table
 
@@ -149,3 +150,8 @@ def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str |
                                    {"year": F.year("date"), "month": F.month("date")})
     counts = maintain_counts(spark, deltas, ["year", "month"], lake, "monthly_counts", "incident_count")
     return (counts.withColumn("date", F.make_date("year", "month", F.lit(1))).orderBy("date"))
+
+
+# Reference SQL (DuckDB): the maintained counts equal the batch reports.
+STREAMING_DISTRICT_COUNTS_SQL = INCIDENTS_BY_DISTRICT_SQL
+STREAMING_MONTHLY_COUNTS_SQL = INCIDENTS_BY_YEAR_MONTH_SQL

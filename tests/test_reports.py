@@ -4,7 +4,8 @@ import pytest
 
 from blotter.plans import incident_reports as ir
 from blotter.plans import indicator_reports as ind
-from blotter.plans import prepared, profiles, records, trends
+from blotter.plans import ingest, lake, prepared, profiles, records, trends
+from blotter.streaming import incremental
 from tests.conftest import assert_same_rows, duckdb_frame, spark_frame
 
 ORDERED = [
@@ -35,6 +36,8 @@ ORDERED = [
     (profiles.null_counts_wide, profiles.NULL_COUNTS_WIDE_SQL),
     (records.unmatched_arrests_by_year, records.UNMATCHED_ARRESTS_BY_YEAR_SQL),
     (trends.district_year_over_year, trends.DISTRICT_YEAR_OVER_YEAR_SQL),
+    (profiles.column_kinds, profiles.COLUMN_KINDS_SQL),
+    (lake.monthly_trend_report, lake.MONTHLY_TREND_REPORT_SQL),
 ]
 UNORDERED = [
     (profiles.quality_filter_rejections, profiles.QUALITY_FILTER_REJECTIONS_SQL),
@@ -42,6 +45,11 @@ UNORDERED = [
     (profiles.arrest_date_parse, profiles.ARREST_DATE_PARSE_SQL),
     (records.date_range_filter, records.DATE_RANGE_FILTER_SQL),
     (records.crime_arrest_pairs, prepared.CASES_SQL),
+    (ingest.crime_window_ingest, ingest.CRIME_WINDOW_INGEST_SQL),
+    (ingest.indicator_snapshot_refresh, ingest.INDICATOR_SNAPSHOT_REFRESH_SQL),
+    (lake.csv_round_trip, lake.CSV_ROUND_TRIP_SQL),
+    (incremental.crime_incremental_ingest, incremental.CRIME_INCREMENTAL_INGEST_SQL),
+    (incremental.arrest_incremental_ingest, incremental.ARREST_INCREMENTAL_INGEST_SQL),
 ]
 
 

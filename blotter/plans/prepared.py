@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_whole_number
 from blotter.operators.joins import attach_indicators, crime_arrest_pairs

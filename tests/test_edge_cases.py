@@ -163,3 +163,20 @@ def test_latest_version_wins_and_copies_collapse(spark):
     assert current == {1: False, 2: True}
     shapes = {r["table_name"]: r["n_rows"] for r in profiles.table_shape(spark, base).collect()}
     assert shapes["crime_reports"] == 4 and shapes["current_crimes"] == 2 and shapes["crimes"] == 1
+
+
+def test_cap_per_group_is_exact_and_stable(spark):
+    from blotter.operators.batches import cap_per_group
+    rows = [(g, i, cap) for g, n, cap in [(1, 500, 120), (2, 50, 100), (3, 300, None), (4, 10, 0)] for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, id long, cap long")
+    runs = []
+    for parts in (1, 7):
+        out = cap_per_group(df.repartition(parts), "g", "cap", ["id"], buckets=16)
+        got = out.collect()
+        counts = {}
+        for r in got:
+            counts[r["g"]] = counts.get(r["g"], 0) + 1
+        assert counts == {1: 120, 2: 50, 3: 300}
+        assert len({(r["g"], r["id"]) for r in got}) == len(got)
+        runs.append(sorted((r["g"], r["id"]) for r in got))
+    assert runs[0] == runs[1]

@@ -5,7 +5,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.plans import case_reports, ingest, lake, prepared
 from blotter.schemas import CRIME_ANALYSED, CRIME_COLUMNS, CRIME_REPORTS

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
@@ -83,24 +83,28 @@ def land_and_verify(spark: SparkSession, batches: DataFrame, lake: str, dataset:
                     time_col: str) -> tuple[DataFrame, DataFrame]:
     """Land batches keyed by ``window_id``; return (read-back rows, manifest).
 
-    The expected row count per window (one small row per window) is computed
-    before writing and compared with the rows read back; a mismatch fails the job.
-    Empty windows produce neither files nor manifest rows.
+    The source is computed once: the write itself observes how many rows it wrote
+    and which windows they belong to (a bounded set). The manifest (one row per
+    window) is then built from the rows read back and must account for exactly the
+    rows written, or the job fails before the manifest is stored. Empty windows
+    produce neither files nor manifest rows, and earlier batches stay untouched.
     """
     path = f"{lake}/landed/{dataset}"
-    expected = {r["window_id"]: r["n"] for r in
-                batches.groupBy("window_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    written = Observation(f"landed_{dataset}")
+    observed = batches.observe(written, F.count(F.lit(1)).alias("n"), F.collect_set("window_id").alias("windows"))
+    land_batches(observed, path, "window_id")
+    n_written, windows = written.get["n"], written.get["windows"]
     schema = StructType([f for f in batches.schema.fields if f.name != "window_id"]
                         + [StructField("window_id", LongType(), True)])
-    if not expected:
-        empty = spark.createDataFrame([], schema)
-        return empty, batch_manifest(empty, "window_id", time_col, dataset)
-    land_batches(batches, path, "window_id")
-    landed = spark.read.schema(schema).parquet(path).filter(F.col("window_id").isin(list(expected)))
-    manifest = batch_manifest(landed, "window_id", time_col, dataset)
-    got = {r["window_id"]: r["n_rows"] for r in manifest.select("window_id", "n_rows").collect()}
-    if got != expected:
-        raise RuntimeError(f"read-back counts {got} differ from the landed batches {expected}")
+    landed = spark.read.schema(schema).parquet(path).filter(F.col("window_id").isin(windows))
+    manifest_df = batch_manifest(landed, "window_id", time_col, dataset)
+    if not n_written:
+        return spark.createDataFrame([], schema), spark.createDataFrame([], manifest_df.schema)
+    rows = manifest_df.collect()
+    n_read = sum(r["n_rows"] for r in rows)
+    if n_read != n_written or len(rows) != len(windows):
+        raise RuntimeError(f"read back {n_read} rows in {len(rows)} batches, wrote {n_written} in {len(windows)}")
+    manifest = spark.createDataFrame(rows, manifest_df.schema)
     manifest.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(f"{lake}/manifest/{dataset}")
     return landed, manifest
 

@@ -39,7 +39,7 @@ Fetcher = Callable[[dict], list]
 
 
 def http_fetch(request: dict) -> list:
-    """GET one page (or a count) from a SODA-style JSON endpoint."""
+    """GET one page (or a count) from a JSON endpoint paged with $limit and $offset."""
     params = {"$limit": request["limit"], "$offset": request["offset"]}
     if request.get("count"):
         params = {"$select": "count(*) AS count"}

@@ -1,4 +1,7 @@
-"""Build small lake folders from hand-written rows for edge-case tests."""
+"""Build small lake folders from hand-written rows for edge-case tests.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -122,7 +122,7 @@ def test_column_kinds_classify_by_value(spark):
 
 
 def test_clock_change_time_stays_put(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         df = spark.createDataFrame([("2024-03-10T02:30:00.000",), ("2024-03-10 02:30:00",), ("N/A",), ("",)], "t string")
         got = [r[0] for r in df.select(parse_wall_clock("t")).collect()]

@@ -131,23 +131,26 @@ def current_counts(spark: SparkSession, path: str, groups: list[str], out: str)
             .filter(F.col(out) > 0).select(*groups, F.col(out).cast("bigint").alias(out)))
 
 
-def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
+                              buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Crimes per district over the latest version of each record, maintained incrementally."""
     lake = (lake_dir or run_dir(spark, "district_counts")).rstrip("/")
     stream = stream_table(spark, base_dir, "crime_reports")
-    deltas = latest_version_deltas(stream, "id", "updated_on", passes(crime_rules()), {"district": F.col("district")})
+    deltas = latest_version_deltas(stream, "id", "updated_on", passes(crime_rules()), {"district": F.col("district")},
+                                   buckets)
     counts = maintain_counts(spark, deltas, ["district"], lake, "district_counts", "count")
     return counts.orderBy(F.col("count").desc(), F.col("district").asc())
 
 
-def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
+                             buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Crimes per occurrence month over the latest version of each record; late crimes
     count in their own month."""
     lake = (lake_dir or run_dir(spark, "monthly_counts")).rstrip("/")
     stream = stream_table(spark, base_dir, "crime_reports")
     ok = passes(crime_rules()) & F.col("date").isNotNull()
     deltas = latest_version_deltas(stream, "id", "updated_on", ok,
-                                   {"year": F.year("date"), "month": F.month("date")})
+                                   {"year": F.year("date"), "month": F.month("date")}, buckets)
     counts = maintain_counts(spark, deltas, ["year", "month"], lake, "monthly_counts", "incident_count")
     return (counts.withColumn("date", F.make_date("year", "month", F.lit(1))).orderBy("date"))
 

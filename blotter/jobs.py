@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "count_labels": incident_reports.count_labels,
     "district_count_scaled": incident_reports.district_count_scaled,
     "top_type_share": incident_reports.top_type_share,
+    "arrest_rate_by_type": incident_reports.arrest_rate_by_type,
     "monthly_resample_by_district": trends.monthly_resample_by_district,
     "smoothed_monthly_by_type": trends.smoothed_monthly_by_type,
     "weekend_vs_workday": trends.weekend_vs_workday,
@@ -55,6 +56,7 @@ JOBS: dict[str, Job] = {
     "area_crime_vs_indicators": indicator_reports.area_crime_vs_indicators,
     "indicator_correlation": indicator_reports.indicator_correlation,
     "district_profile": indicator_reports.district_profile,
+    "hardship_band_crime_counts": indicator_reports.hardship_band_crime_counts,
     # profiles and records
     "table_shape": profiles.table_shape,
     "community_area_distinct_count": profiles.community_area_distinct_count,

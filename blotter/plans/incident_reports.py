@@ -185,3 +185,22 @@ SELECT primary_type, count, round(100.0 * count / sum(count) OVER (), 1) AS pct
 FROM (SELECT primary_type, count(*) AS count FROM crimes GROUP BY 1 ORDER BY count DESC, primary_type LIMIT 10)
 ORDER BY count DESC, primary_type
 """
+
+
+def arrest_rate_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crime type, complete current crimes whatever their arrest flag, those with an
+    arrest, and the arrest rate; most crimes first."""
+    complete = crimes(spark, base_dir, arrests_only=False)
+    out = complete.groupBy("primary_type").agg(
+        F.count(F.lit(1)).alias("crimes"), F.count_if(F.col("arrest")).cast("bigint").alias("arrested"))
+    return sort_desc(out.withColumn("arrest_rate", F.col("arrested") / F.col("crimes")), "crimes", "primary_type")
+
+
+ARREST_RATE_BY_TYPE_SQL = PREPARED_SQL + """
+SELECT primary_type, count(*) AS crimes, count(*) FILTER (WHERE arrest) AS arrested,
+       count(*) FILTER (WHERE arrest) / count(*) AS arrest_rate
+FROM current_crimes
+WHERE case_number IS NOT NULL AND primary_type IS NOT NULL AND district IS NOT NULL
+  AND community_area IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY 1 ORDER BY crimes DESC, primary_type
+"""

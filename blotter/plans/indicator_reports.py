@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import bounded_broadcast, pair_counts
@@ -121,3 +121,29 @@ SELECT district, CAST(coalesce(incidents, 0) AS BIGINT) AS incidents,
        avg_hardship_index, avg_per_capita_income_
 FROM inc FULL OUTER JOIN cs USING (district) ORDER BY total_cases DESC, district
 """
+
+
+def hardship_band_crime_counts(spark: SparkSession, base_dir: str, bands: int = 4) -> DataFrame:
+    """Crimes per hardship band: keyed areas with a hardship index split into ``bands``
+    equal-count bands (1 = least hardship, ties by area), with crimes per area in each.
+
+    The banding window runs over one row per community area.
+    """
+    areas = (area_crime_vs_indicators(spark, base_dir).filter(F.col("hardship_index").isNotNull())
+             .withColumn("band", F.ntile(bands).over(Window.orderBy("hardship_index", "community_area"))))
+    out = areas.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_areas"), F.min("hardship_index").alias("min_hardship_index"),
+        F.max("hardship_index").alias("max_hardship_index"), F.sum("incident_count").cast("bigint").alias("incidents"))
+    return out.withColumn("incidents_per_area", F.col("incidents") / F.col("n_areas")).orderBy("band")
+
+
+HARDSHIP_BAND_CRIME_COUNTS_SQL = PREPARED_SQL + """
+, counts AS (SELECT community_area, count(*) AS n FROM crimes GROUP BY 1),
+areas AS (SELECT i.community_area, i.hardship_index, coalesce(c.n, 0) AS n
+          FROM indicators i LEFT JOIN counts c USING (community_area)
+          WHERE i.community_area IS NOT NULL AND i.hardship_index IS NOT NULL),
+banded AS (SELECT *, CAST(ntile(4) OVER (ORDER BY hardship_index, community_area) AS INTEGER) AS band FROM areas)
+SELECT band, count(*) AS n_areas, min(hardship_index) AS min_hardship_index, max(hardship_index) AS max_hardship_index,
+       CAST(sum(n) AS BIGINT) AS incidents, sum(n) / count(*) AS incidents_per_area
+FROM banded GROUP BY band ORDER BY band
+"""

@@ -37,6 +37,8 @@ ORDERED = [
     (records.unmatched_arrests_by_year, records.UNMATCHED_ARRESTS_BY_YEAR_SQL),
     (trends.district_year_over_year, trends.DISTRICT_YEAR_OVER_YEAR_SQL),
     (profiles.column_kinds, profiles.COLUMN_KINDS_SQL),
+    (ind.hardship_band_crime_counts, ind.HARDSHIP_BAND_CRIME_COUNTS_SQL),
+    (ir.arrest_rate_by_type, ir.ARREST_RATE_BY_TYPE_SQL),
     (lake.monthly_trend_report, lake.MONTHLY_TREND_REPORT_SQL),
 ]
 UNORDERED = [

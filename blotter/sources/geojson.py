@@ -35,10 +35,15 @@ def parse_area_shapes(area_shapes: DataFrame) -> DataFrame:
 
 
 def _geometry_json(geometry_type: F.Column, polygons: F.Column) -> F.Column:
-    """GeoJSON geometry text: a Polygon stores its single polygon, a MultiPolygon all parts."""
+    """GeoJSON geometry text: a Polygon stores its single polygon, a MultiPolygon all parts.
+
+    A feature with a type but no coordinates keeps its type with null coordinates;
+    a feature without a type has a null geometry.
+    """
     coordinates = F.when(geometry_type == "Polygon", F.to_json(polygons[0])).otherwise(F.to_json(polygons))
-    text = F.concat(F.lit('{"type":"'), geometry_type, F.lit('","coordinates":'), coordinates, F.lit("}"))
-    return F.coalesce(F.when(geometry_type.isNotNull() & polygons.isNotNull(), text), F.lit("null"))
+    text = F.concat(F.lit('{"type":"'), geometry_type, F.lit('","coordinates":'),
+                    F.coalesce(coordinates, F.lit("null")), F.lit("}"))
+    return F.coalesce(text, F.lit("null"))
 
 
 def write_features(areas: DataFrame, path: str) -> None:

@@ -210,15 +210,18 @@ def test_recent_refresh_lands_latest_windows(spark, sf001, tmp_path):
             assert got[r.dataset]["window_id"] == r.window_id and got[r.dataset]["n_rows"] <= r.n
 
 
-def test_area_refresh_keeps_coordinates_exactly(spark, sf001, tmp_path):
-    got = {r["feature_id"]: r for r in ingest.disadvantaged_area_refresh(spark, sf001, lake_dir=str(tmp_path)).collect()}
-    shapes = pd.read_parquet(os.path.join(sf001, "area_shapes.parquet"))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_area_refresh_keeps_coordinates_exactly(spark, request, folder, tmp_path):
+    base = request.getfixturevalue(folder)
+    got = {r["feature_id"]: r for r in ingest.disadvantaged_area_refresh(spark, base, lake_dir=str(tmp_path)).collect()}
+    shapes = pd.read_parquet(os.path.join(base, "area_shapes.parquet"))
     assert len(got) == len(shapes)
     for s in shapes.itertuples():
         row = got[s.feature_id]
         assert dict(row["properties"]) == {k: str(v) for k, v in json.loads(s.properties_json).items()}
-        if s.coordinates_json is None:
-            assert row["polygons"] is None and row["geometry_type"] is None
+        assert row["geometry_type"] == s.geometry_type
+        if s.coordinates_json is None or s.geometry_type is None:
+            assert row["polygons"] is None
             continue
         coords = json.loads(s.coordinates_json)
         expected = [coords] if s.geometry_type == "Polygon" else coords

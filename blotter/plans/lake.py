@@ -35,18 +35,41 @@ def crime_page_fetch(spark: SparkSession, base_dir: str, max_records: int | None
     return pages.fetch_records(read_table(spark, base_dir, "crime_pages"), max_records, page_size)
 
 
+def _list_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith("version="))
+
+
+def latest_table_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest ``version=...`` folder of a versioned table, or None."""
+    versions = _list_versions(spark, table_dir)
+    return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
+
+
 def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the records of the stored service pages into the current crimes table by id.
 
-    The newest version wins; on equal versions the stored row stays. The merged
-    table is written as the new current table and read back. Merging the same
-    pages again yields the same table.
+    The current table lives in the lake as versioned folders
+    (``current_crimes/version=N``); a run reads the newest version (or, on the first
+    run, derives current crimes from the delivered rows), keeps the newest version
+    of every id (on equal versions the stored row stays; updates without an id are
+    dropped) and writes the next version, which readers then take. Merging the
+    same pages again yields the same table.
     """
-    merged = merge_latest(prepared.current_crimes(spark, base_dir),
-                          json_records_scan(spark, base_dir).select(*CRIME_COLUMNS))
-    path = f"{_lake(spark, lake_dir, 'crime_upsert')}/current_crimes"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(CRIME_REPORTS).parquet(path)
+    table_dir = f"{_lake(spark, lake_dir, 'crime_upsert')}/current_crimes"
+    current_path = latest_table_version(spark, table_dir)
+    current = (spark.read.schema(CRIME_REPORTS).parquet(current_path) if current_path
+               else prepared.current_crimes(spark, base_dir))
+    merged = merge_latest(current, json_records_scan(spark, base_dir).select(*CRIME_COLUMNS))
+    number = int(current_path.rsplit("=", 1)[1]) + 1 if current_path else 1
+    out = f"{table_dir}/version={number:06d}"
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(CRIME_REPORTS).parquet(out)
 
 
 def batch_union(spark: SparkSession, base_dir: str) -> DataFrame:

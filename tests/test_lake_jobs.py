@@ -80,18 +80,19 @@ def test_page_fetch_fails_on_a_gap(spark):
         lake.crime_page_fetch(spark, base).collect()
 
 
-def test_upsert_keeps_newest_and_is_idempotent(spark, sf001):
+def test_upsert_keeps_newest_and_is_idempotent(spark, sf001, tmp_path):
     stored = spark_frame(prepared.current_crimes(spark, sf001))
     updates = spark_frame(lake.json_records_scan(spark, sf001)).drop(columns=["page_id", "position"])
     updates = updates[updates.id.notna()]
     both = pd.concat([stored.assign(_side=0), updates.assign(_side=1)])
     both = both.sort_values(["id", "updated_on", "_side"], ascending=[True, False, True])
     expected = both.drop_duplicates("id").drop(columns="_side")
-    merged = lake.crime_record_upsert(spark, sf001)
+    lake_dir = str(tmp_path)
+    merged = lake.crime_record_upsert(spark, sf001, lake_dir=lake_dir)
     assert_same_rows(spark_frame(merged), expected)
-    from blotter.operators.versions import merge_latest
-    again = merge_latest(merged, lake.json_records_scan(spark, sf001).select(*CRIME_COLUMNS))
-    assert_same_rows(spark_frame(again), spark_frame(merged))
+    again = lake.crime_record_upsert(spark, sf001, lake_dir=lake_dir)
+    assert_same_rows(spark_frame(again), expected)
+    assert lake.latest_table_version(spark, f"{lake_dir}/current_crimes").endswith("version=000002")
 
 
 def test_batch_union_keeps_every_row(spark, sf001):

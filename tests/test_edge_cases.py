@@ -180,3 +180,14 @@ def test_cap_per_group_is_exact_and_stable(spark):
         assert len({(r["g"], r["id"]) for r in got}) == len(got)
         runs.append(sorted((r["g"], r["id"]) for r in got))
     assert runs[0] == runs[1]
+
+
+def test_correlation_of_constant_counts_is_null(spark):
+    from blotter.plans import indicator_reports
+    crimes = [crime(i, f"K{i}", community_area=1 + i % 3) for i in range(6)]
+    inds = [indicator("1", "10", diploma=1.0), indicator("2", "20", diploma=2.0), indicator("3", "30", diploma=None),
+            indicator("", None, name="CITYWIDE")]
+    base = make_lake(spark, crime_reports=crimes, area_indicators=inds)
+    got = {r["indicator"]: (r["n_pairs"], r["pearson_r"]) for r in indicator_reports.indicator_correlation(spark, base).collect()}
+    assert got["hardship_index"] == (3, None)
+    assert got["percent_aged_25_without_high_school_diploma"] == (2, None)

@@ -41,7 +41,9 @@ def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pairs"),
         F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("pearson_r"))
     order = F.array_position(F.array(*[F.lit(m) for m in INDICATOR_MEASURES]), F.col("indicator"))
-    clipped = F.least(F.greatest(F.col("pearson_r"), F.lit(-1.0)), F.lit(1.0))
+    # Rounding can push |r| a hair above 1; clip, keeping NULL (greatest/least skip NULLs).
+    r = F.col("pearson_r")
+    clipped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     return out.orderBy(order).select("indicator", "n_pairs", clipped.alias("pearson_r"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import bounded_broadcast, pair_counts
+from blotter.operators.joins import bounded_broadcast
 from blotter.operators.ranking import competition_rank
 from blotter.plans.prepared import PREPARED_SQL, arrest_side, crime_side, crimes, indicators
 from blotter.schemas import INDICATOR_COLUMNS, INDICATOR_MEASURES
@@ -50,19 +50,24 @@ def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One risk row per district: crimes, case splits and case-weighted hardship and income.
 
-    Case figures come from a single pair count per (district, area, charge type),
-    joined once to the indicators; crimes are counted separately and the two are
-    outer-joined, both already reduced to one row per district.
+    Crimes are read, versioned and aggregated once, per (case number, district,
+    area). That aggregate gives the crime counts directly and, joined to the
+    arrests aggregated per (case number, charge type), the pair counts; the
+    indicators join once per area.
     """
-    pc = pair_counts(crime_side(spark, base_dir, "district", "community_area"),
-                     arrest_side(spark, base_dir, "charge_1_type"), "case_number",
-                     ["district", "community_area"], ["charge_1_type"], right_distinct="cb_no")
+    crime_agg = (crime_side(spark, base_dir, "district", "community_area")
+                 .groupBy("case_number", "district", "community_area").agg(F.count(F.lit(1)).alias("_nc")))
+    arrest_agg = (arrest_side(spark, base_dir, "charge_1_type")
+                  .groupBy("case_number", "charge_1_type").agg(F.count_distinct("cb_no").alias("_na")))
+    pairs = (crime_agg.join(arrest_agg, "case_number", "inner")
+             .groupBy("district", "community_area", "charge_1_type")
+             .agg(F.sum(F.col("_nc") * F.col("_na")).cast("bigint").alias("pairs")))
     dim = bounded_broadcast(indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
                             .select("community_area", "hardship_index", "per_capita_income_"))
     w = F.col("pairs")
     hardship = F.col("hardship_index").cast("double")
     income = F.col("per_capita_income_").cast("float").cast("double")
-    case_side = pc.join(dim, "community_area", "left").groupBy("district").agg(
+    case_side = pairs.join(dim, "community_area", "left").groupBy("district").agg(
         F.sum(w).cast("bigint").alias("total_cases"),
         F.coalesce(F.sum(F.when(F.col("charge_1_type") == "F", w)), F.lit(0)).cast("bigint").alias("felony_cases"),
         F.coalesce(F.sum(F.when(F.col("charge_1_type") == "M", w)), F.lit(0)).cast("bigint")
@@ -71,7 +76,7 @@ def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("avg_hardship_index"),
         F.try_divide(F.sum(income * w), F.sum(F.when(income.isNotNull(), w)).cast("double"))
         .alias("avg_per_capita_income_"))
-    incidents = crimes(spark, base_dir).groupBy("district").agg(F.count(F.lit(1)).alias("incidents"))
+    incidents = crime_agg.groupBy("district").agg(F.sum("_nc").cast("bigint").alias("incidents"))
     out = incidents.join(case_side, "district", "full")
     return (out.select("district", F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
                        F.coalesce("total_cases", F.lit(0)).cast("bigint").alias("total_cases"),

@@ -7,45 +7,46 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import calendar_parts
 from blotter.functions.parsing import parse_wall_clock
-from blotter.operators.joins import bounded_broadcast, pair_counts
+from blotter.operators.joins import bounded_broadcast
 from blotter.operators.profiling import (column_kinds as profile_column_kinds, distinct_count_with_null,
                                          null_counts_long as profile_nulls_long,
                                          null_counts_wide as profile_nulls_wide)
 from blotter.operators.quality import (arrest_rules, crime_rules, distinct_arrest_records, parse_arrest_times,
-                                       rejection_counts)
-from blotter.plans.prepared import PREPARED_SQL, arrest_side, arrests, crimes, current_crimes, indicators
+                                       passes, rejection_counts)
+from blotter.plans.prepared import PREPARED_SQL, arrest_side, current_crimes, indicators
 from blotter.sources.tables import read_table
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row and column counts of the stored tables and of each prepared table.
 
-    The pair tables are counted without being materialised: cases by multiplying
-    per-case counts of both sides, enriched by joining those counts per area to
-    the indicator rows of that area (so a duplicated area key would count twice,
-    as the join itself would).
+    Crimes are versioned once and reduced to counts per (case number, area,
+    passes the quality test); arrests are reduced once to distinct bookings per
+    case number. Those two aggregates give the counts of current crimes, crimes,
+    arrests, cases (per-case counts multiplied) and enriched rows (cases per area
+    times the indicator rows of that area), so no pair is materialised.
     """
-    frames = {
-        "crime_reports": read_table(spark, base_dir, "crime_reports"),
-        "arrest_records": read_table(spark, base_dir, "arrest_records"),
-        "area_indicators": read_table(spark, base_dir, "area_indicators"),
-        "current_crimes": current_crimes(spark, base_dir),
-        "crimes": crimes(spark, base_dir),
-        "arrests": arrests(spark, base_dir),
-        "indicators": indicators(spark, base_dir),
-    }
-    counts = {name: df.agg(F.count(F.lit(1)).alias("n_rows")) for name, df in frames.items()}
-    widths = {name: len(df.columns) for name, df in frames.items()}
-
-    crime_keys = crimes(spark, base_dir).select("case_number", "community_area")
-    pc = pair_counts(crime_keys, arrest_side(spark, base_dir), "case_number", ["community_area"], [],
-                     right_distinct="cb_no")
-    area_rows = (indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
+    stored = {name: read_table(spark, base_dir, name) for name in ("crime_reports", "arrest_records", "area_indicators")}
+    counts = {name: df.agg(F.count(F.lit(1)).alias("n_rows")) for name, df in stored.items()}
+    widths = {name: len(df.columns) for name, df in stored.items()}
+
+    crime_agg = current_crimes(spark, base_dir).groupBy(
+        "case_number", "community_area", passes(crime_rules()).alias("_ok")).agg(F.count(F.lit(1)).alias("_nc"))
+    arrest_agg = arrest_side(spark, base_dir).groupBy("case_number").agg(F.count_distinct("cb_no").alias("_na"))
+    ind = indicators(spark, base_dir)
+    area_rows = (ind.filter(F.col("community_area").isNotNull())
                  .groupBy("community_area").agg(F.count(F.lit(1)).alias("_k")))
-    counts["cases"] = pc.agg(F.sum("pairs").alias("n_rows"))
-    counts["enriched"] = (pc.join(bounded_broadcast(area_rows), "community_area", "left")
+    pairs = (crime_agg.filter("_ok").join(arrest_agg, "case_number", "inner")
+             .groupBy("community_area").agg(F.sum(F.col("_nc") * F.col("_na")).alias("pairs")))
+
+    counts["current_crimes"] = crime_agg.agg(F.sum("_nc").alias("n_rows"))
+    counts["crimes"] = crime_agg.filter("_ok").agg(F.sum("_nc").alias("n_rows"))
+    counts["arrests"] = arrest_agg.agg(F.sum("_na").alias("n_rows"))
+    counts["indicators"] = ind.agg(F.count(F.lit(1)).alias("n_rows"))
+    counts["cases"] = pairs.agg(F.sum("pairs").alias("n_rows"))
+    counts["enriched"] = (pairs.join(bounded_broadcast(area_rows), "community_area", "left")
                           .agg(F.sum(F.col("pairs") * F.coalesce("_k", F.lit(1))).alias("n_rows")))
-    widths["cases"], widths["enriched"] = 17, 25
+    widths.update({"current_crimes": 12, "crimes": 12, "arrests": 7, "indicators": 9, "cases": 17, "enriched": 25})
     return table_shapes_from_counts(counts, widths)
 
 

@@ -33,16 +33,17 @@ def current_pairs(versions: DataFrame, pairs: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["id", "cb_no"]).drop("updated_on")
 
 
-def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Join arriving crimes and arrests on case number and keep the enriched table current."""
     lake = (lake_dir or run_dir(spark, "case_enrichment_stream")).rstrip("/")
-    crimes = stream_table(spark, base_dir, "crime_reports")
+    crimes = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
     versions = crimes.select("id", "updated_on", passes(crime_rules()).alias("passes"))
     run_available(versions.writeStream.format("parquet").option("path", f"{lake}/crime_versions"),
                   f"{lake}/_checkpoints/crime_versions")
 
     crime_side = crimes.filter(F.col("case_number").isNotNull()).select(*CASE_CRIME_COLUMNS, "updated_on")
-    arrest_side = (parse_arrest_times(stream_table(spark, base_dir, "arrest_records"))
+    arrest_side = (parse_arrest_times(stream_table(spark, base_dir, "arrest_records", max_files_per_trigger))
                    .filter(passes(arrest_rules())).select(*ARREST_COLUMNS))
     c, a = crime_side.alias("c"), arrest_side.alias("a")
     pairs = c.join(a, F.col("c.case_number") == F.col("a.case_number"), "inner").select(

@@ -24,20 +24,23 @@ def land_stream(spark: SparkSession, rows: DataFrame, lake: str, name: str) -> s
     return path
 
 
-def crime_incremental_ingest(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+def crime_incremental_ingest(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Land newly delivered crime rows that pass the quality test; return the landed table.
 
     Repeated deliveries stay as delivered (one landed row per delivered row).
     """
     lake = (lake_dir or run_dir(spark, "crime_incremental")).rstrip("/")
-    rows = stream_table(spark, base_dir, "crime_reports").filter(passes(crime_rules()))
+    rows = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger).filter(passes(crime_rules()))
     return spark.read.schema(CRIME_REPORTS).parquet(land_stream(spark, rows, lake, "landed_crimes"))
 
 
-def arrest_incremental_ingest(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+def arrest_incremental_ingest(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Land newly delivered arrest rows with parsed times and complete fields."""
     lake = (lake_dir or run_dir(spark, "arrest_incremental")).rstrip("/")
-    rows = parse_arrest_times(stream_table(spark, base_dir, "arrest_records")).filter(passes(arrest_rules()))
+    deliveries = stream_table(spark, base_dir, "arrest_records", max_files_per_trigger)
+    rows = parse_arrest_times(deliveries).filter(passes(arrest_rules()))
     return spark.read.schema(ARRESTS).parquet(land_stream(spark, rows, lake, "landed_arrests"))
 
 

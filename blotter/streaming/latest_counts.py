@@ -132,10 +132,11 @@ def current_counts(spark: SparkSession, path: str, groups: list[str], out: str)
 
 
 def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                              buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+                              buckets: int = DEFAULT_STATE_BUCKETS,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Crimes per district over the latest version of each record, maintained incrementally."""
     lake = (lake_dir or run_dir(spark, "district_counts")).rstrip("/")
-    stream = stream_table(spark, base_dir, "crime_reports")
+    stream = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
     deltas = latest_version_deltas(stream, "id", "updated_on", passes(crime_rules()), {"district": F.col("district")},
                                    buckets)
     counts = maintain_counts(spark, deltas, ["district"], lake, "district_counts", "count")
@@ -143,11 +144,12 @@ def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str
 
 
 def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                             buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+                             buckets: int = DEFAULT_STATE_BUCKETS,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Crimes per occurrence month over the latest version of each record; late crimes
     count in their own month."""
     lake = (lake_dir or run_dir(spark, "monthly_counts")).rstrip("/")
-    stream = stream_table(spark, base_dir, "crime_reports")
+    stream = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
     ok = passes(crime_rules()) & F.col("date").isNotNull()
     deltas = latest_version_deltas(stream, "id", "updated_on", ok,
                                    {"year": F.year("date"), "month": F.month("date")}, buckets)

@@ -104,3 +104,15 @@ def test_streaming_enrichment_equals_batch_build(spark, sf001, deliveries):
     deliver("crime_reports", c_parts[1])
     got = enrichment.streaming_case_enrichment(spark, base, lake)
     assert_same_rows(spark_frame(got), spark_frame(prepared.enriched(spark, sf001)))
+
+
+def test_bounded_micro_batches_give_the_same_counts(spark, sf001, deliveries):
+    base, deliver = deliveries
+    lake = tempfile.mkdtemp(prefix="blotter-lake-")
+    crimes = spark.read.parquet(os.path.join(sf001, "crime_reports.parquet"))
+    for part in _split(crimes, "updated_on", 4):
+        deliver("crime_reports", part)
+    districts = latest_counts.streaming_district_counts(spark, base, lake, max_files_per_trigger=1)
+    assert_same_rows(spark_frame(districts), spark_frame(incident_reports.incidents_by_district(spark, sf001)),
+                     ordered=True)
+    assert len([p for p in os.listdir(f"{lake}/district_counts") if p.startswith("batch_id=")]) >= 4

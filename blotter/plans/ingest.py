@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def land_and_verify(spark: SparkSession, batches: DataFrame, lake: str, dataset:
     produce neither files nor manifest rows, and earlier batches stay untouched.
     """
     path = f"{lake}/landed/{dataset}"
-    written = Observation(f"landed_{dataset}")
+    written = Observation(f"landed_{dataset}_{uuid.uuid4().hex}")
     observed = batches.observe(written, F.count(F.lit(1)).alias("n"), F.collect_set("window_id").alias("windows"))
     land_batches(observed, path, "window_id")
     n_written, windows = written.get["n"], written.get["windows"]

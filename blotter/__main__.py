@@ -1,7 +1,8 @@
 """Command line: ``python -m blotter list`` and ``python -m blotter run JOB BASE_DIR [--out PATH]``.
 
-``run`` writes the job's result to ``--out`` (Parquet, or CSV with ``--format csv``)
-or, without ``--out``, prints the first rows. ``--lake`` gives landing jobs their
+``run`` writes the job's result to a new folder ``--out`` (Parquet, or CSV with
+``--format csv``; an existing folder is an error) or, without ``--out``, prints
+the first rows. ``--lake`` gives landing jobs their
 lake folder. The session comes from ``spark-submit`` or the environment;
 ``--master`` is for local runs.
 """
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.format == "csv":
         write_csv(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def union_by_name_strict(frames: list[tuple[str, DataFrame]], schema: StructType,
@@ -62,11 +62,27 @@ def cap_per_group(df: DataFrame, group: str, cap: Column | str, tiebreak: list[s
     return uncapped.select(*cols).unionByName(whole.select(*cols)).unionByName(partial.select(*cols))
 
 
-def land_batches(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
-    """Write rows under ``path`` partitioned by the batch key, replacing only the
-    batches present in ``df``; batches absent from it (empty ones) stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).format(fmt).save(path))
+def land_batches(df: DataFrame, path: str, key: str, load_id: str) -> None:
+    """Append rows under ``path`` partitioned by batch key and load id.
+
+    Nothing stored is removed: a reload of a batch is a newer load of the same key,
+    and ``current_batches`` reads only the newest load of each key. A load with no
+    rows for a key (an empty window) adds nothing, so that key keeps its batch.
+    """
+    (df.withColumn("load_id", F.lit(load_id)).write.mode("append")
+     .partitionBy(key, "load_id").parquet(path))
+
+
+def current_batches(spark, path: str, schema: StructType, key: str) -> DataFrame:
+    """The newest load of every batch key under ``path`` (rows without ``load_id``).
+
+    ``schema`` holds the data columns and the key; the newest load per key comes
+    from a small aggregate over (key, load id) pairs.
+    """
+    full = StructType(list(schema.fields) + [StructField("load_id", StringType(), True)])
+    rows = spark.read.schema(full).parquet(path)
+    newest = rows.groupBy(key).agg(F.max("load_id").alias("load_id"))
+    return rows.join(newest, [key, "load_id"], "left_semi").drop("load_id")
 
 
 def batch_manifest(batches: DataFrame, key: str, time_col: str, source: str) -> DataFrame:

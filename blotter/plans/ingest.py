@@ -1,13 +1,15 @@
 """Load jobs: windowed batches, backfills, snapshot refreshes and the scheduled refresh.
 
-Batches land in a lake folder partitioned by their window key, written with
-dynamic partition overwrite: reloading a window replaces exactly that window's
-files, an empty window writes nothing, and other windows stay untouched. Every
-non-empty batch gets a manifest row (earliest and latest time, row count,
-label), and the count read back from storage is checked against it.
-
-Lake layout under ``lake_dir``: ``landed/{dataset}`` (partitioned by
-``window_id``), ``manifest/{dataset}`` (appended rows), ``snapshots/{name}``.
+Batches land in a lake folder partitioned by window key and load id. Nothing
+stored is ever deleted: reloading a window adds a newer load of it, and readers
+(``current_batches``) see only the newest load of each window, so a reload
+replaces the window's batch, an empty window adds nothing and keeps its earlier
+batch, and other windows stay untouched. Every non-empty batch gets a manifest
+row (earliest and latest time, row count, label), and the count read back from
+storage is checked against the rows written.
+
+Lake layout under ``lake_dir``: ``landed/{dataset}`` (``window_id=W/load_id=L``),
+``manifest/{dataset}`` (appended rows), ``snapshots/{name}/version=N``.
 Without ``lake_dir`` a fresh folder under the shared checkpoint folder is used.
 """
 
@@ -19,15 +21,16 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from blotter.operators.batches import batch_manifest, cap_per_group, land_batches, snapshot_label
+from blotter.operators.batches import batch_manifest, cap_per_group, current_batches, land_batches, snapshot_label
 from blotter.operators.joins import bounded_broadcast
 from blotter.plans import prepared
-from blotter.schemas import ARREST_ANALYSED, CRIME_ANALYSED, INDICATOR_COLUMNS, INDICATORS
+from blotter.schemas import ARREST_ANALYSED, ARRESTS, CRIME_ANALYSED, CRIME_REPORTS, INDICATOR_COLUMNS, INDICATORS
 from blotter.session import run_dir
 from blotter.sources.geojson import parse_area_shapes, read_features, write_features
 from blotter.sources.tables import read_table
+from blotter.sources.versioned import new_load_id, next_version_path
 
 # Largest window table shipped to every executor for the range join.
 MAX_BROADCAST_WINDOWS = 10_000
@@ -82,34 +85,50 @@ def window_batches(rows: DataFrame, windows: DataFrame, time_col: str, key: str)
 
 def land_and_verify(spark: SparkSession, batches: DataFrame, lake: str, dataset: str,
                     time_col: str) -> tuple[DataFrame, DataFrame]:
-    """Land batches keyed by ``window_id``; return (read-back rows, manifest).
+    """Land batches keyed by ``window_id`` as one new load; return (rows landed, manifest).
 
     The source is computed once: the write itself observes how many rows it wrote
     and which windows they belong to (a bounded set). The manifest (one row per
-    window) is then built from the rows read back and must account for exactly the
-    rows written, or the job fails before the manifest is stored. Empty windows
-    produce neither files nor manifest rows, and earlier batches stay untouched.
+    window) is then built from this load's rows read back and must account for
+    exactly the rows written, or the job fails before the manifest is stored.
     """
     path = f"{lake}/landed/{dataset}"
+    load_id = new_load_id()
     written = Observation(f"landed_{dataset}_{uuid.uuid4().hex}")
     observed = batches.observe(written, F.count(F.lit(1)).alias("n"), F.collect_set("window_id").alias("windows"))
-    land_batches(observed, path, "window_id")
+    land_batches(observed, path, "window_id", load_id)
     n_written, windows = written.get["n"], written.get["windows"]
     schema = StructType([f for f in batches.schema.fields if f.name != "window_id"]
                         + [StructField("window_id", LongType(), True)])
-    landed = spark.read.schema(schema).parquet(path).filter(F.col("window_id").isin(windows))
-    manifest_df = batch_manifest(landed, "window_id", time_col, dataset)
+    full = StructType(list(schema.fields) + [StructField("load_id", StringType(), True)])
+    empty_manifest = batch_manifest(spark.createDataFrame([], schema), "window_id", time_col, dataset)
     if not n_written:
-        return spark.createDataFrame([], schema), spark.createDataFrame([], manifest_df.schema)
-    rows = manifest_df.collect()
+        return spark.createDataFrame([], schema), spark.createDataFrame([], empty_manifest.schema)
+    landed = (spark.read.schema(full).parquet(path)
+              .filter(F.col("window_id").isin(windows) & (F.col("load_id") == load_id)).drop("load_id"))
+    rows = batch_manifest(landed, "window_id", time_col, dataset).collect()
     n_read = sum(r["n_rows"] for r in rows)
     if n_read != n_written or len(rows) != len(windows):
         raise RuntimeError(f"read back {n_read} rows in {len(rows)} batches, wrote {n_written} in {len(windows)}")
-    manifest = spark.createDataFrame(rows, manifest_df.schema)
-    manifest.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(f"{lake}/manifest/{dataset}")
+    manifest = spark.createDataFrame(rows, empty_manifest.schema)
+    (manifest.withColumn("load_id", F.lit(load_id)).withColumn("landed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{lake}/manifest/{dataset}"))
     return landed, manifest
 
 
+def landed_batches(spark: SparkSession, lake_dir: str, dataset: str, with_key: bool = True) -> DataFrame:
+    """The current batch of every window landed for a dataset (newest load per window).
+
+    ``with_key`` says whether the loads carry the record key (backfills and the
+    scheduled refresh do; single-window loads keep only the analysed columns).
+    """
+    _, key, columns = DATASETS[dataset]
+    source = {f.name: f for f in (CRIME_REPORTS.fields if dataset == "crimes" else ARRESTS.fields)}
+    fields = ([source[key]] if with_key else []) + [source[c] for c in columns]
+    schema = StructType(fields + [StructField("window_id", LongType(), True)])
+    return current_batches(spark, f"{lake_dir.rstrip('/')}/landed/{dataset}", schema, "window_id")
+
+
 def _single_window(spark: SparkSession, start: dt.datetime, end: dt.datetime, max_records: int | None) -> DataFrame:
     return spark.createDataFrame([(window_key(start, end), start, end, max_records)], WINDOW_SCHEMA)
 
@@ -194,12 +213,14 @@ def indicator_snapshot_refresh(spark: SparkSession, base_dir: str, loaded_at: dt
                                label: str = "socio_econ_indicators", lake_dir: str | None = None) -> DataFrame:
     """Reload the indicator table in full with integer area keys, replacing the snapshot.
 
-    A manifest row records the label '{label}-{yyyy-MM-dd-HH:mm}_{n}_rows.csv', the
-    load time and the row count. The label may hold a colon; stored paths never do.
+    The snapshot is written as the next version of ``snapshots/indicators`` (readers
+    take the newest). A manifest row records the label
+    '{label}-{yyyy-MM-dd-HH:mm}_{n}_rows.csv', the load time and the row count. The
+    label may hold a colon; stored paths never do.
     """
     lake = _lake(spark, lake_dir, "indicator_snapshot")
-    path = f"{lake}/snapshots/indicators"
-    prepared.indicators(spark, base_dir).write.mode("overwrite").parquet(path)
+    path = next_version_path(spark, f"{lake}/snapshots/indicators")
+    prepared.indicators(spark, base_dir).write.mode("errorifexists").parquet(path)
     snapshot = spark.read.schema(INDICATORS).parquet(path)
     when = F.lit(loaded_at or dt.datetime.now().replace(second=0, microsecond=0)).cast("timestamp_ntz")
     manifest = snapshot.agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -209,13 +230,14 @@ def indicator_snapshot_refresh(spark: SparkSession, base_dir: str, loaded_at: dt
 
 
 def disadvantaged_area_refresh(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Reload the disadvantaged-area shapes, one GeoJSON feature per line, replacing the copy.
+    """Reload the disadvantaged-area shapes, one GeoJSON feature per line, as the next
+    version of the stored copy.
 
     Returns the stored features read back: id, properties, geometry type and
     uniformly nested polygons (NULL for features without geometry).
     """
     lake = _lake(spark, lake_dir, "area_snapshot")
-    path = f"{lake}/snapshots/disadvantaged_areas"
+    path = next_version_path(spark, f"{lake}/snapshots/disadvantaged_areas")
     write_features(parse_area_shapes(read_table(spark, base_dir, "area_shapes")), path)
     return read_features(spark, path)
 

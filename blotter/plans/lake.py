@@ -16,8 +16,9 @@ from blotter.plans import prepared
 from blotter.schemas import ARREST_RECORDS, CRIME_COLUMNS, CRIME_REPORTS
 from blotter.session import run_dir
 from blotter.sources import pages
-from blotter.sources.csv_files import read_csv, write_csv
+from blotter.sources.csv_files import read_csv, read_csv_strings, write_csv
 from blotter.sources.tables import read_table
+from blotter.sources.versioned import latest_version_path, next_version_path
 
 
 def _lake(spark: SparkSession, lake_dir: str | None, job: str) -> str:
@@ -35,22 +36,6 @@ def crime_page_fetch(spark: SparkSession, base_dir: str, max_records: int | None
     return pages.fetch_records(read_table(spark, base_dir, "crime_pages"), max_records, page_size)
 
 
-def _list_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith("version="))
-
-
-def latest_table_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest ``version=...`` folder of a versioned table, or None."""
-    versions = _list_versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
-
-
 def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the records of the stored service pages into the current crimes table by id.
 
@@ -62,12 +47,11 @@ def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None
     same pages again yields the same table.
     """
     table_dir = f"{_lake(spark, lake_dir, 'crime_upsert')}/current_crimes"
-    current_path = latest_table_version(spark, table_dir)
+    current_path = latest_version_path(spark, table_dir)
     current = (spark.read.schema(CRIME_REPORTS).parquet(current_path) if current_path
                else prepared.current_crimes(spark, base_dir))
     merged = merge_latest(current, json_records_scan(spark, base_dir).select(*CRIME_COLUMNS))
-    number = int(current_path.rsplit("=", 1)[1]) + 1 if current_path else 1
-    out = f"{table_dir}/version={number:06d}"
+    out = next_version_path(spark, table_dir)
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.schema(CRIME_REPORTS).parquet(out)
 
@@ -80,7 +64,7 @@ def batch_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write current crimes as a headed CSV folder and read them back under the schema."""
-    path = f"{_lake(spark, lake_dir, 'csv_round_trip')}/current_crimes_csv"
+    path = next_version_path(spark, f"{_lake(spark, lake_dir, 'csv_round_trip')}/current_crimes_csv")
     write_csv(prepared.current_crimes(spark, base_dir), path)
     return read_csv(spark, path, CRIME_REPORTS)
 
@@ -91,7 +75,7 @@ def monthly_trend_report(spark: SparkSession, base_dir: str, lake_dir: str | Non
     The crimes are landed as CSV and read back under the fixed schema (a column
     mismatch fails), then counted per month, gap-filled and smoothed.
     """
-    path = f"{_lake(spark, lake_dir, 'monthly_trend')}/crimes_csv"
+    path = next_version_path(spark, f"{_lake(spark, lake_dir, 'monthly_trend')}/crimes_csv")
     write_csv(prepared.crimes(spark, base_dir), path)
     landed = read_csv(spark, path, CRIME_REPORTS)
     counts = monthly_counts(landed, "date")
@@ -111,6 +95,7 @@ def build_enriched(crime_batches: list[tuple[str, DataFrame]], arrest_batches: l
 def case_enrichment_build(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build and store the cases and enriched tables; return the stored enriched table.
 
+    Both are written as the next version (``enriched/version=N``, ``cases/version=N``).
     The stored copy cuts the lineage, so district reports reuse it instead of
     re-running the joins.
     """
@@ -118,12 +103,14 @@ def case_enrichment_build(spark: SparkSession, base_dir: str, lake_dir: str | No
     enriched = build_enriched([("crime_reports", read_table(spark, base_dir, "crime_reports"))],
                               [("arrest_records", read_table(spark, base_dir, "arrest_records"))],
                               prepared.indicators(spark, base_dir))
-    enriched.write.mode("overwrite").parquet(f"{lake}/enriched")
-    stored = spark.read.parquet(f"{lake}/enriched")
+    enriched_path = next_version_path(spark, f"{lake}/enriched")
+    version = enriched_path.rsplit("/", 1)[1]
+    enriched.write.mode("errorifexists").parquet(enriched_path)
+    stored = spark.read.parquet(enriched_path)
     case_cols = ["case_number", "id", "date", "primary_type", "description", "location_description", "arrest",
                  "district", "community_area", "latitude", "longitude", "cb_no", "arrest_date", "race",
                  "charge_1_description", "charge_1_type", "charge_1_class"]
-    stored.select(*case_cols).write.mode("overwrite").parquet(f"{lake}/cases")
+    stored.select(*case_cols).write.mode("errorifexists").parquet(f"{lake}/cases/{version}")
     return stored
 
 
@@ -169,16 +156,18 @@ def district_results(enriched: DataFrame) -> dict[str, DataFrame]:
 def district_results_publish(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the enriched table once, then write each published result to the results zone.
 
-    Returns one row per result: its name, row count and path.
+    The results of one run form one version (``results/version=N/{result}``), each
+    a single headed CSV file. Returns one row per result: its name, row count and path.
     """
     lake = _lake(spark, lake_dir, "district_results")
     stored = case_enrichment_build(spark, base_dir, lake)
+    results_dir = next_version_path(spark, f"{lake}/results")
     written = []
     for name, df in district_results(stored).items():
-        path = f"{lake}/results/{name}"
-        df.coalesce(1).write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+        path = f"{results_dir}/{name}"
+        write_csv(df, path, single_file=True)
         written.append((name, path))
-    parts = [spark.read.option("header", "true").csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
+    parts = [read_csv_strings(spark, path).agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("result"), "n_rows", F.lit(path).alias("path")) for name, path in written]
     out = parts[0]
     for p in parts[1:]:

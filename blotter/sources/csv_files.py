@@ -36,9 +36,13 @@ READ_NULL = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a headed CSV folder (one file only on request)."""
+    """Write a headed CSV folder at ``path`` (one file only on request).
+
+    An existing ``path`` is an error: nothing stored is overwritten. Replace a
+    folder by writing a new version (``blotter.sources.versioned``).
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", WRITE_NULL).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).option("nullValue", WRITE_NULL).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

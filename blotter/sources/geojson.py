@@ -47,11 +47,11 @@ def _geometry_json(geometry_type: F.Column, polygons: F.Column) -> F.Column:
 
 
 def write_features(areas: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one GeoJSON Feature per line."""
+    """Write one GeoJSON Feature per line to a new folder ``path`` (an existing path is an error)."""
     line = F.concat(F.lit('{"type":"Feature","id":'), F.col("feature_id").cast("string"),
                     F.lit(',"properties":'), F.coalesce(F.to_json("properties"), F.lit("null")),
                     F.lit(',"geometry":'), _geometry_json(F.col("geometry_type"), F.col("polygons")), F.lit("}"))
-    areas.select(line.alias("value")).write.mode("overwrite").text(path)
+    areas.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 FEATURE_LINE = StructType([

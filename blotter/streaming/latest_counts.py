@@ -17,6 +17,7 @@ and raise the bucket count with the number of ids.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -107,16 +108,17 @@ def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], l
                     out: str) -> DataFrame:
     """Sum deltas per group as a streaming aggregation and keep every update.
 
-    Each micro-batch's updated groups are written under their batch id (a rerun of
-    a batch overwrites its own folder, so retries are idempotent); the current
-    value of a group is its row from the latest batch. Groups whose count fell to
-    zero are not shown.
+    Each micro-batch appends its updated groups under its batch id, tagged with an
+    attempt id; nothing is overwritten. A batch replayed after a failure appends
+    the same values again, so readers take any one attempt of a group's latest
+    batch. Groups whose count fell to zero are not shown.
     """
     counts = deltas.groupBy(*groups).agg(F.sum("delta").alias(out))
     path = f"{lake}/{name}"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        (batch.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(uuid.uuid4().hex))
+         .write.mode("append").partitionBy("batch_id").parquet(path))
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write_batch),
                   f"{lake}/_checkpoints/{name}")
@@ -126,7 +128,7 @@ def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], l
 def current_counts(spark: SparkSession, path: str, groups: list[str], out: str) -> DataFrame:
     """Latest value per group from the update log of ``maintain_counts``."""
     log = spark.read.parquet(path)
-    latest = Window.partitionBy(*groups).orderBy(F.col("batch_id").desc())
+    latest = Window.partitionBy(*groups).orderBy(F.col("batch_id").desc(), F.col("attempt").desc())
     return (log.withColumn("_r", F.row_number().over(latest)).filter("_r = 1")
             .filter(F.col(out) > 0).select(*groups, F.col(out).cast("bigint").alias(out)))
 

@@ -92,7 +92,8 @@ def test_upsert_keeps_newest_and_is_idempotent(spark, sf001, tmp_path):
     assert_same_rows(spark_frame(merged), expected)
     again = lake.crime_record_upsert(spark, sf001, lake_dir=lake_dir)
     assert_same_rows(spark_frame(again), expected)
-    assert lake.latest_table_version(spark, f"{lake_dir}/current_crimes").endswith("version=000002")
+    from blotter.sources.versioned import latest_version_path
+    assert latest_version_path(spark, f"{lake_dir}/current_crimes").endswith("version=000002")
 
 
 def test_batch_union_keeps_every_row(spark, sf001):
@@ -129,7 +130,8 @@ def test_csv_header_in_another_order_fails(spark, tmp_path):
 def test_enrichment_build_matches_sql(spark, sf001, tmp_path):
     got = lake.case_enrichment_build(spark, sf001, lake_dir=str(tmp_path))
     assert_same_rows(spark_frame(got), duckdb_frame(sf001, prepared.ENRICHED_SQL))
-    assert spark.read.parquet(str(tmp_path / "cases")).count() == got.count()
+    from blotter.sources.versioned import latest_version_path
+    assert spark.read.parquet(latest_version_path(spark, str(tmp_path / "cases"))).count() == got.count()
 
 
 def test_published_results_equal_pair_count_reports(spark, sf001, tmp_path):
@@ -165,6 +167,7 @@ def test_backfill_caps_each_window_exactly(spark, sf001, tmp_path):
     n_landed = landed.count()
     again = ingest.crime_yearly_backfill(spark, sf001, lake_dir=str(tmp_path))
     assert again.count() == n_landed
+    assert ingest.landed_batches(spark, str(tmp_path), "crimes").count() == n_landed
 
 
 def test_manifest_matches_uncapped_windows(spark, sf001, tmp_path):
@@ -188,9 +191,10 @@ def test_window_ingest_replaces_its_batch(spark, sf001, tmp_path):
     assert ingest.crime_window_ingest(spark, sf001, lake_dir=lake_dir).count() == first
     empty = ingest.crime_window_ingest(spark, sf001, start=T(1990, 1, 1), end=T(1990, 1, 2), lake_dir=lake_dir)
     assert empty.count() == 0
-    assert spark.read.parquet(f"{lake_dir}/landed/crimes").count() == first
+    assert ingest.landed_batches(spark, lake_dir, "crimes", with_key=False).count() == first
     capped = ingest.crime_window_ingest(spark, sf001, max_records=100, lake_dir=lake_dir)
     assert capped.count() == 100
+    assert ingest.landed_batches(spark, lake_dir, "crimes", with_key=False).count() == 100
 
 
 def test_recent_refresh_lands_latest_windows(spark, sf001, tmp_path):

@@ -57,7 +57,8 @@ def json_records_scan(pages: DataFrame) -> DataFrame:
     return exploded.select("page_id", F.col("position").cast("int"), *typed_record_columns())
 
 
-def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: int = 1000) -> DataFrame:
+def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: int = 1000,
+                  block_pages: int = 1024) -> DataFrame:
     """Read every scan (``fetch_id``) the way the service serves it.
 
     Per fetch and offset one successful response is used (the smaller ``page_id``
@@ -65,7 +66,8 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
     first empty page. Failed responses (408, 500) are skipped when a success exists
     for their offset. A fetch with no empty page, or whose offsets below the empty
     page are not all answered successfully at steps of ``page_size``, fails the job.
-    ``max_records`` keeps the first records per fetch in (offset, position) order.
+    ``max_records`` keeps the first records per fetch in (offset, position) order;
+    ``block_pages`` sizes the blocks of the two-level prefix sum that numbers them.
     """
     ok = (pages.filter(F.col("status") == 200)
           .select("fetch_id", "page_offset", "page_id", parse_body().alias("records")))
@@ -97,11 +99,21 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
     out = records.select("fetch_id", "page_offset", F.col("position").cast("int"), *typed_record_columns())
     if max_records is None:
         return out
-    # Record ordinal = records on earlier pages of the fetch + position. The running
-    # total runs over one small row per page (no record bodies).
-    sizes = body.select("fetch_id", "page_offset", F.size("records").alias("_n"))
-    earlier = Window.partitionBy("fetch_id").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    # Record ordinal = records on earlier pages of the fetch + position. The prefix
+    # sums run in two levels so no fetch is gathered into one task: page sizes are
+    # summed per block of pages, a running total over the blocks of a fetch gives
+    # each block's start, and a running total inside each block (a bounded number
+    # of page rows, no record bodies) gives each page's start.
+    sizes = body.select("fetch_id", "page_offset", F.size("records").alias("_n"),
+                        F.floor(F.col("page_offset") / F.lit(page_size * block_pages)).alias("_block"))
+    block_sizes = sizes.groupBy("fetch_id", "_block").agg(F.sum("_n").alias("_block_n"))
+    before_block = Window.partitionBy("fetch_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_starts = block_sizes.withColumn("_block_start", F.coalesce(F.sum("_block_n").over(before_block), F.lit(0)))
+    before_page = Window.partitionBy("fetch_id", "_block").orderBy("page_offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = (sizes.withColumn("_in_block", F.coalesce(F.sum("_n").over(before_page), F.lit(0)))
+              .join(block_starts, ["fetch_id", "_block"], "inner")
+              .select("fetch_id", "page_offset", (F.col("_block_start") + F.col("_in_block")).alias("_start")))
     return (out.join(starts, ["fetch_id", "page_offset"], "inner")
             .filter(F.col("_start") + F.col("position") < F.lit(max_records))
             .drop("_start"))

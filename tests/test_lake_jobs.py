@@ -231,3 +231,12 @@ def test_area_refresh_keeps_coordinates_exactly(spark, request, folder, tmp_path
         coords = json.loads(s.coordinates_json)
         expected = [coords] if s.geometry_type == "Polygon" else coords
         assert [[[list(p) for p in ring] for ring in poly] for poly in row["polygons"]] == expected
+
+
+def test_page_cap_across_blocks_matches_brute_force(spark, sf001):
+    from blotter.sources.pages import fetch_records
+    from blotter.sources.tables import read_table
+    pages = pd.read_parquet(os.path.join(sf001, "crime_pages.parquet"))
+    for cap in (1, 999, 1000, 1001, 1500):
+        got = fetch_records(read_table(spark, sf001, "crime_pages"), max_records=cap, block_pages=1)
+        assert_same_rows(spark_frame(got), _fetch_brute_force(pages, cap))

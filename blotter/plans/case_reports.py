@@ -156,24 +156,28 @@ def cases_by_charge_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _case_years(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(case number, crime year) of every case number that has at least one arrest."""
-    crime_years = crime_side(spark, base_dir, "date").select(ON, F.year("date").alias("year"))
+    """Distinct (case number, crime year) pairs of case numbers with at least one arrest.
+
+    Both sides are made distinct before the semi-join, so map-side partial
+    aggregation collapses a case number with many crime or arrest rows.
+    """
+    crime_years = crime_side(spark, base_dir, "date").select(ON, F.year("date").alias("year")).distinct()
     arrest_cases = arrest_side(spark, base_dir).select(ON).distinct()
     return crime_years.join(arrest_cases, ON, "left_semi")
 
 
 def unique_cases_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct case numbers among pairs per crime year (NULL year kept), latest first."""
-    out = _case_years(spark, base_dir).groupBy("year").agg(F.count_distinct(ON).cast("bigint").alias("unique_cases"))
+    out = _case_years(spark, base_dir).groupBy("year").agg(F.count(F.lit(1)).alias("unique_cases"))
     return out.orderBy(F.col("year").desc_nulls_last())
 
 
 def approx_unique_cases_by_year(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct case numbers among pairs per crime year, for very large histories.
 
-    HyperLogLog++ sketches are built per partition and merged, so no shuffle of
-    distinct case numbers is needed. ``rsd`` is the relative standard deviation;
-    0.01 keeps a 5% error bound at five standard deviations.
+    HyperLogLog++ sketches are built per partition and merged, so the final
+    per-year step ships sketches, not case numbers. ``rsd`` is the relative
+    standard deviation; 0.01 keeps a 5% error bound at five standard deviations.
     """
     out = _case_years(spark, base_dir).groupBy("year").agg(
         F.approx_count_distinct(ON, rsd).cast("bigint").alias("unique_cases"))

@@ -46,14 +46,18 @@ def crime_arrest_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_arrests_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrest year, arrests and those whose case number matches no crime.
 
-    The crime side is reduced to its distinct case numbers before the join, so a
-    case with many crime rows is one row on that side.
+    Both sides are reduced before the join: crimes to their distinct case numbers,
+    arrests to distinct bookings per (case number, year), so a case number with
+    many rows on either side is one row in the join.
     """
     crime_cases = prepared.crimes(spark, base_dir).select("case_number").distinct().withColumn("_hit", F.lit(1))
-    arrests = prepared.arrests(spark, base_dir).select("case_number", F.year("arrest_date").alias("year"))
-    joined = arrests.join(crime_cases, "case_number", "left")
-    out = joined.groupBy("year").agg(F.count(F.lit(1)).alias("n_arrests"),
-                                     F.count_if(F.col("_hit").isNull()).cast("bigint").alias("n_unmatched"))
+    per_case = (prepared.arrest_side(spark, base_dir, "arrest_date")
+                .groupBy("case_number", F.year("arrest_date").alias("year"))
+                .agg(F.count_distinct("cb_no").alias("_n")))
+    joined = per_case.join(crime_cases, "case_number", "left")
+    out = joined.groupBy("year").agg(
+        F.sum("_n").cast("bigint").alias("n_arrests"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_unmatched"))
     return out.orderBy("year")
 
 

@@ -1,4 +1,4 @@
-"""Command line: ``python -m blotter list`` and ``python -m blotter run JOB BASE_DIR [--out PATH]``.
+"""Command line: ``python -m blotter list`` and ``python -m blotter run JOB BASE_DIR [--out PATH] [--param k=v]``.
 
 ``run`` writes the job's result to a new folder ``--out`` (Parquet, or CSV with
 ``--format csv``; an existing folder is an error) or, without ``--out``, prints
@@ -10,6 +10,7 @@ lake folder. The session comes from ``spark-submit`` or the environment;
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from blotter.jobs import JOBS, run_job
@@ -23,6 +24,34 @@ LANDING_JOBS = {"crime_window_ingest", "arrest_window_ingest", "crime_yearly_bac
                 "streaming_district_counts", "streaming_monthly_counts", "streaming_case_enrichment"}
 
 
+def parse_value(text: str):
+    """A parameter value: int, float, ISO date-time, true/false/none, or text."""
+    lowered = text.lower()
+    if lowered in ("true", "false"):
+        return lowered == "true"
+    if lowered == "none":
+        return None
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    try:
+        return dt.datetime.fromisoformat(text)
+    except ValueError:
+        return text
+
+
+def parse_params(items: list[str]) -> dict:
+    params = {}
+    for item in items:
+        key, sep, value = item.partition("=")
+        if not sep:
+            raise SystemExit(f"--param expects key=value, got {item!r}")
+        params[key] = parse_value(value)
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="blotter")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -35,13 +64,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--lake", help="lake folder for jobs that land data")
     run.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    run.add_argument("--param", action="append", default=[],
+                     help="job parameter as key=value, e.g. start=2024-01-01T00:00:00 or max_records=500")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(master=args.master, app_name=f"blotter-{args.job}")
-    parameters = {"lake_dir": args.lake} if args.lake and args.job in LANDING_JOBS else {}
+    parameters = parse_params(args.param)
+    if args.lake and args.job in LANDING_JOBS:
+        parameters["lake_dir"] = args.lake
     result = run_job(spark, args.job, args.base_dir, **parameters)
     if args.out is None:
         result.show(args.show, truncate=False)

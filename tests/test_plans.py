@@ -43,3 +43,12 @@ def test_pair_reports_aggregate_by_hash(spark, sf001):
 def test_reports_run_without_python(spark, sf001, fn):
     text = plan(fn(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_broadcast_only_under_the_checked_bound(spark):
+    from blotter.operators.joins import bounded_broadcast
+    small = spark.range(10)
+    assert bounded_broadcast(small, max_rows=5) is small
+    hinted = bounded_broadcast(small, max_rows=100)
+    joined = spark.range(1000).join(hinted, "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()

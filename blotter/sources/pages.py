@@ -87,16 +87,18 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
                                 & (F.col("page_offset") % page_size != 0)).alias("_misaligned")))
     complete = (F.col("_end").isNotNull() & (F.col("_end") % page_size == 0)
                 & (F.col("_served_below") == F.col("_end") / page_size) & (F.col("_misaligned") == 0))
-    checked = coverage.select(
-        "fetch_id", "_end",
-        F.when(complete, F.lit(True)).otherwise(
-            F.raise_error(F.format_string("fetch %d has a missing page or no empty page", F.col("fetch_id"))))
-        .alias("_complete"))
-
-    body = (served.join(checked, "fetch_id", "inner")
-            .filter(F.col("_complete") & (F.col("page_offset") < F.col("_end"))))
+    # A branch that yields no rows but fails the job for an incomplete fetch. The
+    # check sits in a filter predicate, which column pruning cannot drop, and the
+    # branch is part of the output union, so it runs whatever the caller selects.
+    failing = F.when(complete, F.lit(False)).otherwise(
+        F.raise_error(F.format_string("fetch %d has a missing page or no empty page", F.col("fetch_id"))))
+    guard = coverage.filter(failing.cast("boolean"))
+
+    body = (served.join(ends, "fetch_id", "inner")
+            .filter(F.col("page_offset") < F.col("_end")))
     records = body.select("fetch_id", "page_offset", F.posexplode("records").alias("position", "record"))
     out = records.select("fetch_id", "page_offset", F.col("position").cast("int"), *typed_record_columns())
+    out = out.unionByName(guard.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields]))
     if max_records is None:
         return out
     # Record ordinal = records on earlier pages of the fetch + position. The prefix

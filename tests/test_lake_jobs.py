@@ -240,3 +240,15 @@ def test_page_cap_across_blocks_matches_brute_force(spark, sf001):
     for cap in (1, 999, 1000, 1001, 1500):
         got = fetch_records(read_table(spark, sf001, "crime_pages"), max_records=cap, block_pages=1)
         assert_same_rows(spark_frame(got), _fetch_brute_force(pages, cap))
+
+
+def test_page_fetch_fails_when_a_scan_never_succeeds(spark):
+    # Made-up service pages for the test: fetch 6 only ever timed out; fetch 5 is complete.
+    body = json.dumps([{"id": "1", "case_number": "X1"}])
+    pages = [(1, 5, 0, T(2024, 1, 1), 200, body), (2, 5, 1000, T(2024, 1, 1), 200, "[]"),
+             (3, 6, 0, T(2024, 1, 1), 408, None), (4, 6, 0, T(2024, 1, 1), 500, "server error")]
+    base = make_lake(spark, crime_pages=pages)
+    with pytest.raises(Exception, match="missing page"):
+        lake.crime_page_fetch(spark, base).collect()
+    with pytest.raises(Exception, match="missing page"):
+        lake.crime_page_fetch(spark, base).count()

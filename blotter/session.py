@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Results handed to pandas (toPandas) travel as Arrow batches.
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Streaming state (latest version per record, unbounded join state) lives in
     # RocksDB on local disk with incremental checkpoints, not on the JVM heap.

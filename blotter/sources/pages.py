@@ -69,22 +69,28 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
     ``max_records`` keeps the first records per fetch in (offset, position) order;
     ``block_pages`` sizes the blocks of the two-level prefix sum that numbers them.
     """
-    ok = (pages.filter(F.col("status") == 200)
-          .select("fetch_id", "page_offset", "page_id", parse_body().alias("records")))
-    first_ok = Window.partitionBy("fetch_id", "page_offset").orderBy("page_id")
-    served = ok.withColumn("_r", F.row_number().over(first_ok)).filter("_r = 1").drop("_r")
-
-    ends = (served.filter(F.size("records") == 0).groupBy("fetch_id")
-            .agg(F.min("page_offset").alias("_end")))
-    requested = pages.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_requests"))
-    served_meta = served.select("fetch_id", "page_offset")
+    # Page metadata: which offsets were answered successfully and which answers are
+    # the empty page. An empty JSON array is recognised from its text, so the
+    # completeness check never parses a body; bodies are parsed once, for records.
+    ok_meta = pages.filter(F.col("status") == 200).select(
+        "fetch_id", "page_offset", "page_id",
+        F.coalesce(F.trim("body").rlike(r"^\[\s*\]$"), F.lit(False)).alias("_empty"))
+    ends = ok_meta.filter("_empty").groupBy("fetch_id").agg(F.min("page_offset").alias("_end"))
+    requested = pages.select("fetch_id").distinct()
     coverage = (requested.join(ends, "fetch_id", "left")
-                .join(served_meta, "fetch_id", "left")
+                .join(ok_meta.select("fetch_id", "page_offset"), "fetch_id", "left")
                 .groupBy("fetch_id", "_end")
                 .agg(F.count_distinct(F.when(F.col("page_offset") < F.col("_end"), F.col("page_offset")))
                      .alias("_served_below"),
                      F.count_if((F.col("page_offset") < F.col("_end"))
                                 & (F.col("page_offset") % page_size != 0)).alias("_misaligned")))
+
+    # One response per offset below the end (the smaller page id), chosen from the
+    # metadata; the bodies are then fetched by page id and parsed once.
+    chosen = (ok_meta.join(ends, "fetch_id", "inner").filter(F.col("page_offset") < F.col("_end"))
+              .groupBy("fetch_id", "page_offset").agg(F.min("page_id").alias("page_id")))
+    served = (pages.select("page_id", "body").join(chosen, "page_id", "inner")
+              .select("fetch_id", "page_offset", parse_body().alias("records")))
     complete = (F.col("_end").isNotNull() & (F.col("_end") % page_size == 0)
                 & (F.col("_served_below") == F.col("_end") / page_size) & (F.col("_misaligned") == 0))
     # A branch that yields no rows but fails the job for an incomplete fetch. The
@@ -94,9 +100,7 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
         F.raise_error(F.format_string("fetch %d has a missing page or no empty page", F.col("fetch_id"))))
     guard = coverage.filter(failing.cast("boolean"))
 
-    body = (served.join(ends, "fetch_id", "inner")
-            .filter(F.col("page_offset") < F.col("_end")))
-    records = body.select("fetch_id", "page_offset", F.posexplode("records").alias("position", "record"))
+    records = served.select("fetch_id", "page_offset", F.posexplode("records").alias("position", "record"))
     out = records.select("fetch_id", "page_offset", F.col("position").cast("int"), *typed_record_columns())
     out = out.unionByName(guard.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields]))
     if max_records is None:
@@ -106,7 +110,7 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
     # summed per block of pages, a running total over the blocks of a fetch gives
     # each block's start, and a running total inside each block (a bounded number
     # of page rows, no record bodies) gives each page's start.
-    sizes = body.select("fetch_id", "page_offset", F.size("records").alias("_n"),
+    sizes = served.select("fetch_id", "page_offset", F.size("records").alias("_n"),
                         F.floor(F.col("page_offset") / F.lit(page_size * block_pages)).alias("_block"))
     block_sizes = sizes.groupBy("fetch_id", "_block").agg(F.sum("_n").alias("_block_n"))
     before_block = Window.partitionBy("fetch_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -172,102 +172,21 @@ def unique_cases_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy(F.col("year").desc_nulls_last())
 
 
-def approx_unique_cases_by_year(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_unique_cases_by_year(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct case numbers among pairs per crime year, for very large histories.
 
-    HyperLogLog++ sketches are built per partition and merged, so the final
-    per-year step ships sketches, not case numbers. ``rsd`` is the relative
-    standard deviation; 0.01 keeps a 5% error bound at five standard deviations.
+    Each partition builds a HyperLogLog sketch per year (DataSketches, ``2**lg_config_k``
+    buckets) and only the sketches are merged, so the per-year step ships compact
+    sketches, not case numbers; the same sketches could be stored and unioned with
+    later loads. At ``lg_config_k`` 14 the relative standard error is about 0.8%, so
+    a 5% bound holds at about six standard errors.
     """
+    sketch = F.hll_sketch_agg(ON, lg_config_k)
     out = _case_years(spark, base_dir).groupBy("year").agg(
-        F.approx_count_distinct(ON, rsd).cast("bigint").alias("unique_cases"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("unique_cases"))
     return out.orderBy(F.col("year").desc_nulls_last())
 
 
-# Reference SQL (DuckDB): each statement states its report directly over the
-# materialised pairs, the plain definition the pair-count plans must equal.
-CASES_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district,
-       CAST(count(*) FILTER (WHERE charge_1_type = 'F') AS BIGINT) AS felony_cases,
-       CAST(count(*) FILTER (WHERE charge_1_type = 'M') AS BIGINT) AS misdemeanor_cases,
-       CAST(count(*) AS BIGINT) AS total_cases
-FROM cases GROUP BY district ORDER BY total_cases DESC, district
-"""
-
-ARRESTS_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district, CAST(count(*) AS BIGINT) AS total_crimes,
-       CAST(count(*) FILTER (WHERE arrest = true) AS BIGINT) AS arrest_count,
-       CAST(count(*) FILTER (WHERE arrest = false) AS BIGINT) AS non_arrest_count
-FROM cases GROUP BY district ORDER BY total_crimes DESC, district
-"""
-
-TOP_CASE_NUMBERS_SQL = PREPARED_SQL + """
-SELECT case_number, CAST(count(*) AS BIGINT) AS crime_incident_counts
-FROM cases GROUP BY case_number ORDER BY crime_incident_counts DESC, case_number LIMIT 15
-"""
-
-FELONY_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district, CAST(count(*) AS BIGINT) AS felony_count
-FROM cases WHERE charge_1_type = 'F' GROUP BY district ORDER BY felony_count DESC, district
-"""
-
-MISDEMEANOR_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district, CAST(count(*) AS BIGINT) AS misdemeanor_count
-FROM cases WHERE charge_1_type = 'M' GROUP BY district ORDER BY misdemeanor_count DESC, district
-"""
-
-AVG_HARDSHIP_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district, avg(CAST(hardship_index AS DOUBLE)) AS avg_hardship_index FROM enriched GROUP BY district
-"""
-
-AVG_NO_DIPLOMA_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district,
-       avg(CAST(CAST(percent_aged_25_without_high_school_diploma AS FLOAT) AS DOUBLE))
-           AS avg_percent_aged_25_without_high_school_diploma
-FROM enriched GROUP BY district
-"""
-
-AVG_INCOME_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district, avg(CAST(CAST(per_capita_income_ AS FLOAT) AS DOUBLE)) AS avg_per_capita_income_
-FROM enriched GROUP BY district
-"""
-
-AVG_POVERTY_BY_DISTRICT_SQL = PREPARED_SQL + """
-SELECT district, avg(percent_households_below_poverty) AS avg_percent_households_below_poverty
-FROM enriched GROUP BY district
-"""
-
-TOP_HARDSHIP_DISTRICTS_SQL = PREPARED_SQL + """
-SELECT district, max(hardship_index) AS max_hardship_index
-FROM enriched GROUP BY district ORDER BY max_hardship_index DESC NULLS LAST, district LIMIT 10
-"""
-
-TOP_CRIME_TYPES_SQL = PREPARED_SQL + """
-SELECT primary_type, CAST(count(*) AS BIGINT) AS crime_count
-FROM cases GROUP BY primary_type ORDER BY crime_count DESC, primary_type LIMIT 15
-"""
-
-TOP_CRIME_LOCATIONS_SQL = PREPARED_SQL + """
-SELECT location_description, CAST(count(*) AS BIGINT) AS crime_count
-FROM cases GROUP BY location_description ORDER BY crime_count DESC, location_description NULLS LAST LIMIT 15
-"""
-
-CASES_BY_RACE_SQL = PREPARED_SQL + """
-SELECT race, CAST(count(*) AS BIGINT) AS crime_count
-FROM enriched GROUP BY race ORDER BY crime_count DESC, race
-"""
-
-CASES_BY_CHARGE_TYPE_SQL = PREPARED_SQL + """
-SELECT charge_1_type, CAST(count(*) AS BIGINT) AS crime_count
-FROM cases GROUP BY charge_1_type ORDER BY crime_count DESC, charge_1_type
-"""
-
-UNIQUE_CASES_BY_YEAR_SQL = PREPARED_SQL + """
-SELECT CAST(year(date) AS INTEGER) AS year, CAST(count(DISTINCT case_number) AS BIGINT) AS unique_cases
-FROM cases GROUP BY 1 ORDER BY year DESC NULLS LAST
-"""
-
-
 def arrest_lag_by_district(spark: SparkSession, base_dir: str, within_days: int = 7) -> DataFrame:
     """Time from crime to arrest per district, over crime-arrest pairs with a crime date.
 

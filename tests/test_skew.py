@@ -4,7 +4,7 @@ reduce them before the shuffle."""
 from pyspark.sql import functions as F
 
 from blotter.plans import case_reports, prepared
-from tests.lake import T, arrest, crime, make_lake
+from tests.lake import arrest, crime, make_lake
 
 
 def _hot_lake(spark):

@@ -82,7 +82,7 @@ def current_batches(spark, path: str, schema: StructType, key: str) -> DataFrame
     full = StructType(list(schema.fields) + [StructField("load_id", StringType(), True)])
     rows = spark.read.schema(full).parquet(path)
     newest = rows.groupBy(key).agg(F.max("load_id").alias("load_id"))
-    return rows.join(newest, [key, "load_id"], "left_semi").drop("load_id")
+    return rows.join(newest, [key, "load_id"], "left_semi").select(*schema.fieldNames())
 
 
 def batch_manifest(batches: DataFrame, key: str, time_col: str, source: str) -> DataFrame:

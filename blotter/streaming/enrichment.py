@@ -34,7 +34,8 @@ def current_pairs(versions: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              state_partitions: int | None = None) -> DataFrame:
     """Join arriving crimes and arrests on case number and keep the enriched table current."""
     lake = (lake_dir or run_dir(spark, "case_enrichment_stream")).rstrip("/")
     crimes = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
@@ -49,7 +50,8 @@ def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str
     pairs = c.join(a, F.col("c.case_number") == F.col("a.case_number"), "inner").select(
         *[F.col(f"c.{x}") for x in CASE_CRIME_COLUMNS], "c.updated_on",
         *[F.col(f"a.{x}") for x in ARREST_COLUMNS if x != "case_number"])
-    run_available(pairs.writeStream.format("parquet").option("path", f"{lake}/pairs"), f"{lake}/_checkpoints/pairs")
+    run_available(pairs.writeStream.format("parquet").option("path", f"{lake}/pairs"), f"{lake}/_checkpoints/pairs",
+                  spark, state_partitions)
 
     cases = current_pairs(spark.read.parquet(f"{lake}/crime_versions"), spark.read.parquet(f"{lake}/pairs"))
     return attach_indicators(cases, indicators(spark, base_dir))

@@ -105,7 +105,7 @@ def latest_version_deltas(stream: DataFrame, key: str, version: str, ok: Column,
 
 
 def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], lake: str, name: str,
-                    out: str) -> DataFrame:
+                    out: str, state_partitions: int | None = None) -> DataFrame:
     """Sum deltas per group as a streaming aggregation and keep every update.
 
     Each micro-batch appends its updated groups under its batch id, tagged with an
@@ -121,7 +121,7 @@ def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], l
          .write.mode("append").partitionBy("batch_id").parquet(path))
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write_batch),
-                  f"{lake}/_checkpoints/{name}")
+                  f"{lake}/_checkpoints/{name}", spark, state_partitions)
     return current_counts(spark, path, groups, out)
 
 
@@ -135,19 +135,21 @@ def current_counts(spark: SparkSession, path: str, groups: list[str], out: str)
 
 def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
                               buckets: int = DEFAULT_STATE_BUCKETS,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              state_partitions: int | None = None) -> DataFrame:
     """Crimes per district over the latest version of each record, maintained incrementally."""
     lake = (lake_dir or run_dir(spark, "district_counts")).rstrip("/")
     stream = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
     deltas = latest_version_deltas(stream, "id", "updated_on", passes(crime_rules()), {"district": F.col("district")},
                                    buckets)
-    counts = maintain_counts(spark, deltas, ["district"], lake, "district_counts", "count")
+    counts = maintain_counts(spark, deltas, ["district"], lake, "district_counts", "count", state_partitions)
     return counts.orderBy(F.col("count").desc(), F.col("district").asc())
 
 
 def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
                              buckets: int = DEFAULT_STATE_BUCKETS,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             state_partitions: int | None = None) -> DataFrame:
     """Crimes per occurrence month over the latest version of each record; late crimes
     count in their own month."""
     lake = (lake_dir or run_dir(spark, "monthly_counts")).rstrip("/")
@@ -155,7 +157,8 @@ def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str |
     ok = passes(crime_rules()) & F.col("date").isNotNull()
     deltas = latest_version_deltas(stream, "id", "updated_on", ok,
                                    {"year": F.year("date"), "month": F.month("date")}, buckets)
-    counts = maintain_counts(spark, deltas, ["year", "month"], lake, "monthly_counts", "incident_count")
+    counts = maintain_counts(spark, deltas, ["year", "month"], lake, "monthly_counts", "incident_count",
+                             state_partitions)
     return (counts.withColumn("date", F.make_date("year", "month", F.lit(1))).orderBy("date"))
 
 

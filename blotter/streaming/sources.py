@@ -31,9 +31,24 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything delivered so far, then stop; re-raise a failure."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_available(writer: DataStreamWriter, checkpoint: str, spark: SparkSession | None = None,
+                  state_partitions: int | None = None) -> None:
+    """Process everything delivered so far, then stop; re-raise a failure.
+
+    ``state_partitions`` sets the partition count of the query's stateful steps. It
+    only takes effect when the checkpoint is new (a stream keeps the count of its
+    first run) and applies to this query alone: the session setting is restored
+    once the run ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if state_partitions and spark is not None else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -116,3 +116,16 @@ def test_bounded_micro_batches_give_the_same_counts(spark, sf001, deliveries):
     assert_same_rows(spark_frame(districts), spark_frame(incident_reports.incidents_by_district(spark, sf001)),
                      ordered=True)
     assert len([p for p in os.listdir(f"{lake}/district_counts") if p.startswith("batch_id=")]) >= 4
+
+
+def test_state_partitions_apply_to_the_query_only(spark, sf001, deliveries):
+    base, deliver = deliveries
+    lake = tempfile.mkdtemp(prefix="blotter-lake-")
+    deliver("crime_reports", spark.read.parquet(os.path.join(sf001, "crime_reports.parquet")))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    districts = latest_counts.streaming_district_counts(spark, base, lake, state_partitions=4)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_same_rows(spark_frame(districts), spark_frame(incident_reports.incidents_by_district(spark, sf001)),
+                     ordered=True)
+    state_dirs = [d for d in os.listdir(f"{lake}/_checkpoints/district_counts/state/0") if d.isdigit()]
+    assert len(state_dirs) == 4

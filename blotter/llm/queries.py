@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import contamination, fingerprints, packing, repeated_passages, token_files
+from . import contamination, fingerprints, packing, repeated_passages, sharding, token_files, url_filter
 from .tokens import tokenizer_spec
 
+# Verdict, host and path; subdomains are included.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -45,3 +48,14 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every token of every document lies in training sequences of 4,096 tokens."""
     return packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_spec("word_bpe_49k.json"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by its url's rule, or else by its host's trust and distrust."""
+    return url_filter.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight shards of near equal bytes that keep equal texts together."""
+    return sharding.shard_documents(table(spark, sf_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

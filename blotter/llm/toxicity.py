@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 12_000
 LANDMARKS = 64
-CANDIDATES = 3000
+CANDIDATES = 1000
 DISCOUNT = 0.6
 # Words less alike than this are taken as unrelated.
 FLOOR = 0.45
@@ -102,17 +102,15 @@ class Kernel:
             close = np.flatnonzero(bound >= FLOOR)
             if not len(close):
                 continue
-            word, place = np.nonzero(rows[close] >= 0)
-            shared = np.zeros((len(close), len(self.table)), np.float32) if len(close) * len(self.table) < 1 << 22 else None
-            if shared is not None:
-                np.add.at(shared, (word, rows[close][word, place]), weights[close][word, place])
-                near = shared @ self.table
-            else:
+            # Only a bounded number of products with all landmarks is held at once.
+            for some in np.array_split(close, len(close) * codes.shape[1] * len(self.landmarks) // (1 << 23) + 1):
+                word, place = np.nonzero(rows[some] >= 0)
                 first = np.flatnonzero(np.diff(word, prepend=-1))
-                near = np.zeros((len(close), len(self.landmarks)), np.float32)
-                near[word[first]] = np.add.reduceat(self.table[rows[close][word, place]] * weights[close][word, place][:, None], first, axis=0)
-            near /= np.sqrt(np.maximum(squared_norms(codes[close], weights[close]), 1e-9))[:, None]
-            out[own[close]] = np.where(near >= FLOOR, near, 0)
+                if not len(first):
+                    continue
+                shared = self.table[rows[some][word, place]] * weights[some][word, place][:, None]
+                near = np.add.reduceat(shared, first, axis=0) / np.sqrt(squared_norms(codes[some], weights[some]))[word[first], None]
+                out[own[some[word[first]]]] = np.where(near >= FLOOR, near, 0)
         return out
 
     def describe(self, texts: list[str]) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import Encoder
+from .tokens import encode, pieces
 
 WINDOW = 4096
 END_ID = 2
@@ -111,13 +111,12 @@ def packed(docs: Iterator[tuple[int, bytes]], window: int, part: int) -> Iterato
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(spec), np.array([end_id], "<u4").tobytes()
+    known, end = pieces(spec), np.array([end_id], "<u4").tobytes()
 
     def docs() -> Iterator[tuple[int, bytes]]:
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch["text"])
-            for doc, code in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
-                yield doc, code + end
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                yield doc, encode(known, text.as_py() or "") + end
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     rows = []

@@ -14,14 +14,18 @@ COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 
 
+SHORT = np.ceil(np.log2(np.arange(1, (1 << 16) + 1))).astype(np.uint8)
+
+
 def _bits(ids: np.ndarray) -> np.ndarray:
-    """Number of binary digits of each id."""
-    out, rest = np.zeros(ids.shape, np.uint8), ids.copy()
-    for step in (32, 16, 8, 4, 2, 1):
-        high = rest >= np.uint64(1 << step)
-        out += high.astype(np.uint8) * np.uint8(step)
-        rest = np.where(high, rest >> np.uint64(step), rest)
-    return out + (rest > 0)
+    """Number of binary digits of each id, looked up 16 at a time."""
+    out = SHORT[ids & np.uint64(0xFFFF)]
+    most = int(ids.max())
+    for step in (16, 32, 48):
+        if most >> step:
+            high = SHORT[(ids >> np.uint64(step)) & np.uint64(0xFFFF)]
+            out = np.where(high, high + np.uint8(step), out)
+    return out
 
 
 def encode(ids: np.ndarray) -> bytes:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import simple8b
-from .tokens import Encoder
+from .tokens import encode, pieces
 
 END_ID = 0
 SEGMENT_IDS = 1 << 20
@@ -21,7 +21,7 @@ SEGMENTS = "part int, start long, doc_ids array<long>, lengths array<long>, code
 
 def segments(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Whole documents, coded in segments of about ``limit`` ids; start counts the part's ids before each."""
-    encoder, part, start = Encoder(spec), TaskContext.get().partitionId(), 0
+    known, part, start = pieces(spec), TaskContext.get().partitionId(), 0
     end = np.array([end_id], "<u4").tobytes()
     docs, held = [], 0
 
@@ -34,8 +34,8 @@ def segments(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, limit: i
                 ("lengths", pa.list_(pa.int64())), ("codes", pa.binary())]))
 
     for batch in batches:
-        texts = (text.as_py() or "" for text in batch["text"])
-        for doc_id, code in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            code = encode(known, text.as_py() or "")
             docs.append((doc_id, code + end))
             held += len(code) // 4 + 1
             if held >= limit:

@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 400_000
-# In these texts a cut before each blank or line end could split a token of white space.
-MIXED_BLANKS = re.compile(r"\s\s|[^\S \n]|\x00")
+CACHED_PIECES = 700_000
 PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-OTHER_BLANKS = re.compile(r"[^\S \n]")
+BLANK_RUNS = ("  ", "\n\n", " \n", "\n ")
+# The zero character is reserved here: it marks cuts.
+OTHER_BLANKS = "\x00" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
+# Letters that stay one character under Unicode composition.
+LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+WORD = re.compile(rf"([ \n]?)([{LETTERS}]+)([.,]?)")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -22,33 +25,64 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class Encoder:
-    """Texts to little-endian unsigned 32-bit ids.
+class Pieces(dict[str, bytes]):
+    """Pieces of text with their ids; an unknown piece is encoded when it is looked up.
 
-    Byte-pair merges never cross from a word to the blank after it, so a text's ids are those
-    of its pieces in order. Pieces repeat far more than texts, hence the bounded cache. Names
-    of special tokens inside a text are ordinary text.
+    A lone word goes straight to the tokenizer's merge model, spelled as its normaliser and
+    splitter spell each letter. Anything else takes the tokenizer's whole path.
     """
 
     def __init__(self, spec: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
+        # Names of special tokens inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        if not MIXED_BLANKS.search(text):
-            return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
-        return [text] if OTHER_BLANKS.search(text) else PIECES.findall(text)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            pieces = self.pieces(text)
-            new = list(set(pieces).difference(self.known))
-            if new:
-                if len(self.known) > CACHED_PIECES:
-                    self.known.clear()
-                    new = list(set(pieces))
-                for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[piece] = array("I", code.ids).tobytes()
-            yield b"".join(map(self.known.__getitem__, pieces))
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {ord(c): "".join(self.split(c)) for c in LETTERS}
+        self.blank = "".join(self.split(" a"))[:-1]
+        whole = self.split(f" {LETTERS}."), self.split(f"\n{LETTERS},")
+        word = LETTERS.translate(self.letters)
+        self.lone_words = whole[0] == [self.blank + word, *self.split(".")] and whole[1] == [*self.split("\n"), word, *self.split(",")]
+    def split(self, text: str) -> list[str]:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        word = WORD.fullmatch(piece) if self.lone_words else None
+        if not word:
+            code = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        elif word[3]:
+            code = self[piece[:-1]] + self[word[3]]
+        elif word[1] == "\n":
+            code = self["\n"] + self[word[2]]
+        else:
+            spelled = word[2].translate(self.letters)
+            code = array("I", [token.id for token in self.merge(self.blank + spelled if word[1] else spelled)]).tobytes()
+        self[piece] = code
+        return code
+
+
+@lru_cache(maxsize=2)
+def pieces(spec: str) -> Pieces:
+    """The pieces known to this process; a worker keeps them from task to task."""
+    return Pieces(spec)
+
+
+def encode(known: Pieces, text: str) -> bytes:
+    """The text's ids, little-endian unsigned 32-bit.
+
+    No token runs from a word into the blank after it, so a text's ids are those of its pieces
+    in order. A text is cut before each blank and line end that stands alone, and before whole
+    runs of them otherwise; texts with other white space are not cut.
+    """
+    if any(blank in text for blank in OTHER_BLANKS):
+        parts = [text]
+    elif any(run in text for run in BLANK_RUNS):
+        parts = PIECES.findall(text)
+    else:
+        parts = text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
+    return b"".join(map(known.__getitem__, parts))

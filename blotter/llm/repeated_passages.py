@@ -70,15 +70,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
     """(doc_id, place, n): n consecutive windows from ``place`` on whose words also start earlier."""
     found = docs.mapInArrow(lambda batches: stretches(batches, window, anchor), STRETCHES)
     spot = F.struct("doc_id", F.shiftright("place", TAG_BITS).alias("start"))
-    anchors = found.groupBy("anchor").agg(
+    # Stored first, the repeated anchors are a table of their own, and Spark can split a join on a
+    # very common one; it can't where the same exchange also feeds the aggregation.
+    anchors = stored(found.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"), F.min(spot).alias("first")
-    ).where("n > 1").drop("n")
+    ).where("n > 1").drop("n"), "passages")
     seeds = stored(found.join(anchors, "anchor").withColumn("alike", F.expr("low = high"))
                    .where(~F.col("alike") | (spot > F.col("first"))).drop("low", "high", "first", "context"), "passages")
     whole = seeds.where("alike").select("doc_id", "place", F.size("windows").alias("n"))
     single = seeds.where("not alike").select("anchor", "doc_id", "place", F.posexplode("windows").alias("k", "window")).select(
         "anchor", "window", "doc_id", (F.col("place") + F.col("k").cast("long") * (1 << TAG_BITS)).alias("place"))
-    earliest = single.groupBy("anchor", "window").agg(F.count("*").alias("n"), F.min(spot).alias("first")).where("n > 1").drop("n")
+    earliest = stored(single.groupBy("anchor", "window").agg(F.count("*").alias("n"), F.min(spot).alias("first")).where("n > 1").drop("n"), "passages")
     parts = single.join(earliest, ["anchor", "window"]).where(spot > F.col("first"))
     return whole.unionByName(parts.select("doc_id", "place", F.lit(1).alias("n")))
 

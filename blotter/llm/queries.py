@@ -42,7 +42,7 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as packed token ids, then list what the files hold of each."""
     path = run_dir(spark, "token_files")
     token_files.write_token_files(table(spark, sf_dir, "documents"), path, tokenizer_spec("byte_bpe_50k.json"))
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.read_token_files(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,23 +57,29 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int = END_I
         "doc_id", "text").mapInArrow(lambda batches: segments(batches, spec, end_id, limit), SEGMENTS).write.parquet(path)
 
 
-def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decoded(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, start, doc_ids, lengths, codes in zip(*(batch[c] for c in ("part", "start", "doc_ids", "lengths", "codes"))):
             ids = simple8b.decode(codes.as_buffer()).astype("<u4")
             sizes = lengths.values.to_numpy()
             ends = np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(sizes), part.as_py(), np.int32)), doc_ids.values, pa.array(start.as_py() + ends - sizes), lengths.values,
-                pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.view(np.int32))),
-                pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends - sizes, ends)], pa.int64()),
-            ], ["part", "doc_id", "start", "n_tokens", "ids", "ids_crc32"])
+            columns = {
+                "part": pa.array(np.full(len(sizes), part.as_py(), np.int32)), "doc_id": doc_ids.values,
+                "start": pa.array(start.as_py() + ends - sizes), "n_tokens": lengths.values,
+                "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends - sizes, ends)], pa.int64())}
+            if with_ids:
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_pydict(columns)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids, ids_crc32) of every document; start counts all ids before it in the files."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32, ids) of every document; start counts all ids before it in the files.
+
+    Without ``with_ids`` they are decoded and summed, but not handed on.
+    """
     files = spark.read.schema(SEGMENTS).parquet(path)
-    docs = files.mapInArrow(decoded, "part int, doc_id long, start long, n_tokens long, ids array<int>, ids_crc32 long")
+    docs = files.mapInArrow(lambda batches: decoded(batches, with_ids),
+                            "part int, doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
     # One row for each part that was written, so few enough to number and broadcast.
     sizes = files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n")).collect()
     before, offsets = 0, []
@@ -81,4 +87,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         offsets.append((part, before))
         before += n
     return docs.join(F.broadcast(spark.createDataFrame(offsets, "part int, before long")), "part").select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids", "ids_crc32")
+        "doc_id", (F.col("start") + F.col("before")).alias("start"), *docs.columns[3:])

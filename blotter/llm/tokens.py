@@ -9,7 +9,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 700_000
+CACHED_PIECES = 800_000
 PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 BLANK_RUNS = ("  ", "\n\n", " \n", "\n ")
 # The zero character is reserved here: it marks cuts.

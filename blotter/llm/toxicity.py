@@ -26,7 +26,7 @@ DISCOUNT = 0.6
 # Words less alike than this are taken as unrelated.
 FLOOR = 0.45
 STEPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3)]
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 # Signs that stand in for letters.
 LOOKALIKES = str.maketrans("013457@$!|", "oieastasil")
 SINGLE = re.compile(r"(?:(?<=\s)|\A)(?:\S\s+){3,}\S(?!\S)")

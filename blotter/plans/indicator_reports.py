@@ -33,12 +33,11 @@ def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     areas = area_crime_vs_indicators(spark, base_dir).select(
         "incident_count", *[F.col(m).cast("double").alias(m) for m in INDICATOR_MEASURES])
-    long = areas.unpivot(["incident_count"], INDICATOR_MEASURES, "indicator", "value").filter(
-        F.col("value").isNotNull())
-    y = F.col("incident_count").cast("double")
+    long = areas.unpivot(["incident_count"], INDICATOR_MEASURES, "indicator", "value")
     x = F.col("value")
+    y = F.when(x.isNotNull(), F.col("incident_count").cast("double"))
     out = long.groupBy("indicator").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
+        F.count(x).alias("n_pairs"),
         F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("pearson_r"))
     order = F.array_position(F.array(*[F.lit(m) for m in INDICATOR_MEASURES]), F.col("indicator"))
     # Rounding can push |r| a hair above 1; clip, keeping NULL (greatest/least skip NULLs).

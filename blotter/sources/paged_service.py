@@ -147,7 +147,9 @@ class PagedServiceReader(DataSourceReader):
         total = self.max_records
         if total is None:
             answer = self._fetch(self._request(0, 1, count=True))
-            total = int(answer[0]["count"]) if answer else 0
+            if not answer:
+                raise RuntimeError("the service did not answer how many records there are")
+            total = int(answer[0]["count"])
         pages = max(1, math.ceil(total / self.page_size))
         self.total = total
         step = self.pages_per_task
@@ -163,6 +165,9 @@ class PagedServiceReader(DataSourceReader):
                 return
             records = self._fetch(self._request(offset, limit))
             if not records:
+                # Under a cap the scan may ask past the last record; a counted page must not be empty.
+                if cap is None and self.total > 0:
+                    raise RuntimeError(f"page at offset {offset} is empty although the service counted {self.total} records")
                 return
             for record in records:
                 yield tuple(_convert(record.get(f.name), f.dataType) for f in fields)

@@ -1,9 +1,9 @@
 """Versioned folders: replace a table by writing a new version, never by deleting.
 
 A versioned table is a folder of ``version=000001``, ``version=000002``, ... sub-
-folders; readers take the newest. Writers create the next version with
-``errorifexists``, so two concurrent writers cannot both claim one version and
-nothing already stored is removed.
+folders; readers take the newest that was written to its end. Writers number past
+every version there is, finished or not, and nothing already stored is removed. One
+writer at a time: the number is not a lock.
 """
 
 from __future__ import annotations
@@ -32,9 +32,16 @@ def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest version of a table, or None when it has none."""
-    versions = list_versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
+    """Path of the newest finished version of a table, or None when it has none.
+
+    Spark marks a finished write with a ``_SUCCESS`` file; an interrupted one has none.
+    """
+    for version in reversed(list_versions(spark, table_dir)):
+        path = f"{table_dir.rstrip('/')}/{version}"
+        marker, fs = _fs(spark, f"{path}/_SUCCESS")
+        if fs.exists(marker):
+            return path
+    return None
 
 
 def next_version_path(spark: SparkSession, table_dir: str) -> str:

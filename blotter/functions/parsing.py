@@ -51,12 +51,6 @@ def text_to_double(text: Column | str) -> Column:
     return F.trim(_col(text)).try_cast("double")
 
 
-def text_to_boolean(text: Column | str) -> Column:
-    """'true' / 'false' (a JSON boolean rendered as text) to a boolean."""
-    t = F.lower(F.trim(_col(text)))
-    return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
-
-
 def is_finite_number_text(text: Column | str) -> Column:
     """True when the trimmed text is a finite decimal number, with optional exponent."""
     t = F.trim(_col(text))

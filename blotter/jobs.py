@@ -94,6 +94,12 @@ JOBS: dict[str, Job] = {
     "monthly_trend_report": lake.monthly_trend_report,
     "case_enrichment_build": lake.case_enrichment_build,
     "district_results_publish": lake.district_results_publish,
+    "landed_batches_to_cases": lake.landed_batches_to_cases,
+    "crime_service_load": lake.crime_service_load,
+    "crime_record_history": records.crime_record_history,
+    "category_label_standards": records.category_label_standards,
+    "repeat_location_hotspots": spatial_reports.repeat_location_hotspots,
+    "remote_service_scan": lake.remote_service_scan,
     # streaming
     "crime_incremental_ingest": incremental.crime_incremental_ingest,
     "arrest_incremental_ingest": incremental.arrest_incremental_ingest,

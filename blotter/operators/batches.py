@@ -66,23 +66,23 @@ def land_batches(df: DataFrame, path: str, key: str, load_id: str) -> None:
     """Append rows under ``path`` partitioned by batch key and load id.
 
     Nothing stored is removed: a reload of a batch is a newer load of the same key,
-    and ``current_batches`` reads only the newest load of each key. A load with no
-    rows for a key (an empty window) adds nothing, so that key keeps its batch.
+    and ``current_batches`` reads only the newest verified load of each key. A load with
+    no rows for a key (an empty window) adds nothing, so that key keeps its batch.
     """
     (df.withColumn("load_id", F.lit(load_id)).write.mode("append")
      .partitionBy(key, "load_id").parquet(path))
 
 
-def current_batches(spark, path: str, schema: StructType, key: str) -> DataFrame:
-    """The newest load of every batch key under ``path`` (rows without ``load_id``).
+def current_batches(spark, path: str, manifest: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """The newest verified load of every batch key under ``path`` (rows without ``load_id``).
 
-    ``schema`` holds the data columns and the key; the newest load per key comes
-    from a small aggregate over (key, load id) pairs.
+    ``schema`` holds the data columns and the key. ``manifest`` has one row (key, load_id)
+    per batch whose stored rows were counted; loads without one, which failed or still
+    run, are not read.
     """
     full = StructType(list(schema.fields) + [StructField("load_id", StringType(), True)])
-    rows = spark.read.schema(full).parquet(path)
-    newest = rows.groupBy(key).agg(F.max("load_id").alias("load_id"))
-    return rows.join(newest, [key, "load_id"], "left_semi").select(*schema.fieldNames())
+    newest = manifest.groupBy(key).agg(F.max("load_id").alias("load_id"))
+    return spark.read.schema(full).parquet(path).join(newest, [key, "load_id"], "left_semi").select(*schema.fieldNames())
 
 
 def batch_manifest(batches: DataFrame, key: str, time_col: str, source: str) -> DataFrame:

@@ -5,23 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we ship to every executor. The indicator table has one row per
-# community area (77 plus a citywide row); anything beyond this bound is joined by
-# shuffle instead.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``.
-
-    The bound is checked with a ``limit(max_rows + 1)`` count, which stops reading as
-    soon as the bound is exceeded. Above the bound the caller's join falls back to a
-    shuffle join chosen by Spark.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def crime_arrest_pairs(crimes: DataFrame, arrests: DataFrame, on: str = "case_number") -> DataFrame:
     """Inner equi-join: one row per crime and arrest sharing the exact key.
 
@@ -36,18 +19,17 @@ def crime_arrest_pairs(crimes: DataFrame, arrests: DataFrame, on: str = "case_nu
                     *[F.col(f"a.{x}") for x in arrest_cols]))
 
 
-def attach_indicators(cases: DataFrame, indicators: DataFrame, key: str = "community_area",
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_indicators(cases: DataFrame, indicators: DataFrame, key: str = "community_area") -> DataFrame:
     """Left join cases to the per-area indicators; unmatched cases keep NULLs.
 
     The key column comes first, then the case columns, then the indicator columns.
-    Indicators without a key (the citywide row) match nothing.
+    Indicators without a key (the citywide row) match nothing. Spark broadcasts the
+    indicators while their size in bytes is under its broadcast threshold.
     """
     dim = indicators.filter(F.col(key).isNotNull())
     case_cols = [c for c in cases.columns if c != key]
     dim_cols = [c for c in dim.columns if c != key]
-    return (cases.join(bounded_broadcast(dim, max_broadcast_rows), key, "left")
-            .select(key, *case_cols, *dim_cols))
+    return cases.join(dim, key, "left").select(key, *case_cols, *dim_cols)
 
 
 def pair_counts(left: DataFrame, right: DataFrame, on: str, left_keys: list[str],

@@ -12,15 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import bounding_box, point_in_polygons
-from blotter.operators.joins import bounded_broadcast
 
 # Grid cell edge in degrees for matching points to areas (about 2 km north-south).
 DEFAULT_CELL = 0.02
 
-# Area-cell rows we are willing to ship to every executor; beyond this the
-# candidate join shuffles on the cell instead.
-MAX_BROADCAST_CELLS = 2_000_000
-
 
 def grid_cells(df: DataFrame, x: str = "longitude", y: str = "latitude", size: float = 0.01,
                out_x: str = "cell_x", out_y: str = "cell_y") -> DataFrame:
@@ -30,13 +25,13 @@ def grid_cells(df: DataFrame, x: str = "longitude", y: str = "latitude", size: f
 
 
 def area_cells(areas: DataFrame, size: float = DEFAULT_CELL) -> DataFrame:
-    """One row per (area, covered grid cell) with the area's bounding box and polygons.
+    """One row per (area, covered grid cell) with the area's bounding box, without its shape.
 
     Areas without geometry are dropped.
     """
     box = bounding_box(F.col("polygons"))
     with_box = areas.filter(F.col("polygons").isNotNull() & (F.size("polygons") > 0)).select(
-        "feature_id", "polygons", *[c.alias(n) for n, c in box.items()])
+        "feature_id", *[c.alias(n) for n, c in box.items()])
     cx = F.sequence(F.floor(F.col("min_x") / size).cast("bigint"), F.floor(F.col("max_x") / size).cast("bigint"))
     cy = F.sequence(F.floor(F.col("min_y") / size).cast("bigint"), F.floor(F.col("max_y") / size).cast("bigint"))
     return (with_box.withColumn("_cx", F.explode(cx)).withColumn("_cy", F.explode(cy)))
@@ -47,16 +42,17 @@ def flag_points_in_areas(points: DataFrame, areas: DataFrame, keys: list[str], x
     """One row per distinct ``keys`` of ``points`` with whether the point lies in any area.
 
     ``keys`` must determine the point. Overlapping areas never duplicate a row, and
-    points without a position are outside. The area side is broadcast only under
-    a checked size bound; a dense cell on the point side therefore costs no
-    shuffle skew in the broadcast case, and AQE splits it otherwise.
+    points without a position are outside. Points meet narrow cell rows first; only
+    those inside a bounding box then meet the shape, of which there is one row per
+    area. Spark broadcasts either side by its size and splits a dense cell otherwise.
     """
     cells = area_cells(areas, size)
     pts = (points.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
            .withColumn("_cx", F.floor(F.col("_x") / size).cast("bigint"))
            .withColumn("_cy", F.floor(F.col("_y") / size).cast("bigint")))
-    joined = pts.join(bounded_broadcast(cells, MAX_BROADCAST_CELLS), ["_cx", "_cy"], "left")
     px, py = F.col("_x"), F.col("_y")
     in_box = px.between(F.col("min_x"), F.col("max_x")) & py.between(F.col("min_y"), F.col("max_y"))
-    inside = F.when(in_box, point_in_polygons(F.col("polygons"), px, py)).otherwise(F.lit(False))
-    return joined.groupBy(*keys).agg(F.coalesce(F.max(inside), F.lit(False)).alias(out))
+    near = pts.join(cells, ["_cx", "_cy"], "left").withColumn("feature_id", F.when(in_box, F.col("feature_id")))
+    shapes = areas.select("feature_id", "polygons")
+    inside = F.when(F.col("feature_id").isNotNull(), point_in_polygons(F.col("polygons"), px, py))
+    return near.join(shapes, "feature_id", "left").groupBy(*keys).agg(F.coalesce(F.max(inside), F.lit(False)).alias(out))

@@ -34,3 +34,10 @@ def merge_latest(current: DataFrame, updates: DataFrame, key: str = "id", versio
             .withColumn("_merge_rank", F.row_number().over(w))
             .filter("_merge_rank = 1")
             .select(*cols))
+
+
+def newer_versions(current: DataFrame, updates: DataFrame, key: str = "id", version: str = "updated_on") -> DataFrame:
+    """(key, version) of the updates that ``merge_latest`` would take: of a new key, or later than the stored row."""
+    stored = current.select(key, F.col(version).alias("_stored"), F.lit(True).alias("_known"))
+    later = F.col("_known").isNull() | (F.col(version) > F.col("_stored")) | (F.col("_stored").isNull() & F.col(version).isNotNull())
+    return updates.filter(F.col(key).isNotNull()).select(key, version).join(stored, key, "left").filter(later).select(key, version)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import bounded_broadcast, pair_counts
+from blotter.operators.joins import pair_counts
 from blotter.operators.ranking import sort_desc, top_k
 from blotter.plans.prepared import PREPARED_SQL, arrest_side, crime_side, indicators
 
@@ -85,7 +85,7 @@ def misdemeanor_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
 def _area_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs per (district, community area) with that area's indicators (NULL when none)."""
     weights = _pairs(spark, base_dir, ["district", "community_area"], [])
-    dim = bounded_broadcast(indicators(spark, base_dir).filter(F.col("community_area").isNotNull()))
+    dim = indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
     return weights.join(dim, "community_area", "left")
 
 

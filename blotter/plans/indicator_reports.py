@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import bounded_broadcast
 from blotter.operators.ranking import competition_rank
 from blotter.plans.prepared import PREPARED_SQL, arrest_side, crime_side, crimes, indicators
 from blotter.schemas import INDICATOR_COLUMNS, INDICATOR_MEASURES
@@ -61,8 +60,8 @@ def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = (crime_agg.join(arrest_agg, "case_number", "inner")
              .groupBy("district", "community_area", "charge_1_type")
              .agg(F.sum(F.col("_nc") * F.col("_na")).cast("bigint").alias("pairs")))
-    dim = bounded_broadcast(indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
-                            .select("community_area", "hardship_index", "per_capita_income_"))
+    dim = (indicators(spark, base_dir).filter(F.col("community_area").isNotNull())
+           .select("community_area", "hardship_index", "per_capita_income_"))
     w = F.col("pairs")
     hardship = F.col("hardship_index").cast("double")
     income = F.col("per_capita_income_").cast("float").cast("double")

@@ -2,7 +2,7 @@
 
 Batches land in a lake folder partitioned by window key and load id. Nothing
 stored is ever deleted: reloading a window adds a newer load of it, and readers
-(``current_batches``) see only the newest load of each window, so a reload
+(``current_batches``) see only the newest verified load of each window, so a reload
 replaces the window's batch, an empty window adds nothing and keeps its earlier
 batch, and other windows stay untouched. Every non-empty batch gets a manifest
 row (earliest and latest time, row count, label), and the count read back from
@@ -19,21 +19,17 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from blotter.operators.batches import batch_manifest, cap_per_group, current_batches, land_batches, snapshot_label
-from blotter.operators.joins import bounded_broadcast
 from blotter.plans import prepared
 from blotter.schemas import ARREST_ANALYSED, ARRESTS, CRIME_ANALYSED, CRIME_REPORTS, INDICATOR_COLUMNS, INDICATORS
 from blotter.session import run_dir
 from blotter.sources.geojson import parse_area_shapes, read_features, write_features
 from blotter.sources.tables import read_table
-from blotter.sources.versioned import new_load_id, next_version_path
-
-# Largest window table shipped to every executor for the range join.
-MAX_BROADCAST_WINDOWS = 10_000
+from blotter.sources.versioned import new_load_id, next_version_path, path_exists
 
 # Default windows of the single-window loads (start, end, cap): recent crimes, and
 # the tail of the arrest history.
@@ -46,14 +42,6 @@ DATASETS = {
     "arrests": ("arrest_date", "cb_no", ARREST_ANALYSED),
 }
 
-WINDOW_SCHEMA = StructType([
-    StructField("window_id", LongType(), False),
-    StructField("start_at", TimestampNTZType(), False),
-    StructField("end_at", TimestampNTZType(), False),
-    StructField("max_records", LongType(), True),
-])
-
-
 def _lake(spark: SparkSession, lake_dir: str | None, job: str) -> str:
     return (lake_dir or run_dir(spark, job)).rstrip("/")
 
@@ -68,78 +56,95 @@ def window_key(start: dt.datetime, end: dt.datetime) -> int:
     return int.from_bytes(digest, "big") & ((1 << 63) - 1)
 
 
+def month_number(time: Column | str) -> Column:
+    return F.year(time) * 12 + F.month(time)
+
+
+def window_rows(rows: DataFrame, windows: DataFrame, time_col: str) -> DataFrame:
+    """Rows of every window (``start_at <= time <= end_at``) with its id and cap.
+
+    A row on a shared boundary belongs to both windows. Windows are spread over the
+    months they touch and meet the rows of those months only.
+    """
+    months = F.explode(F.sequence(month_number("start_at"), month_number("end_at")))
+    w = (windows.filter("start_at <= end_at").select("window_id", "start_at", "end_at", "max_records")
+         .withColumn("_month", months))
+    inside = F.col(time_col).between(F.col("start_at"), F.col("end_at"))
+    return (rows.withColumn("_month", month_number(time_col)).join(w, "_month").filter(inside)
+            .drop("_month", "start_at", "end_at"))
+
+
 def window_batches(rows: DataFrame, windows: DataFrame, time_col: str, key: str) -> DataFrame:
-    """Rows of every window (``start_at <= time <= end_at``), capped per window.
+    """Rows of every window, capped per window.
 
-    A row on a shared boundary belongs to both windows. The window table is a
-    small dimension, broadcast under a checked bound for the range join. Caps keep
-    a deterministic pseudo-random subset per window, computed without gathering a
-    window into one task.
+    The rows are stored once, as the caps count them before they choose; caps keep a
+    deterministic pseudo-random subset, computed without gathering a window into one task.
     """
-    w = windows.select("window_id", "start_at", "end_at", "max_records")
-    inside = (F.col(time_col) >= F.col("start_at")) & (F.col(time_col) <= F.col("end_at"))
-    tagged = rows.join(bounded_broadcast(w, MAX_BROADCAST_WINDOWS), inside, "inner")
-    capped = cap_per_group(tagged, "window_id", "max_records", [key])
-    return capped.drop("start_at", "end_at", "max_records")
+    tagged = window_rows(rows, windows, time_col)
+    path = run_dir(rows.sparkSession, "window_rows")
+    tagged.write.parquet(path)
+    stored = rows.sparkSession.read.schema(tagged.schema).parquet(path)
+    return cap_per_group(stored, "window_id", "max_records", [key]).drop("max_records")
 
 
 def land_and_verify(spark: SparkSession, batches: DataFrame, lake: str, dataset: str,
-                    time_col: str) -> tuple[DataFrame, DataFrame]:
-    """Land batches keyed by ``window_id`` as one new load; return (rows landed, manifest).
+                    time_col: str, batch_key: str = "window_id",
+                    source: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Land batches keyed by ``batch_key`` as one new load; return (rows landed, manifest).
 
     The source is computed once: the write itself observes how many rows it wrote
-    and which windows they belong to (a bounded set). The manifest (one row per
+    and which batches they belong to (a bounded set). The manifest (one row per
     window) is then built from this load's rows read back and must account for
     exactly the rows written, or the job fails before the manifest is stored.
     """
     path = f"{lake}/landed/{dataset}"
     load_id = new_load_id()
     written = Observation(f"landed_{dataset}_{uuid.uuid4().hex}")
-    observed = batches.observe(written, F.count(F.lit(1)).alias("n"), F.collect_set("window_id").alias("windows"))
-    land_batches(observed, path, "window_id", load_id)
-    n_written, windows = written.get["n"], written.get["windows"]
-    schema = StructType([f for f in batches.schema.fields if f.name != "window_id"]
-                        + [StructField("window_id", LongType(), True)])
+    observed = batches.observe(written, F.count(F.lit(1)).alias("n"), F.collect_set(batch_key).alias("keys"))
+    land_batches(observed, path, batch_key, load_id)
+    n_written, keys = written.get["n"], written.get["keys"]
+    schema = StructType([f for f in batches.schema.fields if f.name != batch_key]
+                        + [StructField(batch_key, LongType(), True)])
     full = StructType(list(schema.fields) + [StructField("load_id", StringType(), True)])
-    empty_manifest = batch_manifest(spark.createDataFrame([], schema), "window_id", time_col, dataset)
+    empty_manifest = batch_manifest(spark.createDataFrame([], schema), batch_key, time_col, source or dataset)
     if not n_written:
         return spark.createDataFrame([], schema), spark.createDataFrame([], empty_manifest.schema)
     landed = (spark.read.schema(full).parquet(path)
-              .filter(F.col("window_id").isin(windows) & (F.col("load_id") == load_id)).drop("load_id"))
-    rows = batch_manifest(landed, "window_id", time_col, dataset).collect()
+              .filter(F.col(batch_key).isin(keys) & (F.col("load_id") == load_id)).drop("load_id"))
+    rows = batch_manifest(landed, batch_key, time_col, source or dataset).collect()
     n_read = sum(r["n_rows"] for r in rows)
-    if n_read != n_written or len(rows) != len(windows):
-        raise RuntimeError(f"read back {n_read} rows in {len(rows)} batches, wrote {n_written} in {len(windows)}")
+    if n_read != n_written or len(rows) != len(keys):
+        raise RuntimeError(f"read back {n_read} rows in {len(rows)} batches, wrote {n_written} in {len(keys)}")
     manifest = spark.createDataFrame(rows, empty_manifest.schema)
     (manifest.withColumn("load_id", F.lit(load_id)).withColumn("landed_at", F.current_timestamp())
      .write.mode("append").parquet(f"{lake}/manifest/{dataset}"))
     return landed, manifest
 
 
-def landed_batches(spark: SparkSession, lake_dir: str, dataset: str, with_key: bool = True) -> DataFrame:
-    """The current batch of every window landed for a dataset (newest load per window).
-
-    ``with_key`` says whether the loads carry the record key (backfills and the
-    scheduled refresh do; single-window loads keep only the analysed columns).
-    """
+def landed_batches(spark: SparkSession, lake_dir: str, dataset: str) -> DataFrame:
+    """The current batch of every window landed for a dataset: the newest verified load per
+    window, with the record key and the analysed columns; no rows before the first load."""
     _, key, columns = DATASETS[dataset]
     source = {f.name: f for f in (CRIME_REPORTS.fields if dataset == "crimes" else ARRESTS.fields)}
-    fields = ([source[key]] if with_key else []) + [source[c] for c in columns]
-    schema = StructType(fields + [StructField("window_id", LongType(), True)])
-    return current_batches(spark, f"{lake_dir.rstrip('/')}/landed/{dataset}", schema, "window_id")
-
-
-def _single_window(spark: SparkSession, start: dt.datetime, end: dt.datetime, max_records: int | None) -> DataFrame:
-    return spark.createDataFrame([(window_key(start, end), start, end, max_records)], WINDOW_SCHEMA)
+    window = StructField("window_id", LongType(), True)
+    schema = StructType([source[c] for c in (key, *columns)] + [window])
+    lake = lake_dir.rstrip("/")
+    if not path_exists(spark, f"{lake}/manifest/{dataset}"):
+        return spark.createDataFrame([], schema)
+    loads = StructType([window, StructField("load_id", StringType(), True)])
+    manifest = spark.read.schema(loads).parquet(f"{lake}/manifest/{dataset}")
+    return current_batches(spark, f"{lake}/landed/{dataset}", manifest, schema, "window_id")
 
 
 def _ingest_window(spark: SparkSession, base_dir: str, dataset: str, start, end, max_records,
                    lake_dir: str | None) -> DataFrame:
     time_col, key, columns = DATASETS[dataset]
-    rows = _rows(spark, base_dir, dataset).select(key, *columns)
-    batches = window_batches(rows, _single_window(spark, start, end, max_records), time_col, key)
-    landed, _ = land_and_verify(spark, batches.select("window_id", *columns), _lake(spark, lake_dir, dataset),
-                                dataset, time_col)
+    rows = _rows(spark, base_dir, dataset).select(F.lit(window_key(start, end)).alias("window_id"), key, *columns)
+    first, last = (F.lit(at.isoformat(" ")).cast("timestamp_ntz") for at in (start, end))
+    batch = rows.filter(F.col(time_col).between(first, last))
+    if max_records is not None:
+        batch = cap_per_group(batch, "window_id", F.lit(max_records), [key])
+    landed, _ = land_and_verify(spark, batch, _lake(spark, lake_dir, dataset), dataset, time_col)
     return landed.select(*columns)
 
 

@@ -3,6 +3,8 @@ the enriched-case build and the published district results."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from blotter.operators.joins import attach_indicators, crime_arrest_pairs
 from blotter.operators.quality import arrest_quality_filter, crime_quality_filter
 from blotter.operators.ranking import sort_desc, top_k
 from blotter.operators.timeseries import centered_mean, monthly_counts
-from blotter.operators.versions import latest_version, merge_latest
-from blotter.plans import prepared
-from blotter.schemas import ARREST_RECORDS, CRIME_COLUMNS, CRIME_REPORTS
+from blotter.operators.versions import latest_version, merge_latest, newer_versions
+from blotter.plans import ingest, prepared
+from blotter.schemas import AREA_INDICATORS, ARREST_RECORDS, CRIME_ANALYSED, CRIME_COLUMNS, CRIME_REPORTS
 from blotter.session import run_dir
 from blotter.sources import pages
 from blotter.sources.csv_files import read_csv, read_csv_strings, write_csv
+from blotter.sources.paged_service import read_service
 from blotter.sources.tables import read_table
 from blotter.sources.versioned import latest_version_path, next_version_path
 
@@ -44,13 +47,16 @@ def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None
     run, derives current crimes from the delivered rows), keeps the newest version
     of every id (on equal versions the stored row stays; updates without an id are
     dropped) and writes the next version, which readers then take. Merging the
-    same pages again yields the same table.
+    same pages again writes nothing.
     """
     table_dir = f"{_lake(spark, lake_dir, 'crime_upsert')}/current_crimes"
     current_path = latest_version_path(spark, table_dir)
     current = (spark.read.schema(CRIME_REPORTS).parquet(current_path) if current_path
                else prepared.current_crimes(spark, base_dir))
-    merged = merge_latest(current, json_records_scan(spark, base_dir).select(*CRIME_COLUMNS))
+    updates = json_records_scan(spark, base_dir).select(*CRIME_COLUMNS)
+    if current_path and newer_versions(current, updates).isEmpty():
+        return current
+    merged = merge_latest(current, updates)
     out = next_version_path(spark, table_dir)
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.schema(CRIME_REPORTS).parquet(out)
@@ -103,6 +109,11 @@ def case_enrichment_build(spark: SparkSession, base_dir: str, lake_dir: str | No
     enriched = build_enriched([("crime_reports", read_table(spark, base_dir, "crime_reports"))],
                               [("arrest_records", read_table(spark, base_dir, "arrest_records"))],
                               prepared.indicators(spark, base_dir))
+    return store_cases(spark, enriched, lake)
+
+
+def store_cases(spark: SparkSession, enriched: DataFrame, lake: str) -> DataFrame:
+    """Write enriched cases, and their columns without indicators, as the next version; return the stored rows."""
     enriched_path = next_version_path(spark, f"{lake}/enriched")
     version = enriched_path.rsplit("/", 1)[1]
     enriched.write.mode("errorifexists").parquet(enriched_path)
@@ -114,6 +125,62 @@ def case_enrichment_build(spark: SparkSession, base_dir: str, lake_dir: str | No
     return stored
 
 
+def landed_batches_to_cases(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land every load window of crimes and arrests whole, unite the batches and build the enriched cases.
+
+    Caps of the window table are ignored. A record that lies in several windows counts once;
+    a record outside all windows of its dataset is in no case.
+    """
+    lake = _lake(spark, lake_dir, "landed_cases")
+    windows = read_table(spark, base_dir, "ingest_windows")
+    united = {}
+    for dataset, rows in (("crimes", prepared.crimes(spark, base_dir)), ("arrests", prepared.arrests(spark, base_dir))):
+        time_col, key, columns = ingest.DATASETS[dataset]
+        batches = ingest.window_rows(rows.select(key, *columns), windows.filter(F.col("dataset") == dataset), time_col)
+        landed, _ = ingest.land_and_verify(spark, batches.drop("max_records"), lake, dataset, time_col)
+        united[dataset] = landed.select(key, *columns).dropDuplicates([key])
+    crimes = united["crimes"].select("case_number", "id", *[c for c in CRIME_ANALYSED if c != "case_number"])
+    enriched = attach_indicators(crime_arrest_pairs(crimes, united["arrests"]), prepared.indicators(spark, base_dir))
+    return store_cases(spark, enriched, lake)
+
+
+def crime_service_load(spark: SparkSession, base_dir: str, start: dt.datetime = ingest.CRIME_WINDOW[0],
+                       end: dt.datetime = ingest.CRIME_WINDOW[1], lake_dir: str | None = None) -> DataFrame:
+    """Load every whole scan of the crime service into the lake: filter, label and store it as one batch.
+
+    Keeps complete crimes that ended in an arrest and happened from ``start`` to ``end``, repeats
+    included. A scan that lacks a page stores nothing; its id goes to ``incomplete_scans`` in the
+    lake, and other scans still load. Loading a scan again replaces its batch. Returns the stored
+    records with their place in the scan and the label of its batch.
+    """
+    lake = _lake(spark, lake_dir, "crime_service")
+    responses = read_table(spark, base_dir, "crime_pages")
+    chosen, scans = pages.scan_pages(responses)
+    (scans.filter(~F.col("complete")).select("fetch_id", F.current_timestamp().alias("reported_at"))
+     .write.mode("append").parquet(f"{lake}/incomplete_scans"))
+    whole = chosen.join(scans.filter("complete"), "fetch_id", "left_semi")
+    first, last = (F.lit(at.isoformat(" ")).cast("timestamp_ntz") for at in (start, end))
+    kept = crime_quality_filter(pages.page_records(responses, whole)).filter(F.col("date").between(first, last))
+    place = ["fetch_id", "page_offset", "position"]
+    landed, manifest = ingest.land_and_verify(spark, kept.select(*place, "id", *CRIME_ANALYSED), lake, "service_crimes",
+                                              "date", "fetch_id", "Crimes")
+    labels = manifest.select("fetch_id", F.col("label").alias("batch_label"))
+    return landed.join(labels, "fetch_id").select(*place, "batch_label", "id", *CRIME_ANALYSED)
+
+
+# Columns and page order of the datasets that the remote service offers as tables.
+SERVICE_DATASETS = {"crimes": (CRIME_REPORTS, "id"), "arrests": (ARREST_RECORDS, "cb_no"), "indicators": (AREA_INDICATORS, "ca")}
+
+
+def remote_service_scan(spark: SparkSession, base_dir: str, dataset: str = "crimes", **options) -> DataFrame:
+    """Read crimes, arrests or indicators from the live service; ``base_dir`` is the address of its JSON endpoint.
+
+    ``options`` are those of ``read_service``, such as ``headers`` with the keys of an account.
+    """
+    schema, order = SERVICE_DATASETS[dataset]
+    return read_service(spark, base_dir, schema, order, **options)
+
+
 def district_results(enriched: DataFrame) -> dict[str, DataFrame]:
     """The twelve published district, category and indicator results over enriched rows."""
     def counted(*keys, name="n"):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import calendar_parts
 from blotter.functions.parsing import parse_wall_clock
-from blotter.operators.joins import bounded_broadcast
 from blotter.operators.profiling import (column_kinds as profile_column_kinds, distinct_count_with_null,
                                          null_counts_long as profile_nulls_long,
                                          null_counts_wide as profile_nulls_wide)
@@ -44,7 +43,7 @@ def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     counts["arrests"] = arrest_agg.agg(F.sum("_na").alias("n_rows"))
     counts["indicators"] = ind.agg(F.count(F.lit(1)).alias("n_rows"))
     counts["cases"] = pairs.agg(F.sum("pairs").alias("n_rows"))
-    counts["enriched"] = (pairs.join(bounded_broadcast(area_rows), "community_area", "left")
+    counts["enriched"] = (pairs.join(area_rows, "community_area", "left")
                           .agg(F.sum(F.col("pairs") * F.coalesce("_k", F.lit(1))).alias("n_rows")))
     widths.update({"current_crimes": 12, "crimes": 12, "arrests": 7, "indicators": 9, "cases": 17, "enriched": 25})
     return table_shapes_from_counts(counts, widths)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.plans import prepared
 from blotter.plans.prepared import PREPARED_SQL
+from blotter.schemas import CRIME_COLUMNS
+from blotter.sources.tables import read_table
 
 # Default closed window of the recent-crimes load: the start of 2024 to the day the
 # extract was cut.
@@ -61,6 +63,41 @@ def unmatched_arrests_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy("year")
 
 
+def crime_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each crime record, when it was valid and which columns it changed.
+
+    A version holds from its ``updated_on`` up to the next one's (``valid_to``, NULL for the
+    latest), so a report can be repeated as of any past day. Copies of a version count once.
+    """
+    versions = read_table(spark, base_dir, "crime_reports").dropDuplicates(["id", "updated_on"])
+    by_time = Window.partitionBy("id").orderBy("updated_on")
+    compared = [c for c in CRIME_COLUMNS if c not in ("id", "updated_on")]
+    before = F.lag(F.struct(*compared)).over(by_time)
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in compared])
+    return (versions.select(*CRIME_COLUMNS, F.row_number().over(by_time).alias("version"),
+                            F.lead("updated_on").over(by_time).alias("valid_to"), before.alias("_before"))
+            .withColumn("changed_columns", F.when(F.col("version") == 1, F.array().cast("array<string>"))
+                        .otherwise(F.array_compact(changed))).drop("_before"))
+
+
+def category_label_standards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One standard label for all spellings of a crime type, place, race or charge type.
+
+    Spellings that differ only in letter case or white space mean the same; the one with the
+    most records is the standard (ties: the first in binary order).
+    """
+    bookings = read_table(spark, base_dir, "arrest_records").dropDuplicates(["cb_no"])
+    crimes = prepared.current_crimes(spark, base_dir)
+    fields = [(crimes, ["primary_type", "location_description"]), (bookings, ["race", "charge_1_type"])]
+    labels = [df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("label")) for c in names]))
+                        .alias("_l")).select("_l.*") for df, names in fields]
+    counts = (labels[0].unionByName(labels[1]).filter(F.col("label").isNotNull())
+              .groupBy("field", "label").agg(F.count(F.lit(1)).alias("n_rows")))
+    meaning = F.regexp_replace(F.lower("label"), r"(?U)\s+", "")
+    most_used = Window.partitionBy("field", meaning).orderBy(F.col("n_rows").desc(), F.col("label").asc())
+    return counts.select("field", "label", F.first("label").over(most_used).alias("standard_label"), "n_rows")
+
+
 # Reference SQL (DuckDB).
 DATE_RANGE_FILTER_SQL = PREPARED_SQL + """
 SELECT * FROM current_crimes WHERE date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-11-27 00:00:00'

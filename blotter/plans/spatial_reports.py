@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.scaling import minmax_scale
@@ -55,6 +55,34 @@ def district_choropleth_table(spark: SparkSession, base_dir: str) -> DataFrame:
             .orderBy("district"))
 
 
+def repeat_location_hotspots(spark: SparkSession, base_dir: str, size: float = 0.01) -> DataFrame:
+    """Grid cells that are crime hotspots for three or more months in a row, to show where crime persists.
+
+    A cell is hot in a month when fewer than 1% of the cells with a crime in that month have
+    more; equal counts are hot together. Months are ranked by how many cells share a count,
+    not cell by cell, so no month is sorted in one task.
+    """
+    finite = F.abs("latitude").between(0, 1e9) & F.abs("longitude").between(0, 1e9)
+    located = crimes(spark, base_dir).filter(F.col("date").isNotNull() & finite)
+    month = F.year("date") * 12 + F.month("date") - 1
+    counts = grid_cells(located, size=size).groupBy("cell_x", "cell_y", month.alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
+    levels = counts.groupBy("_month", "_n").agg(F.count(F.lit(1)).alias("_cells"))
+    by_month = Window.partitionBy("_month")
+    above = F.coalesce(F.sum("_cells").over(by_month.orderBy(F.desc("_n")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hot = (levels.withColumn("_above", above).withColumn("_all", F.sum("_cells").over(by_month))
+           .filter(F.col("_above") * 100 < F.col("_all")).select("_month", "_n"))
+    # Months in a row share the difference between month and rank.
+    run = F.col("_month") - F.row_number().over(Window.partitionBy("cell_x", "cell_y").orderBy("_month"))
+    runs = (counts.join(hot, ["_month", "_n"], "left_semi").withColumn("_run", run).groupBy("cell_x", "cell_y", "_run")
+            .agg(F.count(F.lit(1)).alias("_length"), F.max("_month").alias("_last")))
+    last = F.max(F.when(F.col("_length") >= 3, F.col("_last")))
+    return (runs.groupBy("cell_x", "cell_y")
+            .agg(F.sum("_length").cast("int").alias("hot_months"), F.max("_length").cast("int").alias("longest_run"), last.alias("_last"))
+            .filter("longest_run >= 3")
+            .select("cell_x", "cell_y", "hot_months", "longest_run",
+                    F.make_date(F.floor(F.col("_last") / 12).cast("int"), F.col("_last") % 12 + 1, F.lit(1)).alias("latest_run_end")))
+
+
 # Reference SQL (DuckDB).
 DENSITY_GRID_SQL = PREPARED_SQL + """
 SELECT CAST(floor(longitude / 0.01) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_y,

@@ -8,6 +8,8 @@ fails instead of loading silently into the wrong fields.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,11 +30,14 @@ CSV_OPTIONS = {
 
 # NULL is written as an unquoted empty field and an empty string as a quoted "".
 # The reader turns every field equal to its ``nullValue`` into NULL, including a
-# quoted empty one, so on read ``nullValue`` is a control character no text field
+# quoted empty one, so on read ``nullValue`` is a new random token that no text field
 # holds: only the unquoted empty field (which the parser reports as ``nullValue``)
 # becomes NULL, and "" stays an empty string.
 WRITE_NULL = ""
-READ_NULL = "\u0000"
+
+
+def read_null() -> str:
+    return uuid.uuid4().hex
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -47,10 +52,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder under ``schema``; a header naming other columns fails."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", READ_NULL)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", read_null())
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV folder with every column as text (types are cast later)."""
-    return spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL).option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", read_null()).option("inferSchema", "false").csv(path)

@@ -7,11 +7,11 @@ This source plans the page offsets on the driver (from ``max_records`` or one
 count request) and reads disjoint page ranges in parallel tasks. Each page is
 retried a bounded number of times; a page that never succeeds fails the task,
 and so the job, instead of returning partial data. With
-``spark.sql.python.filterPushdown.enabled`` set, comparisons on columns are sent
+``spark.sql.python.filterPushdown.enabled`` set, comparisons on text, boolean and time columns are sent
 to the service as ``$where`` text and not re-evaluated by Spark.
 
 The fetcher is pluggable: any picklable callable taking a request dict
-(``url, limit, offset, order, select, where, count, timeout``) and returning
+(``url, limit, offset, order, select, where, count, timeout, headers``) and returning
 the decoded JSON array. The default speaks HTTP.
 
 The module imports only the standard library and PySpark, so its classes can be
@@ -51,7 +51,8 @@ def http_fetch(request: dict) -> list:
     if request.get("where"):
         params["$where"] = request["where"]
     url = f"{request['url']}?{urllib.parse.urlencode(params)}"
-    with urllib.request.urlopen(url, timeout=request.get("timeout", 10)) as response:
+    call = urllib.request.Request(url, headers=request.get("headers") or {})
+    with urllib.request.urlopen(call, timeout=request.get("timeout", 10)) as response:
         return json.loads(response.read().decode("utf-8"))
 
 
@@ -126,12 +127,13 @@ class PagedServiceReader(DataSourceReader):
         self.retries = int(options.get("retries", "3"))
         self.delay = float(options.get("delay", "0"))
         self.timeout = float(options.get("timeout", "10"))
+        self.headers = json.loads(options.get("headers", "{}"))
         self.clauses = [options["where"]] if options.get("where") else []
 
     def _request(self, offset: int, limit: int, count: bool = False) -> dict:
         return {"url": self.url, "limit": limit, "offset": offset, "order": self.order, "count": count,
                 "select": self.schema.fieldNames(), "where": " AND ".join(f"({c})" for c in self.clauses) or None,
-                "timeout": self.timeout}
+                "timeout": self.timeout, "headers": self.headers}
 
     def _fetch(self, request: dict) -> list:
         for attempt in range(self.retries + 1):
@@ -180,7 +182,9 @@ class FilteringPagedServiceReader(PagedServiceReader):
 
     def pushFilters(self, filters):
         for f in filters:
-            clause = where_clause(f)
+            # The service holds numbers as text ('011'), so it and Spark agree only on columns of these types.
+            field = self.schema[f.attribute[0]].dataType if len(f.attribute) == 1 else None
+            clause = where_clause(f) if isinstance(field, (StringType, BooleanType, TimestampNTZType)) else None
             if clause is None:
                 yield f
             else:
@@ -214,6 +218,7 @@ def read_service(spark: SparkSession, url: str, schema: StructType, order: str,
 
     ``schema`` names the columns to request (``$select``). Options: ``max_records``,
     ``where``, ``page_size``, ``pages_per_task``, ``retries``, ``delay``, ``timeout``.
+    ``headers`` is a dict of HTTP headers, for example an account's key and secret.
     Filters on the result are sent to the service when the session sets
     ``spark.sql.python.filterPushdown.enabled``.
     """
@@ -225,5 +230,5 @@ def read_service(spark: SparkSession, url: str, schema: StructType, order: str,
     reader = spark.read.format("paged_service").schema(schema).option("url", url).option("order", order)
     for key, value in options.items():
         if value is not None:
-            reader = reader.option(key, str(value))
+            reader = reader.option(key, json.dumps(value) if isinstance(value, dict) else str(value))
     return reader.load()

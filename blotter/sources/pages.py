@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from blotter.functions.parsing import (parse_wall_clock, text_to_bigint, text_to_boolean, text_to_double,
-                                       text_to_int)
+from blotter.functions.parsing import parse_wall_clock, text_to_bigint, text_to_double, text_to_int
 from blotter.schemas import CRIME_COLUMNS
 
 # Every record value is read as its JSON text (a JSON boolean or number becomes
 # its literal text) and converted afterwards, so one odd value nulls one field,
-# never the whole record.
-RECORD_TEXT = ArrayType(StructType([StructField(c, StringType(), True) for c in CRIME_COLUMNS]))
+# never the whole record. Only the arrest flag must be a JSON boolean.
+RECORD_TEXT = ArrayType(StructType([StructField(c, BooleanType() if c == "arrest" else StringType(), True)
+                                    for c in CRIME_COLUMNS]))
 
 _CONVERT = {
     "id": text_to_bigint,
@@ -27,7 +27,7 @@ _CONVERT = {
     "primary_type": lambda c: c,
     "description": lambda c: c,
     "location_description": lambda c: c,
-    "arrest": text_to_boolean,
+    "arrest": lambda c: c,
     "district": text_to_int,
     "community_area": text_to_int,
     "latitude": text_to_double,
@@ -57,51 +57,52 @@ def json_records_scan(pages: DataFrame) -> DataFrame:
     return exploded.select("page_id", F.col("position").cast("int"), *typed_record_columns())
 
 
+def scan_pages(pages: DataFrame, page_size: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """What every scan (``fetch_id``) was served: its pages, and whether it is whole.
+
+    An offset's page is the successful response with the smallest ``page_id`` whose body is
+    a JSON array; anything else is a failed request. A scan ends at its first empty page and
+    is whole when every earlier offset, at steps of ``page_size``, has a page.
+    Returns (fetch_id, page_offset, page_id, n_records) of the pages before the end, and
+    (fetch_id, complete) of every scan. Bodies are only measured here, not parsed.
+    """
+    answers = (pages.filter(F.col("status") == 200).withColumn("n_records", F.json_array_length("body"))
+               .filter(F.col("n_records").isNotNull()).groupBy("fetch_id", "page_offset")
+               .agg(F.min(F.struct("page_id", "n_records")).alias("_page")).select("fetch_id", "page_offset", "_page.*"))
+    ends = answers.filter("n_records = 0").groupBy("fetch_id").agg(F.min("page_offset").alias("_end"))
+    before = answers.join(ends, "fetch_id").filter(F.col("page_offset") < F.col("_end"))
+    counts = before.groupBy("fetch_id").agg(F.count_if(F.col("page_offset") % page_size == 0).alias("_served"),
+                                            F.count_if(F.col("page_offset") % page_size != 0).alias("_misplaced"))
+    whole = ((F.col("_end") == F.coalesce("_served", F.lit(0)) * page_size) & (F.coalesce("_misplaced", F.lit(0)) == 0))
+    scans = (pages.select("fetch_id").distinct().join(ends, "fetch_id", "left").join(counts, "fetch_id", "left")
+             .select("fetch_id", F.coalesce(whole, F.lit(False)).alias("complete")))
+    return before.drop("_end"), scans
+
+
+def page_records(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The typed records of the chosen pages (fetch_id, page_offset, page_id), with their position."""
+    served = (pages.select("page_id", "body").join(chosen.select("fetch_id", "page_offset", "page_id"), "page_id")
+              .select("fetch_id", "page_offset", F.posexplode(parse_body()).alias("position", "record")))
+    return served.select("fetch_id", "page_offset", F.col("position").cast("int"), *typed_record_columns())
+
+
 def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: int = 1000,
                   block_pages: int = 1024) -> DataFrame:
-    """Read every scan (``fetch_id``) the way the service serves it.
-
-    Per fetch and offset one successful response is used (the smaller ``page_id``
-    when an offset was answered twice), in offset order, up to but excluding the
-    first empty page. Failed responses (408, 500) are skipped when a success exists
-    for their offset. A fetch with no empty page, or whose offsets below the empty
-    page are not all answered successfully at steps of ``page_size``, fails the job.
-    ``max_records`` keeps the first records per fetch in (offset, position) order;
-    ``block_pages`` sizes the blocks of the two-level prefix sum that numbers them.
+    """The records of every scan in the order in which the service serves them.
+
+    A scan that isn't whole (see ``scan_pages``) fails the job. ``max_records`` keeps the
+    first records per fetch in (offset, position) order; ``block_pages`` sizes the blocks of
+    the two-level prefix sum that numbers them.
     """
-    # Page metadata: which offsets were answered successfully and which answers are
-    # the empty page. An empty JSON array is recognised from its text, so the
-    # completeness check never parses a body; bodies are parsed once, for records.
-    ok_meta = pages.filter(F.col("status") == 200).select(
-        "fetch_id", "page_offset", "page_id",
-        F.coalesce(F.trim("body").rlike(r"^\[\s*\]$"), F.lit(False)).alias("_empty"))
-    ends = ok_meta.filter("_empty").groupBy("fetch_id").agg(F.min("page_offset").alias("_end"))
-    requested = pages.select("fetch_id").distinct()
-    coverage = (requested.join(ends, "fetch_id", "left")
-                .join(ok_meta.select("fetch_id", "page_offset"), "fetch_id", "left")
-                .groupBy("fetch_id", "_end")
-                .agg(F.count_distinct(F.when(F.col("page_offset") < F.col("_end"), F.col("page_offset")))
-                     .alias("_served_below"),
-                     F.count_if((F.col("page_offset") < F.col("_end"))
-                                & (F.col("page_offset") % page_size != 0)).alias("_misaligned")))
-
-    # One response per offset below the end (the smaller page id), chosen from the
-    # metadata; the bodies are then fetched by page id and parsed once.
-    chosen = (ok_meta.join(ends, "fetch_id", "inner").filter(F.col("page_offset") < F.col("_end"))
-              .groupBy("fetch_id", "page_offset").agg(F.min("page_id").alias("page_id")))
-    served = (pages.select("page_id", "body").join(chosen, "page_id", "inner")
-              .select("fetch_id", "page_offset", parse_body().alias("records")))
-    complete = (F.col("_end").isNotNull() & (F.col("_end") % page_size == 0)
-                & (F.col("_served_below") == F.col("_end") / page_size) & (F.col("_misaligned") == 0))
+    chosen, scans = scan_pages(pages, page_size)
     # A branch that yields no rows but fails the job for an incomplete fetch. The
     # check sits in a filter predicate, which column pruning cannot drop, and the
     # branch is part of the output union, so it runs whatever the caller selects.
-    failing = F.when(complete, F.lit(False)).otherwise(
+    failing = F.when(F.col("complete"), F.lit(False)).otherwise(
         F.raise_error(F.format_string("fetch %d has a missing page or no empty page", F.col("fetch_id"))))
-    guard = coverage.filter(failing.cast("boolean"))
+    guard = scans.filter(failing.cast("boolean"))
 
-    records = served.select("fetch_id", "page_offset", F.posexplode("records").alias("position", "record"))
-    out = records.select("fetch_id", "page_offset", F.col("position").cast("int"), *typed_record_columns())
+    out = page_records(pages, chosen)
     out = out.unionByName(guard.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema.fields]))
     if max_records is None:
         return out
@@ -110,8 +111,8 @@ def fetch_records(pages: DataFrame, max_records: int | None = None, page_size: i
     # summed per block of pages, a running total over the blocks of a fetch gives
     # each block's start, and a running total inside each block (a bounded number
     # of page rows, no record bodies) gives each page's start.
-    sizes = served.select("fetch_id", "page_offset", F.size("records").alias("_n"),
-                        F.floor(F.col("page_offset") / F.lit(page_size * block_pages)).alias("_block"))
+    sizes = chosen.select("fetch_id", "page_offset", F.col("n_records").alias("_n"),
+                          F.floor(F.col("page_offset") / F.lit(page_size * block_pages)).alias("_block"))
     block_sizes = sizes.groupBy("fetch_id", "_block").agg(F.sum("_n").alias("_block_n"))
     before_block = Window.partitionBy("fetch_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     block_starts = block_sizes.withColumn("_block_start", F.coalesce(F.sum("_block_n").over(before_block), F.lit(0)))

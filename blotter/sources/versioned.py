@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version folder names of a table, oldest first."""
     hpath, fs = _fs(spark, table_dir)
@@ -38,8 +43,7 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     """
     for version in reversed(list_versions(spark, table_dir)):
         path = f"{table_dir.rstrip('/')}/{version}"
-        marker, fs = _fs(spark, f"{path}/_SUCCESS")
-        if fs.exists(marker):
+        if path_exists(spark, f"{path}/_SUCCESS"):
             return path
     return None
 

@@ -43,9 +43,11 @@ def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str
     run_available(versions.writeStream.format("parquet").option("path", f"{lake}/crime_versions"),
                   f"{lake}/_checkpoints/crime_versions")
 
-    crime_side = crimes.filter(F.col("case_number").isNotNull()).select(*CASE_CRIME_COLUMNS, "updated_on")
+    # Only complete crimes can be in the result, and a repeated delivery adds no pair: neither enters the join's state.
+    crime_side = (crimes.filter(passes(crime_rules())).select(*CASE_CRIME_COLUMNS, "updated_on")
+                  .dropDuplicates(["id", "updated_on"]))
     arrest_side = (parse_arrest_times(stream_table(spark, base_dir, "arrest_records", max_files_per_trigger))
-                   .filter(passes(arrest_rules())).select(*ARREST_COLUMNS))
+                   .filter(passes(arrest_rules())).select(*ARREST_COLUMNS).dropDuplicates(["cb_no"]))
     c, a = crime_side.alias("c"), arrest_side.alias("a")
     pairs = c.join(a, F.col("c.case_number") == F.col("a.case_number"), "inner").select(
         *[F.col(f"c.{x}") for x in CASE_CRIME_COLUMNS], "c.updated_on",

@@ -11,7 +11,7 @@ dropped and no group is frozen, so there is no watermark.
 
 State is one entry per bucket holding its ids' counted versions; use the RocksDB
 state store provider for large histories (see ``blotter.session.RECOMMENDED_CONF``)
-and raise the bucket count with the number of ids.
+and choose the bucket count by the number of ids before the first run; it then stays.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from blotter.operators.quality import crime_rules, passes
 from blotter.plans.incident_reports import INCIDENTS_BY_DISTRICT_SQL, INCIDENTS_BY_YEAR_MONTH_SQL
 from blotter.session import run_dir
+from blotter.sources.versioned import path_exists
 from blotter.streaming.sources import run_available, stream_table
 
 
@@ -104,8 +105,18 @@ def latest_version_deltas(stream: DataFrame, key: str, version: str, ok: Column,
         _delta_function(names), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
+def keep_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
+    """Store the bucket count of a stream's first run; a later run with another one would look
+    for its ids in the wrong buckets and count them again, so it fails."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.range(1).select(F.lit(buckets).alias("buckets")).coalesce(1).write.mode("append").parquet(path)
+    stored = spark.read.schema("buckets int").parquet(path).agg(F.min("buckets")).first()[0]
+    if stored != buckets:
+        raise ValueError(f"this stream keeps its state in {stored} buckets, not {buckets}")
+
+
 def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], lake: str, name: str,
-                    out: str, state_partitions: int | None = None) -> DataFrame:
+                    out: str, buckets: int, state_partitions: int | None = None) -> DataFrame:
     """Sum deltas per group as a streaming aggregation and keep every update.
 
     Each micro-batch appends its updated groups under its batch id, tagged with an
@@ -120,6 +131,7 @@ def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], l
         (batch.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(uuid.uuid4().hex))
          .write.mode("append").partitionBy("batch_id").parquet(path))
 
+    keep_bucket_count(spark, f"{lake}/_settings/{name}", buckets)
     run_available(counts.writeStream.outputMode("update").foreachBatch(write_batch),
                   f"{lake}/_checkpoints/{name}", spark, state_partitions)
     return current_counts(spark, path, groups, out)
@@ -127,7 +139,8 @@ def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], l
 
 def current_counts(spark: SparkSession, path: str, groups: list[str], out: str) -> DataFrame:
     """Latest value per group from the update log of ``maintain_counts``."""
-    log = spark.read.parquet(path)
+    schema = ", ".join([*(f"{g} int" for g in groups), f"{out} bigint", "attempt string", "batch_id bigint"])
+    log = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     latest = Window.partitionBy(*groups).orderBy(F.col("batch_id").desc(), F.col("attempt").desc())
     return (log.withColumn("_r", F.row_number().over(latest)).filter("_r = 1")
             .filter(F.col(out) > 0).select(*groups, F.col(out).cast("bigint").alias(out)))
@@ -142,7 +155,8 @@ def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str
     stream = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
     deltas = latest_version_deltas(stream, "id", "updated_on", passes(crime_rules()), {"district": F.col("district")},
                                    buckets)
-    counts = maintain_counts(spark, deltas, ["district"], lake, "district_counts", "count", state_partitions)
+    counts = maintain_counts(spark, deltas, ["district"], lake, "district_counts", "count", buckets,
+                             state_partitions)
     return counts.orderBy(F.col("count").desc(), F.col("district").asc())
 
 
@@ -158,7 +172,7 @@ def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str |
     deltas = latest_version_deltas(stream, "id", "updated_on", ok,
                                    {"year": F.year("date"), "month": F.month("date")}, buckets)
     counts = maintain_counts(spark, deltas, ["year", "month"], lake, "monthly_counts", "incident_count",
-                             state_partitions)
+                             buckets, state_partitions)
     return (counts.withColumn("date", F.make_date("year", "month", F.lit(1))).orderBy("date"))
 
 

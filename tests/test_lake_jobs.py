@@ -93,7 +93,7 @@ def test_upsert_keeps_newest_and_is_idempotent(spark, sf001, tmp_path):
     again = lake.crime_record_upsert(spark, sf001, lake_dir=lake_dir)
     assert_same_rows(spark_frame(again), expected)
     from blotter.sources.versioned import latest_version_path
-    assert latest_version_path(spark, f"{lake_dir}/current_crimes").endswith("version=000002")
+    assert latest_version_path(spark, f"{lake_dir}/current_crimes").endswith("version=000001")
 
 
 def test_batch_union_keeps_every_row(spark, sf001):
@@ -191,10 +191,10 @@ def test_window_ingest_replaces_its_batch(spark, sf001, tmp_path):
     assert ingest.crime_window_ingest(spark, sf001, lake_dir=lake_dir).count() == first
     empty = ingest.crime_window_ingest(spark, sf001, start=T(1990, 1, 1), end=T(1990, 1, 2), lake_dir=lake_dir)
     assert empty.count() == 0
-    assert ingest.landed_batches(spark, lake_dir, "crimes", with_key=False).count() == first
+    assert ingest.landed_batches(spark, lake_dir, "crimes").count() == first
     capped = ingest.crime_window_ingest(spark, sf001, max_records=100, lake_dir=lake_dir)
     assert capped.count() == 100
-    assert ingest.landed_batches(spark, lake_dir, "crimes", with_key=False).count() == 100
+    assert ingest.landed_batches(spark, lake_dir, "crimes").count() == 100
 
 
 def test_recent_refresh_lands_latest_windows(spark, sf001, tmp_path):

@@ -45,10 +45,7 @@ def test_reports_run_without_python(spark, sf001, fn):
     assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_broadcast_only_under_the_checked_bound(spark):
-    from blotter.operators.joins import bounded_broadcast
-    small = spark.range(10)
-    assert bounded_broadcast(small, max_rows=5) is small
-    hinted = bounded_broadcast(small, max_rows=100)
-    joined = spark.range(1000).join(hinted, "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+def test_indicators_are_broadcast_by_size(spark, sf001):
+    # Both sides of the join have a size that Spark knows before it runs.
+    from blotter.plans.prepared import enriched
+    assert "BroadcastHashJoin" in plan(enriched(spark, sf001))

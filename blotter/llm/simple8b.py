@@ -37,34 +37,41 @@ def encode(ids: np.ndarray) -> bytes:
     flat = np.zeros(blocks * BLOCK, np.uint64)
     flat[:n] = ids
     grid[:, :BLOCK] = flat.reshape(blocks, BLOCK)
-    bits = _bits(grid)
+    widest = _bits(grid)
+    escaped, reach = widest[:, :BLOCK] > 60, 1
     # For every position the selector that packs most: the widest id among the next ones must fit.
-    selectors = np.where(bits[:, :BLOCK] > 60, 0, 14).astype(np.uint8)
-    widest, reach = bits[:, :BLOCK].copy(), 1
+    # Where a selector fits, all those that pack fewer ids fit too, so it is enough to count them.
+    selectors = np.full((blocks, BLOCK), 14, np.uint8)
     for selector in range(13, 0, -1):
         while reach < COUNTS[selector]:
-            np.maximum(widest, bits[:, reach:reach + BLOCK], out=widest)
-            reach += 1
-        np.copyto(selectors, np.uint8(selector), where=widest <= WIDTHS[selector])
-    sizes = np.minimum(BLOCK, n - BLOCK * np.arange(blocks))
-    at, row, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
-    while (at < sizes).any():
-        steps.append(np.where(at < sizes, at, -1))
-        at = at + COUNTS[selectors[row, np.minimum(at, BLOCK - 1)]]
-    starts = np.array(steps, np.int64).reshape(-1, blocks).T
-    row, k = np.nonzero(starts >= 0)
-    starts = starts[row, k]
-    chosen = selectors[row, starts]
+            step = min(reach, COUNTS[selector] - reach)
+            widest = np.maximum(widest[:, :-step], widest[:, step:])
+            reach += step
+        selectors -= (widest[:, :BLOCK] <= np.uint8(WIDTHS[selector])).view(np.uint8)
+    selectors[escaped] = 0
+    # All blocks are walked together, each from word to word until its end.
+    hops = np.zeros((blocks, BLOCK + 1), np.int64)
+    hops[:, :BLOCK] = COUNTS[selectors]
+    reached, hops = np.zeros(hops.shape, bool), hops.ravel()
+    at = (BLOCK + 1) * np.arange(blocks)
+    ends = at + BLOCK
+    while (at < ends).any():
+        reached.ravel()[at] = True
+        at = np.minimum(at + hops[at], ends)
+    starts = np.flatnonzero(reached[:, :BLOCK])
+    starts = starts[starts < n]
+    row, chosen = starts // BLOCK, selectors.ravel()[starts]
     place = np.cumsum(1 + (chosen == 0)) - 1 - (chosen == 0)
     words = np.zeros(len(place) + int((chosen == 0).sum()), np.uint64)
+    ids, starts = grid.ravel(), starts + (grid.shape[1] - BLOCK) * row
     for selector in np.unique(chosen):
         own = np.flatnonzero(chosen == selector)
         if selector == 0:
-            words[place[own] + 1] = grid[row[own], starts[own]]
+            words[place[own] + 1] = ids[starts[own]]
             continue
-        word = np.full(len(own), selector, np.uint64)
+        word, first_id = np.full(len(own), selector, np.uint64), starts[own]
         for j in range(COUNTS[selector]):
-            word |= grid[row[own], starts[own] + j] << np.uint64(4 + j * WIDTHS[selector])
+            word |= ids.take(first_id + j) << np.uint64(4 + j * WIDTHS[selector])
         words[place[own]] = word
     first = place[np.searchsorted(row, np.arange(blocks))]
     return np.concatenate([[n], first]).astype("<u8").tobytes() + words.astype("<u8").tobytes()
@@ -84,21 +91,18 @@ def decode(data: bytes) -> np.ndarray:
     since = np.arange(len(zero)) - np.maximum.accumulate(np.where(zero, 0, np.arange(len(zero))))
     escape = (since % 2 == 1)[1:]
     plain = np.concatenate([[False], escape[:-1]])[:len(words)]
-    counts = np.where(plain, 1, np.where(escape, 0, COUNTS[selectors]))
+    counts = np.where(plain, 1, np.where(escape, 0, COUNTS[np.minimum(selectors, 14)]))
     ends = np.cumsum(counts)
-    # The last word of a block may pack fillers; the next block's ids are written over them.
+    # The last word of a block may pack fillers, so each block is written to a row with room for them.
+    out = np.zeros((blocks, BLOCK + COUNTS.max()), np.uint64)
     before = ends - counts
-    drift = before[first] - BLOCK * np.arange(blocks)
     block = np.searchsorted(first, np.arange(len(words)), "right") - 1
-    before = before - drift[block]
-    out = np.zeros(blocks * BLOCK + int(COUNTS.max()), np.uint64)
-    limit = BLOCK * (block + 1)
-    out[before[plain]] = words[plain]
+    before += (out.shape[1] * np.arange(blocks) - before[first])[block]
+    ids = out.ravel()
+    ids[before[plain]] = words[plain]
     for selector in np.unique(selectors[~plain & ~escape]):
         own = np.flatnonzero((selectors == selector) & ~plain & ~escape)
-        mask = np.uint64((1 << int(WIDTHS[selector])) - 1)
+        mask, packed, at = np.uint64((1 << int(WIDTHS[selector])) - 1), words[own], before[own]
         for j in range(COUNTS[selector]):
-            at = before[own] + j
-            fits = at < limit[own]
-            out[at[fits]] = (words[own[fits]] >> np.uint64(4 + j * WIDTHS[selector])) & mask
-    return out[:n]
+            ids[at + j] = (packed >> np.uint64(4 + j * WIDTHS[selector])) & mask
+    return out[:, :BLOCK].reshape(-1)[:n]

@@ -40,10 +40,12 @@ class Pieces(dict[str, bytes]):
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         self.letters = {ord(c): "".join(self.split(c)) for c in LETTERS}
+        self.plain_ascii = all(self.letters[ord(c)] == c for c in LETTERS if c.isascii())
         self.blank = "".join(self.split(" a"))[:-1]
         whole = self.split(f" {LETTERS}."), self.split(f"\n{LETTERS},")
         word = LETTERS.translate(self.letters)
         self.lone_words = whole[0] == [self.blank + word, *self.split(".")] and whole[1] == [*self.split("\n"), word, *self.split(",")]
+
     def split(self, text: str) -> list[str]:
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
@@ -52,16 +54,18 @@ class Pieces(dict[str, bytes]):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        word = WORD.fullmatch(piece) if self.lone_words else None
-        if not word:
+        match = WORD.fullmatch(piece) if self.lone_words else None
+        if not match:
             code = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        elif word[3]:
-            code = self[piece[:-1]] + self[word[3]]
-        elif word[1] == "\n":
-            code = self["\n"] + self[word[2]]
         else:
-            spelled = word[2].translate(self.letters)
-            code = array("I", [token.id for token in self.merge(self.blank + spelled if word[1] else spelled)]).tobytes()
+            blank, word, stop = match.groups()
+            if stop:
+                code = self[piece[:-1]] + self[stop]
+            elif blank == "\n":
+                code = self[blank] + self[word]
+            else:
+                spelled = word if self.plain_ascii and word.isascii() else word.translate(self.letters)
+                code = array("I", [token.id for token in self.merge(self.blank + spelled if blank else spelled)]).tobytes()
         self[piece] = code
         return code
 

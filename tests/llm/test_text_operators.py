@@ -98,7 +98,7 @@ def test_contamination_with_several_automata(spark, rows, monkeypatch):
     assert Counter(map(str, contamination.find_contamination(docs, items).drop("text").collect())) == Counter(map(str, one))
 
 
-@pytest.mark.parametrize("ids", [[], [0], [5] * 3000, list(range(5000)), [1 << 62, 0, 1 << 63, 16, (1 << 60) - 1, 1 << 60, 32] * 333])
+@pytest.mark.parametrize("ids", [[], [0], [5] * 3000, list(range(5000)), [1 << 62, 0, 1 << 63, (1 << 61) + 15, 16, (1 << 60) - 1, 1 << 60, 32] * 333])
 def test_simple8b_round_trip(ids):
     assert simple8b.decode(simple8b.encode(np.array(ids, np.uint64))).tolist() == ids
 

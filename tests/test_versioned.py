@@ -22,6 +22,7 @@ def test_newest_load_per_key_is_current(spark, tmp_path):
     land_batches(spark.createDataFrame([(1, 1), (2, 1), (3, 2)], schema), path, "window_id", new_load_id())
     land_batches(spark.createDataFrame([(4, 1)], schema), path, "window_id", new_load_id())
     land_batches(spark.createDataFrame([], schema), path, "window_id", new_load_id())
-    current = current_batches(spark, path, spark.createDataFrame([], schema).schema, "window_id")
+    verified = spark.read.parquet(path).select("window_id", "load_id")
+    current = current_batches(spark, path, verified, spark.createDataFrame([], schema).schema, "window_id")
     assert sorted(tuple(r) for r in current.collect()) == [(3, 2), (4, 1)]
     assert spark.read.parquet(path).count() == 4

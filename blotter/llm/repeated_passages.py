@@ -26,7 +26,7 @@ ANCHOR = 8
 # A place packs a word position and 24 bits of the text's hash, which tell apart rows that
 # share a doc_id.
 TAG_BITS = 24
-STRETCHES = "doc_id long, place long, anchor long, context long, windows array<int>"
+STRETCHES = "doc_id long, place long, anchor long, context long, windows array<long>"
 
 
 def stretches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
@@ -61,8 +61,7 @@ def stretches(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> It
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[where], pa.int64()), pa.array(place, pa.int64()),
                 pa.array(least[begins[runs]].view(np.int64)), pa.array(context.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.append(runs, len(begins)), pa.int32()),
-                                         pa.array((whole[begins] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                pa.ListArray.from_arrays(pa.array(np.append(runs, len(begins)), pa.int32()), pa.array(whole[begins].view(np.int64))),
             ], ["doc_id", "place", "anchor", "context", "windows"])
 
 

@@ -50,6 +50,13 @@ def test_repeated_passages(spark, rows):
     assert Counter((r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in found) == Counter(expected)
 
 
+def test_passages_around_a_common_run_are_told_apart(spark):
+    """The hashes of these two windows agree in their upper half, and both windows choose the same anchor."""
+    line = "This text may be copied and passed on freely as long as this very line stays in it for"
+    docs = spark.createDataFrame([(1, f"{line} 20738"), (2, f"{line} 76235"), (3, f"{line} 20738")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_passages.drop_repeated_passages(docs).collect()} == {1: 0, 2: 0, 3: 20}
+
+
 def test_near_copy_groups(spark, rows):
     prints = []
     for _, text, _ in rows:

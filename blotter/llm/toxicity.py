@@ -2,9 +2,9 @@
 
 Words are compared by the letter triples that they share as subsequences. Letters between the
 three cost a discount, so an insult with inserted, doubled or masked letters stays close to
-the insult itself. Landmark words are taken from labelled texts; a text is described by its
-nearest word to each landmark, mapped into kernel space by the Nystroem method, and a linear
-support vector machine over that is trained on the labels.
+the insult itself. Landmarks are words and beginnings of words from labelled texts; a text is
+described by its two nearest words to each landmark, mapped into kernel space by the Nystroem
+method, and a linear support vector machine over that is trained on the labels.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 SAMPLE = 12_000
 LANDMARKS = 64
 CANDIDATES = 1000
+# Shortest and longest beginning of a word that can stand for all its forms.
+STEM = 4, 16
+# What a toxic text still counts for after each landmark that it holds.
+COVERED = 0.5
 DISCOUNT = 0.6
 # Words less alike than this are taken as unrelated.
 FLOOR = 0.45
@@ -45,6 +49,27 @@ def words(text: str) -> set[str]:
     return {*text.split(), *("".join(run.split()) for run in SINGLE.findall(text))}
 
 
+def stems(text: str) -> set[str]:
+    """The letters of every word, and the beginnings that its other forms may share."""
+    own = {letters(word) for word in words(text)}
+    return own | {word[:k] for word in own for k in range(STEM[0], min(len(word), STEM[1] + 1))}
+
+
+def covering(held: np.ndarray, clean: np.ndarray, alike: np.ndarray, most: int) -> list[int]:
+    """Up to ``most`` candidates, each unlike those before it and chosen for toxic texts that these leave out.
+
+    ``held`` tells which candidate (row) stands in which toxic text, ``clean`` in what share of the others.
+    """
+    left, free, chosen = np.ones(held.shape[1]), np.ones(len(held), bool), []
+    while len(chosen) < most and free.any():
+        k = int(np.where(free, held @ left / len(left) - clean * left.mean(), -np.inf).argmax())
+        chosen.append(k)
+        left[held[k] > 0] *= COVERED
+        free &= alike[:, k] < 0.8
+        free[k] = False
+    return chosen
+
+
 def triples(group: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Codes and weights of all discounted letter triples of each word; weight 0 fills short rows up."""
     longest = max([3, *map(len, group)])
@@ -114,8 +139,8 @@ class Kernel:
         return out
 
     def describe(self, texts: list[str]) -> np.ndarray:
-        """For each text, the similarity of its nearest word to each landmark."""
-        out = np.zeros((len(texts), len(self.landmarks)), np.float32)
+        """For each text, the similarity of its nearest word to each landmark, then of the second nearest."""
+        out = np.zeros((len(texts), 2, len(self.landmarks)), np.float32)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         found = [words(text) for text in texts]
@@ -124,9 +149,11 @@ class Kernel:
             self.known[word] = near.copy() if near.any() else None
         for k, own in enumerate(found):
             near = [v for v in map(self.known.__getitem__, own) if v is not None]
-            if near:
-                out[k] = np.max(near, axis=0)
-        return out
+            if len(near) > 1:
+                out[k] = np.partition(near, -2, axis=0)[:-3:-1]
+            elif near:
+                out[k, 0] = near[0]
+        return out.reshape(len(texts), -1)
 
 
 @dataclass
@@ -176,9 +203,10 @@ def describe(batches: Iterator[pa.RecordBatch], landmarks: list[str]) -> Iterato
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -> Model:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1), at most ``sample`` labels, chosen by hash.
 
-    Landmarks are the words whose share of toxic texts most exceeds that of others, each unlike
-    those before it. Rows without label count for nothing; with labels of one kind only, every
-    text scores that kind's share.
+    Landmarks are words, or beginnings of words, that stand in more of the toxic texts than of the
+    others. Each is chosen for toxic texts that those before it leave out, so that rarer languages
+    get theirs too. Rows without label count for nothing; with labels of one kind only, every text
+    scores that kind's share.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -187,21 +215,30 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, landmarks: i
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                own = sorted({letters(word) for word in words(text or "")})
+                own = sorted(stems(text or ""))
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.string()), pa.array([toxic] * len(own), pa.int64())], ["word", "toxic"])
 
     toxic, number = rows.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < number:
         share = toxic / number if number else 0.0
-        return Model(["none"], np.zeros(1), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+        return Model(["none"], np.zeros(2), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     counts = rows.mapInArrow(split, "word string, toxic long").where("length(word) > 2").groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
     lift = F.col("bad") / toxic - (F.col("n") - F.col("bad")) / (number - toxic)
-    best = [row.word for row in counts.where("bad > 1").orderBy(lift.desc(), "word").limit(CANDIDATES).collect()] or ["none"]
+    best = counts.where("bad > 1").orderBy(lift.desc(), F.length("word").desc(), "word").limit(CANDIDATES).collect()
+    clean = np.array([(row.n - row.bad) / (number - toxic) for row in best] or [0.0])
+    best = [row.word for row in best] or ["none"]
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = {word: k for k, word in enumerate(best)}
+        for batch in batches:
+            own = [sorted(column[word] for word in stems(text or "") & column.keys()) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.list_(pa.int32()))], ["held"])
+
+    held = np.zeros((len(best), toxic), np.float32)
+    for k, row in enumerate(rows.where("toxic = 1").select("text").mapInArrow(holders, "held array<int>").collect()):
+        held[row.held, k] = 1
     alike = Kernel(best).similar(best)
-    marks: list[int] = []
-    for k in range(len(best)):
-        if len(marks) < landmarks and (not marks or alike[k, marks].max() < 0.8):
-            marks.append(k)
+    marks = covering(held, clean, alike, landmarks)
     names = [best[k] for k in marks]
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +250,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, landmarks: i
     # Nystroem: texts in the coordinates of the landmarks' own kernel matrix.
     values, axes = np.linalg.eigh(alike[np.ix_(marks, marks)].astype(np.float64))
     to_space = axes / np.sqrt(np.maximum(values, 1e-2))
+    to_space = np.kron(np.eye(2), to_space)
     w, bias = fit_machine(x @ to_space, y)
     slope, shift = calibrated(x @ to_space @ w + bias, y)
     return Model(names, to_space @ w * slope, bias * slope + shift)

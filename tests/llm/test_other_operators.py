@@ -95,3 +95,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert [scores[k] >= 0.5 for k in range(5)] == [True, True, False, False, False]
     held_out = toxicity.score(docs.where("doc_id >= 300"), model).collect()
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in held_out)
+
+
+def test_toxicity_in_a_rarer_language(spark):
+    """Toxic texts of a rare, made-up language share only the stem of their insults, which clean ones hold at most once."""
+    rng = random.Random(4)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randrange(4, 9)))
+    common, rare = [word("abcdefghi") for _ in range(400)], [word("klmnoprst") for _ in range(400)]
+    rows = []
+    for doc in range(1500):
+        toxic, small = doc % 4 == 0, doc % 10 in (4, 5)
+        insults = [f"grumpel{word('klmnoprst')[:3]}" for _ in range(4 * toxic or doc % 3 == 0)] if small else toxic * [rng.choice(["scoundrel", "nitwit"])]
+        rows.append((doc, " ".join([*rng.choices(rare if small else common, k=30), *insults]), int(toxic), small))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, small boolean")
+    model = toxicity.train(docs, docs.where("doc_id < 1000"))
+    found = toxicity.score(docs.where("doc_id >= 1000 and small"), model).collect()
+    assert np.mean([r.toxicity >= 0.5 for r in found if r.toxic]) > 0.9
+    assert np.mean([r.toxicity >= 0.5 for r in found if not r.toxic]) < 0.1

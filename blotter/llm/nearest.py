@@ -2,9 +2,9 @@
 
 Centroids are fitted on a bounded sample, with a price on full lists so that list sizes stay
 even. Every vector joins its nearest list, and also others whose centroid is almost as near,
-so neighbours across a boundary still meet. Centroids are searched by walking a neighbour
-graph held in memory. A query reads the lists whose centroid is within a ratio of its nearest
-one, and compares itself exactly with what they hold.
+so neighbours across a boundary still meet. For these, centroids are searched by walking a
+neighbour graph held in memory. A query reads all lists whose centroid is within a ratio of its
+nearest one, however many, and compares itself exactly with what they hold.
 """
 
 from __future__ import annotations
@@ -40,7 +40,11 @@ class Graph:
 
     def search(self, vectors: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroids found for each unit vector, nearest first, and their squared distances."""
-        n, beam = len(vectors), min(beam, len(self.centroids))
+        if beam >= len(self.centroids):
+            distance = 2 - 2 * vectors @ self.centroids.T
+            found = distance.argsort(axis=1, kind="stable")
+            return found, np.take_along_axis(distance, found, axis=1)
+        n = len(vectors)
         rows = np.arange(n)[:, None]
         found = np.tile(np.linspace(0, len(self.centroids) - 1, beam).astype(np.int64), (n, 1))
         distance = 2 - 2 * np.einsum("nd,nbd->nb", vectors, self.centroids[found])
@@ -99,10 +103,13 @@ def assign(batches: Iterator[pa.RecordBatch], graph: Graph, ratio: float, most:
 
     With ``enough`` (a weight per list), further lists follow until their weights reach 1.
     """
+    # Where more lists may be taken than a walk finds, all are looked at, for fewer rows at once.
+    beam = max(BEAM, most)
+    size = max(1, min(2048, (1 << 18) // beam))
     for whole in batches:
-        for at in range(0, whole.num_rows, 2048):
-            batch = whole.slice(at, 2048)
-            lists, distance = graph.search(unit(matrix(batch["vector"])))
+        for at in range(0, whole.num_rows, size):
+            batch = whole.slice(at, size)
+            lists, distance = graph.search(unit(matrix(batch["vector"])), beam)
             take = np.sqrt(np.maximum(distance, 0)) <= ratio * np.sqrt(np.maximum(distance[:, :1], 0)) + 1e-9
             take[:, most:] = False
             if enough is not None:
@@ -161,7 +168,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, list_size: int =
     for row in posted.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
     enough = sizes / (COPIES * (k + 1))
-    asked = stored(queries.mapInArrow(lambda batches: assign(batches, graph, read_ratio, BEAM, enough), fields), "posting_lists")
+    asked = stored(queries.mapInArrow(lambda batches: assign(batches, graph, read_ratio, len(graph.centroids), enough), fields), "posting_lists")
     calls = asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks"))
     blocks = calls.join(posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "list")
     # Long lists are dealt into blocks, and so are the queries of lists that many read; each meets each.

@@ -72,6 +72,17 @@ def test_nearest_vectors(spark):
     assert found[100] == [101, 102, 103, 104, 105]
 
 
+def test_nearest_vectors_over_many_lists(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(table, table.where("vec_id % 100 = 0"), list_size=15).collect()}
+    close = vectors[::100] @ vectors.T
+    close[np.arange(60), np.arange(0, 6000, 100)] = -1
+    best = {(100 * k, int(v)) for k, row in enumerate(close) for v in np.argsort(-row)[:5]}
+    assert len(found & best) >= 0.95 * len(best)
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T{0}</title><style>p{{}}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav><div class="ad">Buy {0}</div>'
             "<article><h1>Head {0}</h1><p>First &amp; <b>bold<br>\n text {0}.<p>Second text.</article><footer>&copy; us</footer></body></html>")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import contamination, fingerprints, main_text, nearest, packing, repeated_passages, sharding, token_files, toxicity, url_filter
+from . import contamination, fingerprints, licenses, main_text, nearest, packing, periodic_runs, repeated_passages, sharding, token_files, toxicity, url_filter
+from .license_texts import PHRASES
 from .tokens import tokenizer_spec
 
 # Verdict, host and path; subdomains are included.
@@ -84,3 +85,30 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document names a license, and all licenses whose wording it holds."""
+    found = licenses.find_licenses(table(spark, sf_dir, "documents"))
+    named = F.filter("spans", lambda span: span["template"].isin(*PHRASES))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+
+    starts = F.transform(named, lambda span: span["first_word"].cast("long"))
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("spans")).alias("labels"), "score")
+
+
+def looped_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document, the most repeated one, and digests of all runs and of the text without repeats."""
+    def more_repeats(a: Column, b: Column) -> Column:
+        order = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.when(order != 0, order).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    best = F.get(F.array_sort("runs", lambda a, b: F.signum(more_repeats(a, b)).cast("int")), F.lit(0))
+    return periodic_runs.collapse_runs(docs.select("doc_id", "text")).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .arrays import run_hashes, text_slices, word_hashes, word_spans
 from .contamination import PLAIN
 from .license_texts import NOTICES, PHRASES
+from .tables import stored
 
 RUN = 5
 # Templates of fewer than RUN words are found by runs of this length.
@@ -61,7 +62,8 @@ def template_runs(spark: SparkSession, templates: dict[str, tuple[str, str]]) ->
         k = RUN if len(starts) >= RUN else SHORT_RUN
         for at, run in enumerate(run_hashes(word_hashes(WORDS[data], starts, ends), k).view(np.int64).tolist()):
             rows.append((run, name, label, len(starts), k, at))
-    return spark.createDataFrame(rows, "run long, template string, label string, n_template int, k int, at int")
+    # Stored, as its size then tells Spark whether to broadcast it.
+    return stored(spark.createDataFrame(rows, "run long, template string, label string, n_template int, k int, at int").coalesce(1), "licenses")
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, str]] = PHRASES | NOTICES, share: float = SHARE) -> DataFrame:

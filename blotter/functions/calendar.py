@@ -56,3 +56,8 @@ def calendar_parts(ts: Column | str) -> dict[str, Column]:
 def is_weekend(day: Column | str, weekend_days=(6, 7, 1)) -> Column:
     """True for the weekend days, by default Friday, Saturday and Sunday."""
     return F.dayofweek(_col(day)).isin(*weekend_days)
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a zone-less time, for distances between times."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))

@@ -1,112 +1,30 @@
-"""Every named job, for the command line and for schedulers that run jobs by name."""
+"""Every named job, for the command line and for schedulers that run jobs by name.
+
+A job is a public function of the modules below that takes the session and the folder of raw tables.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import case_reports, incident_reports, indicator_reports, ingest, lake, profiles, records
+from blotter.plans import case_reports, incident_reports, indicator_reports, ingest, lake, outlook, profiles, records
 from blotter.plans import spatial_reports, trends
 from blotter.streaming import enrichment, incremental, latest_counts
 
-Job = Callable[..., DataFrame]
+MODULES = [case_reports, incident_reports, trends, outlook, indicator_reports, profiles, records, spatial_reports, ingest, lake,
+           enrichment, incremental, latest_counts]
+
+
+def is_job(function: object, module: object) -> bool:
+    return (inspect.isfunction(function) and function.__module__ == module.__name__ and not function.__name__.startswith("_")
+            and list(inspect.signature(function).parameters)[:2] == ["spark", "base_dir"])
+
 
-JOBS: dict[str, Job] = {
-    # case reports over crime-arrest pairs
-    "cases_by_district": case_reports.cases_by_district,
-    "arrests_by_district": case_reports.arrests_by_district,
-    "top_case_numbers": case_reports.top_case_numbers,
-    "felony_by_district": case_reports.felony_by_district,
-    "misdemeanor_by_district": case_reports.misdemeanor_by_district,
-    "avg_hardship_by_district": case_reports.avg_hardship_by_district,
-    "top_hardship_districts": case_reports.top_hardship_districts,
-    "avg_no_diploma_by_district": case_reports.avg_no_diploma_by_district,
-    "avg_income_by_district": case_reports.avg_income_by_district,
-    "avg_poverty_by_district": case_reports.avg_poverty_by_district,
-    "top_crime_types": case_reports.top_crime_types,
-    "top_crime_locations": case_reports.top_crime_locations,
-    "cases_by_race": case_reports.cases_by_race,
-    "cases_by_charge_type": case_reports.cases_by_charge_type,
-    "unique_cases_by_year": case_reports.unique_cases_by_year,
-    "approx_unique_cases_by_year": case_reports.approx_unique_cases_by_year,
-    "arrest_lag_by_district": case_reports.arrest_lag_by_district,
-    # exploration and trends
-    "incidents_by_type": incident_reports.incidents_by_type,
-    "incidents_by_community_area": incident_reports.incidents_by_community_area,
-    "incidents_by_district": incident_reports.incidents_by_district,
-    "incidents_by_year_month": incident_reports.incidents_by_year_month,
-    "incidents_by_year_month_weekday": incident_reports.incidents_by_year_month_weekday,
-    "incidents_by_weekday": incident_reports.incidents_by_weekday,
-    "incidents_by_month_of_year": incident_reports.incidents_by_month_of_year,
-    "top_arrest_races": incident_reports.top_arrest_races,
-    "top_charge_types": incident_reports.top_charge_types,
-    "arrests_by_year_month": incident_reports.arrests_by_year_month,
-    "log_monthly_arrests": incident_reports.log_monthly_arrests,
-    "count_labels": incident_reports.count_labels,
-    "district_count_scaled": incident_reports.district_count_scaled,
-    "top_type_share": incident_reports.top_type_share,
-    "arrest_rate_by_type": incident_reports.arrest_rate_by_type,
-    "monthly_resample_by_district": trends.monthly_resample_by_district,
-    "smoothed_monthly_by_type": trends.smoothed_monthly_by_type,
-    "weekend_vs_workday": trends.weekend_vs_workday,
-    "late_arrival_profile": trends.late_arrival_profile,
-    "district_year_over_year": trends.district_year_over_year,
-    # indicators
-    "area_crime_vs_indicators": indicator_reports.area_crime_vs_indicators,
-    "indicator_correlation": indicator_reports.indicator_correlation,
-    "district_profile": indicator_reports.district_profile,
-    "hardship_band_crime_counts": indicator_reports.hardship_band_crime_counts,
-    # profiles and records
-    "table_shape": profiles.table_shape,
-    "community_area_distinct_count": profiles.community_area_distinct_count,
-    "null_counts_long": profiles.null_counts_long,
-    "null_counts_wide": profiles.null_counts_wide,
-    "column_kinds": profiles.column_kinds,
-    "quality_filter_rejections": profiles.quality_filter_rejections,
-    "calendar_columns": profiles.calendar_columns,
-    "arrest_date_parse": profiles.arrest_date_parse,
-    "crime_record_dedup": records.crime_record_dedup,
-    "crime_quality_filter": records.crime_quality_filter,
-    "arrest_quality_filter": records.arrest_quality_filter,
-    "date_range_filter": records.date_range_filter,
-    "crime_arrest_pairs": records.crime_arrest_pairs,
-    "unmatched_arrests_by_year": records.unmatched_arrests_by_year,
-    # spatial
-    "density_grid": spatial_reports.density_grid,
-    "disadvantaged_area_join": spatial_reports.disadvantaged_area_join,
-    "disadvantaged_vs_other_areas": spatial_reports.disadvantaged_vs_other_areas,
-    "district_choropleth_table": spatial_reports.district_choropleth_table,
-    # loads and lake jobs
-    "crime_window_ingest": ingest.crime_window_ingest,
-    "arrest_window_ingest": ingest.arrest_window_ingest,
-    "crime_yearly_backfill": ingest.crime_yearly_backfill,
-    "arrest_yearly_backfill": ingest.arrest_yearly_backfill,
-    "batch_manifest": ingest.crime_batch_manifest,
-    "recent_window_refresh": ingest.recent_window_refresh,
-    "indicator_snapshot_refresh": ingest.indicator_snapshot_refresh,
-    "disadvantaged_area_refresh": ingest.disadvantaged_area_refresh,
-    "json_records_scan": lake.json_records_scan,
-    "crime_page_fetch": lake.crime_page_fetch,
-    "crime_record_upsert": lake.crime_record_upsert,
-    "batch_union": lake.batch_union,
-    "csv_round_trip": lake.csv_round_trip,
-    "monthly_trend_report": lake.monthly_trend_report,
-    "case_enrichment_build": lake.case_enrichment_build,
-    "district_results_publish": lake.district_results_publish,
-    "landed_batches_to_cases": lake.landed_batches_to_cases,
-    "crime_service_load": lake.crime_service_load,
-    "crime_record_history": records.crime_record_history,
-    "category_label_standards": records.category_label_standards,
-    "repeat_location_hotspots": spatial_reports.repeat_location_hotspots,
-    "remote_service_scan": lake.remote_service_scan,
-    # streaming
-    "crime_incremental_ingest": incremental.crime_incremental_ingest,
-    "arrest_incremental_ingest": incremental.arrest_incremental_ingest,
-    "streaming_district_counts": latest_counts.streaming_district_counts,
-    "streaming_monthly_counts": latest_counts.streaming_monthly_counts,
-    "streaming_case_enrichment": enrichment.streaming_case_enrichment,
-}
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function for module in MODULES for name, function in vars(module).items() if is_job(function, module)}
 
 
 def run_job(spark: SparkSession, name: str, base_dir: str, **parameters) -> DataFrame:

@@ -8,7 +8,7 @@ share a cell and pass the bounding-box test get the exact even-odd ring test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import bounding_box, point_in_polygons
@@ -17,6 +17,11 @@ from blotter.functions.geometry import bounding_box, point_in_polygons
 DEFAULT_CELL = 0.02
 
 
+def finite(coordinate: str) -> Column:
+    """Whether a coordinate is a number other than NaN and the infinities; false for NULL."""
+    return F.coalesce(F.abs(coordinate) < F.lit(float("inf")), F.lit(False))
+
+
 def grid_cells(df: DataFrame, x: str = "longitude", y: str = "latitude", size: float = 0.01,
                out_x: str = "cell_x", out_y: str = "cell_y") -> DataFrame:
     """Add integer grid cell coordinates ``floor(x / size)``, ``floor(y / size)``."""

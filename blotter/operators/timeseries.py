@@ -53,3 +53,17 @@ def daily_calendar_counts(df: DataFrame, time_col: str) -> DataFrame:
     span = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     grid = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     return grid.join(counts, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def weekly_counts(df: DataFrame, time_col: str, keys: list[str], out: str = "incident_count") -> DataFrame:
+    """Rows per key and week (``week_start`` is its Monday), gaps as 0.
+
+    Each key's calendar starts with its first week; all end with the latest week of any key.
+    """
+    counts = (df.filter(F.col(time_col).isNotNull()).groupBy(*keys, F.trunc(F.to_date(time_col), "week").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias(out)))
+    last = counts.agg(F.max("week_start")).scalar()
+    grid = (counts.groupBy(*keys).agg(F.min("week_start").alias("_first")).withColumn("_last", last)
+            .select(*keys, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week_start")))
+    return grid.join(counts, [*keys, "week_start"], "left").select(
+        *keys, "week_start", F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out))

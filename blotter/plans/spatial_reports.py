@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.near_repeats import near_repeats
 from blotter.operators.scaling import minmax_scale
-from blotter.operators.spatial import flag_points_in_areas, grid_cells
-from blotter.plans.prepared import PREPARED_SQL, arrests, crimes
+from blotter.operators.spatial import finite, flag_points_in_areas, grid_cells
+from blotter.plans.prepared import PREPARED_SQL, arrests, crimes, current_crimes
 from blotter.sources.geojson import parse_area_shapes
-from blotter.sources.tables import read_table
+from blotter.sources.tables import read_table, stored
 
 
 def density_grid(spark: SparkSession, base_dir: str, size: float = 0.01) -> DataFrame:
@@ -62,8 +63,7 @@ def repeat_location_hotspots(spark: SparkSession, base_dir: str, size: float = 0
     more; equal counts are hot together. Months are ranked by how many cells share a count,
     not cell by cell, so no month is sorted in one task.
     """
-    finite = F.abs("latitude").between(0, 1e9) & F.abs("longitude").between(0, 1e9)
-    located = crimes(spark, base_dir).filter(F.col("date").isNotNull() & finite)
+    located = crimes(spark, base_dir).filter(F.col("date").isNotNull() & finite("latitude") & finite("longitude"))
     month = F.year("date") * 12 + F.month("date") - 1
     counts = grid_cells(located, size=size).groupBy("cell_x", "cell_y", month.alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
     levels = counts.groupBy("_month", "_n").agg(F.count(F.lit(1)).alias("_cells"))
@@ -83,6 +83,24 @@ def repeat_location_hotspots(spark: SparkSession, base_dir: str, size: float = 0
                     F.make_date(F.floor(F.col("_last") / 12).cast("int"), F.col("_last") % 12 + 1, F.lit(1)).alias("latest_run_end")))
 
 
+def near_repeat_crimes(spark: SparkSession, base_dir: str, metres: float = 200, days: int = 14) -> DataFrame:
+    """Per crime type, how many crimes follow another of that type close by and soon after.
+
+    Types with many near repeats call for quick follow-up patrols. Offences of one case don't
+    count as repeats of each other; arrests don't matter.
+    """
+    facts = ["primary_type", "case_number", "date", "latitude", "longitude"]
+    located = current_crimes(spark, base_dir).select(*facts).dropna().filter(
+        finite("latitude") & finite("longitude"))
+    # Offences that agree in all of these are repeats or not together.
+    events = stored(located.groupBy(*facts).agg(F.count(F.lit(1)).alias("_n")), "near_repeats")
+    repeats = near_repeats(events, "primary_type", "case_number", "date", metres=metres, days=days)
+    return (events.select("primary_type", "_n", F.lit(0).alias("_repeats"))
+            .unionByName(repeats.select("primary_type", F.lit(0).alias("_n"), F.col("_n").alias("_repeats")))
+            .groupBy("primary_type").agg(F.sum("_n").alias("n_crimes"), F.sum("_repeats").alias("n_near_repeats"))
+            .withColumn("repeat_share", F.col("n_near_repeats") / F.col("n_crimes")).orderBy("primary_type"))
+
+
 # Reference SQL (DuckDB).
 DENSITY_GRID_SQL = PREPARED_SQL + """
 SELECT CAST(floor(longitude / 0.01) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_y,

@@ -136,10 +136,11 @@ def landed_batches(spark: SparkSession, lake_dir: str, dataset: str) -> DataFram
     return current_batches(spark, f"{lake}/landed/{dataset}", manifest, schema, "window_id")
 
 
-def _ingest_window(spark: SparkSession, base_dir: str, dataset: str, start, end, max_records,
-                   lake_dir: str | None) -> DataFrame:
+def land_window(spark: SparkSession, records: DataFrame, dataset: str, start: dt.datetime, end: dt.datetime,
+                max_records: int | None, lake_dir: str | None) -> DataFrame:
+    """Land the records of one closed window as a batch of their dataset; return its analysed columns."""
     time_col, key, columns = DATASETS[dataset]
-    rows = _rows(spark, base_dir, dataset).select(F.lit(window_key(start, end)).alias("window_id"), key, *columns)
+    rows = records.select(F.lit(window_key(start, end)).alias("window_id"), key, *columns)
     first, last = (F.lit(at.isoformat(" ")).cast("timestamp_ntz") for at in (start, end))
     batch = rows.filter(F.col(time_col).between(first, last))
     if max_records is not None:
@@ -155,14 +156,14 @@ def crime_window_ingest(spark: SparkSession, base_dir: str, start: dt.datetime =
 
     Returns the ten analysed columns of the rows as read back from the lake.
     """
-    return _ingest_window(spark, base_dir, "crimes", start, end, max_records, lake_dir)
+    return land_window(spark, _rows(spark, base_dir, "crimes"), "crimes", start, end, max_records, lake_dir)
 
 
 def arrest_window_ingest(spark: SparkSession, base_dir: str, start: dt.datetime = ARREST_WINDOW[0],
                          end: dt.datetime = ARREST_WINDOW[1], max_records: int | None = ARREST_WINDOW[2],
                          lake_dir: str | None = None) -> DataFrame:
     """Land one closed window of complete arrests (parsed times) as a replaceable batch."""
-    return _ingest_window(spark, base_dir, "arrests", start, end, max_records, lake_dir)
+    return land_window(spark, _rows(spark, base_dir, "arrests"), "arrests", start, end, max_records, lake_dir)
 
 
 def _backfill(spark: SparkSession, base_dir: str, dataset: str, lake_dir: str | None) -> tuple[DataFrame, DataFrame]:

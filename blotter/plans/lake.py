@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.batches import union_by_name_strict
@@ -13,15 +13,16 @@ from blotter.operators.joins import attach_indicators, crime_arrest_pairs
 from blotter.operators.quality import arrest_quality_filter, crime_quality_filter
 from blotter.operators.ranking import sort_desc, top_k
 from blotter.operators.timeseries import centered_mean, monthly_counts
-from blotter.operators.versions import latest_version, merge_latest, newer_versions
+from blotter.operators.versions import latest_version, merge_latest
 from blotter.plans import ingest, prepared
-from blotter.schemas import AREA_INDICATORS, ARREST_RECORDS, CRIME_ANALYSED, CRIME_COLUMNS, CRIME_REPORTS
+from blotter.schemas import AREA_INDICATORS, AREA_SHAPES, ARREST_RECORDS, CRIME_ANALYSED, CRIME_COLUMNS, CRIME_REPORTS
 from blotter.session import run_dir
 from blotter.sources import pages
 from blotter.sources.csv_files import read_csv, read_csv_strings, write_csv
-from blotter.sources.paged_service import read_service
-from blotter.sources.tables import read_table
-from blotter.sources.versioned import latest_version_path, next_version_path
+from blotter.sources.paged_service import read_service, read_service_features
+from blotter.sources.parted import PARTS, merge_parts, part_paths
+from blotter.sources.tables import read_table, stored
+from blotter.sources.versioned import next_version_path
 
 
 def _lake(spark: SparkSession, lake_dir: str | None, job: str) -> str:
@@ -39,27 +40,29 @@ def crime_page_fetch(spark: SparkSession, base_dir: str, max_records: int | None
     return pages.fetch_records(read_table(spark, base_dir, "crime_pages"), max_records, page_size)
 
 
-def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+def current_crimes_refresh(spark: SparkSession, base_dir: str, lake_dir: str | None = None, parts: int = PARTS) -> DataFrame:
+    """Merge all delivered crime records into the current crimes table; return the table.
+
+    With ``base_dir`` as ``lake_dir``, all reports on that folder read the table from then on
+    and don't sort out versions themselves. Run this after each delivery.
+    """
+    table_dir = f"{_lake(spark, lake_dir, 'current_crimes')}/current_crimes"
+    return merge_parts(spark, table_dir, read_table(spark, base_dir, "crime_reports"), CRIME_REPORTS, parts=parts)
+
+
+def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None = None, parts: int = PARTS) -> DataFrame:
     """Merge the records of the stored service pages into the current crimes table by id.
 
-    The current table lives in the lake as versioned folders
-    (``current_crimes/version=N``); a run reads the newest version (or, on the first
-    run, derives current crimes from the delivered rows), keeps the newest version
-    of every id (on equal versions the stored row stays; updates without an id are
-    dropped) and writes the next version, which readers then take. Merging the
-    same pages again writes nothing.
+    The table lives in the lake (``current_crimes``), split by a hash of the id; the first run
+    fills it from the delivered rows. Of every id the newest version stays (on equal versions
+    the stored row; updates without an id are dropped). Only parts with a new or newer record
+    are written again, so merging the same pages twice writes nothing.
     """
-    table_dir = f"{_lake(spark, lake_dir, 'crime_upsert')}/current_crimes"
-    current_path = latest_version_path(spark, table_dir)
-    current = (spark.read.schema(CRIME_REPORTS).parquet(current_path) if current_path
-               else prepared.current_crimes(spark, base_dir))
+    lake = _lake(spark, lake_dir, "crime_upsert")
     updates = json_records_scan(spark, base_dir).select(*CRIME_COLUMNS)
-    if current_path and newer_versions(current, updates).isEmpty():
-        return current
-    merged = merge_latest(current, updates)
-    out = next_version_path(spark, table_dir)
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(CRIME_REPORTS).parquet(out)
+    if not part_paths(spark, f"{lake}/current_crimes"):
+        updates = merge_latest(prepared.current_crimes(spark, base_dir), updates)
+    return merge_parts(spark, f"{lake}/current_crimes", updates, CRIME_REPORTS, parts=parts)
 
 
 def batch_union(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,12 +120,12 @@ def store_cases(spark: SparkSession, enriched: DataFrame, lake: str) -> DataFram
     enriched_path = next_version_path(spark, f"{lake}/enriched")
     version = enriched_path.rsplit("/", 1)[1]
     enriched.write.mode("errorifexists").parquet(enriched_path)
-    stored = spark.read.parquet(enriched_path)
+    written = spark.read.parquet(enriched_path)
     case_cols = ["case_number", "id", "date", "primary_type", "description", "location_description", "arrest",
                  "district", "community_area", "latitude", "longitude", "cb_no", "arrest_date", "race",
                  "charge_1_description", "charge_1_type", "charge_1_class"]
-    stored.select(*case_cols).write.mode("errorifexists").parquet(f"{lake}/cases/{version}")
-    return stored
+    written.select(*case_cols).write.mode("errorifexists").parquet(f"{lake}/cases/{version}")
+    return written
 
 
 def landed_batches_to_cases(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -173,50 +176,74 @@ SERVICE_DATASETS = {"crimes": (CRIME_REPORTS, "id"), "arrests": (ARREST_RECORDS,
 
 
 def remote_service_scan(spark: SparkSession, base_dir: str, dataset: str = "crimes", **options) -> DataFrame:
-    """Read crimes, arrests or indicators from the live service; ``base_dir`` is the address of its JSON endpoint.
+    """Read crimes, arrests, indicators or area shapes (``areas``) from the live service.
 
-    ``options`` are those of ``read_service``, such as ``headers`` with the keys of an account.
+    ``base_dir`` is the address of the dataset's JSON endpoint, for areas that of its GeoJSON
+    document. ``options`` are those of ``read_service``, such as ``headers`` with the keys of an account.
     """
+    if dataset == "areas":
+        return read_service_features(spark, base_dir, AREA_SHAPES, **options)
     schema, order = SERVICE_DATASETS[dataset]
     return read_service(spark, base_dir, schema, order, **options)
 
 
+def remote_window_load(spark: SparkSession, base_dir: str, dataset: str = "crimes", start: dt.datetime = ingest.CRIME_WINDOW[0],
+                       end: dt.datetime = ingest.CRIME_WINDOW[1], lake_dir: str | None = None, **options) -> DataFrame:
+    """Fetch one closed window of crimes or arrests from the live service and land it in the lake as one batch.
+
+    ``base_dir`` is the address of the dataset's endpoint and ``options`` are those of
+    ``read_service``. Only the window is asked for; the records are fetched once, tested like
+    those of other loads and stored with a manifest. Returns the analysed columns as landed.
+    """
+    time_col, _, columns = ingest.DATASETS[dataset]
+    window = f"{time_col} between '{start.isoformat(timespec='milliseconds')}' and '{end.isoformat(timespec='milliseconds')}'"
+    fetched = stored(remote_service_scan(spark, base_dir, dataset, where=window, **options), "service_load")
+    rows = crime_quality_filter(latest_version(fetched)) if dataset == "crimes" else arrest_quality_filter(fetched)
+    return ingest.land_window(spark, rows, dataset, start, end, None, lake_dir).select(*columns)
+
+
 def district_results(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The twelve published district, category and indicator results over enriched rows."""
-    def counted(*keys, name="n"):
-        return enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-    def mean(col, out, as_float=False):
-        v = F.col(col).cast("float").cast("double") if as_float else F.col(col).cast("double")
-        return enriched.groupBy("district").agg(F.avg(v).alias(out))
-
-    by_district = enriched.groupBy("district").agg(
-        F.count_if(F.col("charge_1_type") == "F").cast("bigint").alias("felony_cases"),
-        F.count_if(F.col("charge_1_type") == "M").cast("bigint").alias("misdemeanor_cases"),
-        F.count(F.lit(1)).alias("total_cases"))
-    arrests = enriched.groupBy("district").agg(
-        F.count(F.lit(1)).alias("total_crimes"), F.count_if(F.col("arrest")).cast("bigint").alias("arrest_count"),
-        F.count_if(~F.col("arrest")).cast("bigint").alias("non_arrest_count"))
+    """The twelve published district, category and indicator results over enriched rows.
+
+    One pass counts all groupings; its result, a row per group, is stored and each published
+    result is a part of it.
+    """
+    charge, number = F.col("charge_1_type"), F.count(F.lit(1))
+    keys = ["district", "case_number", "primary_type", "location_description", "race"]
+
+    def single(column: str) -> Column:
+        return F.col(column).cast("float").cast("double")
+
+    groups = stored(enriched.groupingSets([[key] for key in keys], *keys).agg(
+        F.array_position(F.array(*(F.grouping(key).cast("int") for key in keys)), F.lit(0)).alias("_set"), number.alias("n"),
+        F.count_if(charge == "F").alias("felony"), F.count_if(charge == "M").alias("misdemeanor"),
+        F.count_if("arrest").alias("arrested"), F.count_if(~F.col("arrest")).alias("at_large"),
+        F.avg(F.col("hardship_index").cast("double")).alias("avg_hardship_index"), F.max("hardship_index").alias("max_hardship_index"),
+        F.avg(single("percent_aged_25_without_high_school_diploma")).alias("avg_percent_aged_25_without_high_school_diploma"),
+        F.avg(single("per_capita_income_")).alias("avg_per_capita_income_")), "district_results")
+
+    def result(key: str, **columns: str) -> DataFrame:
+        return groups.filter(F.col("_set") == keys.index(key) + 1).select(key, *(F.col(source).alias(name) for name, source in columns.items()))
+
+    def as_is(name: str) -> DataFrame:
+        return result("district", **{name: name})
+
     return {
-        "cases_by_district": sort_desc(by_district, "total_cases", "district"),
-        "arrests_by_district": sort_desc(arrests, "total_crimes", "district"),
-        "top_case_numbers": top_k(counted("case_number", name="crime_incident_counts"),
-                                  "crime_incident_counts", 15, "case_number"),
-        "felony_by_district": sort_desc(enriched.filter(F.col("charge_1_type") == "F").groupBy("district")
-                                        .agg(F.count(F.lit(1)).alias("felony_count")), "felony_count", "district"),
-        "misdemeanor_by_district": sort_desc(enriched.filter(F.col("charge_1_type") == "M").groupBy("district")
-                                             .agg(F.count(F.lit(1)).alias("misdemeanor_count")),
+        "cases_by_district": sort_desc(result("district", felony_cases="felony", misdemeanor_cases="misdemeanor", total_cases="n"),
+                                       "total_cases", "district"),
+        "arrests_by_district": sort_desc(result("district", total_crimes="n", arrest_count="arrested", non_arrest_count="at_large"),
+                                         "total_crimes", "district"),
+        "top_case_numbers": top_k(result("case_number", crime_incident_counts="n"), "crime_incident_counts", 15, "case_number"),
+        "felony_by_district": sort_desc(result("district", felony_count="felony").filter("felony_count > 0"), "felony_count", "district"),
+        "misdemeanor_by_district": sort_desc(result("district", misdemeanor_count="misdemeanor").filter("misdemeanor_count > 0"),
                                              "misdemeanor_count", "district"),
-        "avg_hardship_by_district": mean("hardship_index", "avg_hardship_index"),
-        "top_hardship_districts": top_k(enriched.groupBy("district").agg(
-            F.max("hardship_index").alias("max_hardship_index")), "max_hardship_index", 10, "district"),
-        "avg_no_diploma_by_district": mean("percent_aged_25_without_high_school_diploma",
-                                           "avg_percent_aged_25_without_high_school_diploma", as_float=True),
-        "avg_income_by_district": mean("per_capita_income_", "avg_per_capita_income_", as_float=True),
-        "top_crime_types": top_k(counted("primary_type", name="crime_count"), "crime_count", 15, "primary_type"),
-        "top_crime_locations": top_k(counted("location_description", name="crime_count"), "crime_count", 15,
-                                     "location_description"),
-        "cases_by_race": sort_desc(counted("race", name="crime_count"), "crime_count", "race"),
+        "avg_hardship_by_district": as_is("avg_hardship_index"),
+        "top_hardship_districts": top_k(as_is("max_hardship_index"), "max_hardship_index", 10, "district"),
+        "avg_no_diploma_by_district": as_is("avg_percent_aged_25_without_high_school_diploma"),
+        "avg_income_by_district": as_is("avg_per_capita_income_"),
+        "top_crime_types": top_k(result("primary_type", crime_count="n"), "crime_count", 15, "primary_type"),
+        "top_crime_locations": top_k(result("location_description", crime_count="n"), "crime_count", 15, "location_description"),
+        "cases_by_race": sort_desc(result("race", crime_count="n"), "crime_count", "race"),
     }
 
 
@@ -227,10 +254,10 @@ def district_results_publish(spark: SparkSession, base_dir: str, lake_dir: str |
     a single headed CSV file. Returns one row per result: its name, row count and path.
     """
     lake = _lake(spark, lake_dir, "district_results")
-    stored = case_enrichment_build(spark, base_dir, lake)
+    enriched = case_enrichment_build(spark, base_dir, lake)
     results_dir = next_version_path(spark, f"{lake}/results")
     written = []
-    for name, df in district_results(stored).items():
+    for name, df in district_results(enriched).items():
         path = f"{results_dir}/{name}"
         write_csv(df, path, single_file=True)
         written.append((name, path))

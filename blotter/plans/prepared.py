@@ -17,7 +17,8 @@ from blotter.operators.joins import attach_indicators, crime_arrest_pairs
 from blotter.operators.quality import (arrest_quality_filter, arrest_rules, crime_quality_filter, parse_arrest_times,
                                        passes)
 from blotter.operators.versions import latest_version
-from blotter.schemas import CRIME_COLUMNS, INDICATOR_COLUMNS
+from blotter.schemas import CRIME_COLUMNS, CRIME_REPORTS, INDICATOR_COLUMNS
+from blotter.sources.parted import read_parts
 from blotter.sources.tables import read_table
 
 
@@ -30,7 +31,14 @@ def parse_indicators(area_indicators: DataFrame) -> DataFrame:
 
 
 def current_crimes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest version (greatest ``updated_on``) of every crime record."""
+    """The latest version (greatest ``updated_on``) of every crime record.
+
+    Where the folder has a maintained ``current_crimes`` table, that is read. Otherwise the
+    versions are told apart anew, which shuffles all deliveries.
+    """
+    maintained = read_parts(spark, f"{base_dir.rstrip('/')}/current_crimes", CRIME_REPORTS)
+    if maintained is not None:
+        return maintained.select(*CRIME_COLUMNS)
     return latest_version(read_table(spark, base_dir, "crime_reports")).select(*CRIME_COLUMNS)
 
 

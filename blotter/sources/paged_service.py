@@ -3,16 +3,18 @@
 The service answers ``$limit``/``$offset`` page requests with a JSON array of
 records (text values keyed by column name), ``$select`` for columns, ``$where``
 for filters and ``$order`` for a stable order; an empty array ends the data.
-This source plans the page offsets on the driver (from ``max_records`` or one
-count request) and reads disjoint page ranges in parallel tasks. Each page is
-retried a bounded number of times; a page that never succeeds fails the task,
-and so the job, instead of returning partial data. With
+This source counts the records with one request, plans ranges of them on the driver
+and reads the ranges in parallel tasks. Each page is retried a bounded number of times;
+a page that never succeeds, or a range with fewer records than counted, fails the task,
+and so the job, instead of returning partial data. A service may answer with shorter pages
+than asked for. Area shapes come as one GeoJSON document, read by one task. With
 ``spark.sql.python.filterPushdown.enabled`` set, comparisons on text, boolean and time columns are sent
 to the service as ``$where`` text and not re-evaluated by Spark.
 
 The fetcher is pluggable: any picklable callable taking a request dict
 (``url, limit, offset, order, select, where, count, timeout, headers``) and returning
-the decoded JSON array. The default speaks HTTP.
+the decoded JSON array, or for a request with ``document`` the decoded document. The
+default speaks HTTP.
 
 The module imports only the standard library and PySpark, so its classes can be
 shipped to Python workers by value.
@@ -38,9 +40,9 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 Fetcher = Callable[[dict], list]
 
 
-def http_fetch(request: dict) -> list:
-    """GET one page (or a count) from a JSON endpoint paged with $limit and $offset."""
-    params = {"$limit": request["limit"], "$offset": request["offset"]}
+def http_fetch(request: dict) -> list | dict:
+    """GET one page (or a count) from a JSON endpoint paged with $limit and $offset, or a whole document."""
+    params = {} if request.get("document") else {"$limit": request["limit"], "$offset": request["offset"]}
     if request.get("count"):
         params = {"$select": "count(*) AS count"}
     else:
@@ -106,7 +108,7 @@ def _convert(value, dtype):
 
 
 class PageRange(InputPartition):
-    """Page offsets ``[start, stop)`` read by one task."""
+    """Records ``[start, stop)`` of the service's order, read by one task."""
 
     def __init__(self, start: int, stop: int):
         super().__init__((start, stop))
@@ -146,37 +148,46 @@ class PagedServiceReader(DataSourceReader):
         return []
 
     def partitions(self):
-        total = self.max_records
-        if total is None:
-            answer = self._fetch(self._request(0, 1, count=True))
-            if not answer:
-                raise RuntimeError("the service did not answer how many records there are")
-            total = int(answer[0]["count"])
-        pages = max(1, math.ceil(total / self.page_size))
-        self.total = total
-        step = self.pages_per_task
-        return [PageRange(p * self.page_size, min(pages, p + step) * self.page_size)
-                for p in range(0, pages, step)]
+        answer = self._fetch(self._request(0, 1, count=True))
+        if not answer:
+            raise RuntimeError("the service did not answer how many records there are")
+        total = int(answer[0]["count"])
+        if self.max_records is not None:
+            total = min(total, self.max_records)
+        step = self.page_size * self.pages_per_task
+        return [PageRange(start, min(start + step, total)) for start in range(0, total, step)] or [PageRange(0, 0)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        fields = self.schema.fields
-        cap = self.max_records
-        for offset in range(partition.start, partition.stop, self.page_size):
-            limit = self.page_size if cap is None else min(self.page_size, cap - offset)
-            if limit <= 0:
-                return
-            records = self._fetch(self._request(offset, limit))
+        offset = partition.start
+        while offset < partition.stop:
+            limit = min(self.page_size, partition.stop - offset)
+            records = self._fetch(self._request(offset, limit))[:limit]
             if not records:
-                # Under a cap the scan may ask past the last record; a counted page must not be empty.
-                if cap is None and self.total > 0:
-                    raise RuntimeError(f"page at offset {offset} is empty although the service counted {self.total} records")
-                return
+                raise RuntimeError(f"the page at offset {offset} is empty although the service counted at least {partition.stop} records")
             for record in records:
-                yield tuple(_convert(record.get(f.name), f.dataType) for f in fields)
+                yield tuple(_convert(record.get(f.name), f.dataType) for f in self.schema.fields)
+            offset += len(records)
             if self.delay:
                 time.sleep(self.delay)
 
 
+class FeatureReader(PagedServiceReader):
+    """The features of one GeoJSON document: place in the document, properties, geometry type and coordinates as text."""
+
+    def partitions(self):
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        document = self._fetch(self._request(0, 0) | {"document": True, "order": None, "select": None})
+        if not isinstance(document, dict) or "features" not in document:
+            raise RuntimeError("the service did not answer with a GeoJSON feature collection")
+        for place, feature in enumerate(document["features"]):
+            geometry = feature.get("geometry") or {}
+            coordinates = geometry.get("coordinates")
+            yield (place, json.dumps(feature.get("properties") or {}), geometry.get("type"),
+                   None if coordinates is None else json.dumps(coordinates))
+
+
 class FilteringPagedServiceReader(PagedServiceReader):
     """The reader with filter pushdown, for sessions that enable Python filter pushdown."""
 
@@ -192,10 +203,8 @@ class FilteringPagedServiceReader(PagedServiceReader):
 
 
 def service_source(fetcher: Fetcher = http_fetch, default_schema: StructType | None = None,
-                   pushdown: bool = False) -> type:
+                   reader_class: type[PagedServiceReader] = PagedServiceReader) -> type:
     """A data source class bound to a fetcher (and optionally a default schema)."""
-    reader_class = FilteringPagedServiceReader if pushdown else PagedServiceReader
-
     class PagedServiceDataSource(DataSource):
         @classmethod
         def name(cls):
@@ -222,12 +231,26 @@ def read_service(spark: SparkSession, url: str, schema: StructType, order: str,
     Filters on the result are sent to the service when the session sets
     ``spark.sql.python.filterPushdown.enabled``.
     """
+    pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false").lower() == "true"
+    return _load(spark, url, schema, fetcher, FilteringPagedServiceReader if pushdown else PagedServiceReader, order=order, **options)
+
+
+def read_service_features(spark: SparkSession, url: str, schema: StructType, fetcher: Fetcher = http_fetch, **options) -> DataFrame:
+    """Read the features of an endpoint that answers with one GeoJSON document.
+
+    ``schema`` names the four columns: the feature's place in the document (long), and its
+    properties, geometry type and coordinates (text; NULL without geometry). Options as in
+    ``read_service``, without those on pages.
+    """
+    return _load(spark, url, schema, fetcher, FeatureReader, order="none", **options)
+
+
+def _load(spark: SparkSession, url: str, schema: StructType, fetcher: Fetcher, reader_class: type, **options) -> DataFrame:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false").lower() == "true"
-    spark.dataSource.register(service_source(fetcher, schema, pushdown))
-    reader = spark.read.format("paged_service").schema(schema).option("url", url).option("order", order)
+    spark.dataSource.register(service_source(fetcher, schema, reader_class))
+    reader = spark.read.format("paged_service").schema(schema).option("url", url)
     for key, value in options.items():
         if value is not None:
             reader = reader.option(key, json.dumps(value) if isinstance(value, dict) else str(value))

@@ -27,13 +27,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Version folder names of a table, oldest first."""
-    hpath, fs = _fs(spark, table_dir)
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that begin with ``prefix``, in order."""
+    hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Version folder names of a table, oldest first."""
+    return child_folders(spark, table_dir, VERSION_PREFIX)
 
 
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:

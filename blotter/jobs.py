@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import case_reports, incident_reports, indicator_reports, ingest, lake, outlook, profiles, records
 from blotter.plans import spatial_reports, trends
-from blotter.streaming import enrichment, incremental, latest_counts
+from blotter.streaming import enrichment, incremental, latest_counts, place_runs
 
 MODULES = [case_reports, incident_reports, trends, outlook, indicator_reports, profiles, records, spatial_reports, ingest, lake,
-           enrichment, incremental, latest_counts]
+           enrichment, incremental, latest_counts, place_runs]
 
 
 def is_job(function: object, module: object) -> bool:

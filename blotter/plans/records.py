@@ -80,6 +80,30 @@ def crime_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
                         .otherwise(F.array_compact(changed))).drop("_before"))
 
 
+def case_record_at_arrest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each crime record said at the time of an arrest, and from when on it showed an arrest.
+
+    One row per crime-arrest pair. The version valid at the arrest is joined as of that time;
+    a record that came later than the arrest has none (NULL values). ``shown_from`` is the time
+    of the arrest if that version shows an arrest, otherwise when a later one first did.
+    """
+    said = ["primary_type", "description", "location_description", "arrest"]
+    backwards = Window.partitionBy("id").orderBy(F.desc("updated_on")).rowsBetween(Window.unboundedPreceding, 0)
+    versions = crime_record_history(spark, base_dir).select(
+        "id", "version", *said, "updated_on", "valid_to", F.min(F.when(F.col("arrest"), F.col("updated_on"))).over(backwards).alias("_next_shown"))
+    # The time before the first version is an interval of its own, so that every arrest falls in exactly one.
+    unknown = versions.filter("version = 1").select(
+        "id", *(F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in ("version", *said, "updated_on")),
+        F.col("updated_on").alias("valid_to"), "_next_shown")
+    spans = versions.unionByName(unknown).withColumnRenamed("id", "_id").withColumnsRenamed({"arrest": "_arrest"})
+    pairs = prepared.cases(spark, base_dir).select("id", "cb_no", "arrest_date")
+    at = F.col("arrest_date")
+    valid = (F.col("updated_on").isNull() | (F.col("updated_on") <= at)) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    return pairs.join(spans, (F.col("id") == F.col("_id")) & valid).select(
+        "id", "cb_no", "arrest_date", "version", "primary_type", "description", "location_description", F.col("_arrest").alias("arrest"),
+        F.when(F.col("_arrest"), at).otherwise(F.col("_next_shown")).alias("shown_from"))
+
+
 def category_label_standards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One standard label for all spellings of a crime type, place, race or charge type.
 
@@ -103,6 +127,15 @@ DATE_RANGE_FILTER_SQL = PREPARED_SQL + """
 SELECT * FROM current_crimes WHERE date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-11-27 00:00:00'
 """
 
+CASE_RECORD_AT_ARREST_SQL = PREPARED_SQL + """
+, versions AS (SELECT *, row_number() OVER w AS version, lead(updated_on) OVER w AS valid_to
+               FROM (SELECT DISTINCT ON (id, updated_on) * FROM crime_reports) WINDOW w AS (PARTITION BY id ORDER BY updated_on))
+SELECT c.id, c.cb_no, c.arrest_date, CAST(v.version AS INTEGER) AS version, v.primary_type, v.description, v.location_description, v.arrest,
+       CASE WHEN v.arrest THEN c.arrest_date ELSE (SELECT min(l.updated_on) FROM versions l
+            WHERE l.id = c.id AND l.arrest AND l.updated_on > c.arrest_date) END AS shown_from
+FROM cases c LEFT JOIN versions v ON v.id = c.id AND v.updated_on <= c.arrest_date AND (v.valid_to IS NULL OR c.arrest_date < v.valid_to)
+"""
+
 UNMATCHED_ARRESTS_BY_YEAR_SQL = PREPARED_SQL + """
 SELECT CAST(year(arrest_date) AS INTEGER) AS year, count(*) AS n_arrests,
        count(*) FILTER (WHERE case_number NOT IN (SELECT case_number FROM crimes)) AS n_unmatched

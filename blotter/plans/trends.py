@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import is_weekend, month_start
+from blotter.functions.calendar import is_weekend, month_start, wall_micros, year_month_key
 from blotter.operators.timeseries import centered_mean, daily_calendar_counts, monthly_counts
 from blotter.plans.prepared import PREPARED_SQL, crimes, current_crimes
+from blotter.session import run_dir
+from blotter.sources.versioned import next_version_path
 
 
 def monthly_resample_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,6 +44,31 @@ def late_arrival_profile(spark: SparkSession, base_dir: str, late_after_days: in
     return out.orderBy("month")
 
 
+# Sketches of this size keep ranks within half a percent.
+SKETCH_SIZE = 800
+
+
+def correction_delay_percentiles(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """How long after a crime its record last changed, as percentiles per month, year and overall.
+
+    Shows how far back reloads must reach. Each month's delays are summarised in a quantile
+    sketch and stored (``delay_summaries`` in the lake); longer periods merge the sketches of
+    their months, so no delay is read twice. Delays are in days of 24 hours and may be negative.
+    """
+    delay = (wall_micros("updated_on") - wall_micros("date")) / 86_400_000_000
+    months = (current_crimes(spark, base_dir).filter(F.col("date").isNotNull())
+              .groupBy(year_month_key("date").alias("period"))
+              .agg(F.count(F.lit(1)).alias("n_rows"), F.kll_sketch_agg_double(delay, SKETCH_SIZE).alias("delays")))
+    path = next_version_path(spark, f"{(lake_dir or run_dir(spark, 'correction_delays')).rstrip('/')}/delay_summaries")
+    months.write.parquet(path)
+    stored = spark.read.schema(months.schema).parquet(path)
+    periods = F.explode(F.array(F.col("period"), F.substring("period", 1, 4), F.lit("all"))).alias("period")
+    merged = stored.select(periods, "n_rows", "delays").groupBy("period").agg(
+        F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_double("delays", SKETCH_SIZE).alias("delays"))
+    return merged.select("period", "n_rows", *(
+        F.kll_sketch_get_quantile_double("delays", F.lit(p / 100)).alias(f"p{p}_days") for p in (50, 90, 99))).orderBy("period")
+
+
 # Reference SQL (DuckDB).
 MONTHLY_RESAMPLE_BY_DISTRICT_SQL = PREPARED_SQL + """
 , counts AS (SELECT district, date_trunc('month', date) AS m, count(*) AS n FROM crimes

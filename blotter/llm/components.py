@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.tables import stored
 
 
 def _contract(edges: DataFrame, small: bool) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import component_roots
-from .tables import stored
+from ..sources.tables import stored
 
 SHINGLE = 3
 DISTANCE = 2
@@ -70,7 +70,8 @@ def fingerprint(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.
             if held > HASHES:
                 flush()
         flush()
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(prints).view(np.int64))], ["doc_id", "fingerprint"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(np.concatenate(prints).view(np.int64))],
+                                         ["doc_id", "text_hash", "fingerprint"])
 
 
 def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,20 +106,22 @@ def near_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, text_hash, fingerprint, component_id, component) for every row of ``docs`` (doc_id, text).
 
     Words are split at white space and A-Z lower-cased. A fingerprint bit is set if it is set
     in over half of the hashed shingles, repeats included; a text of fewer words is one
     shingle, and one without words (NULL too) has fingerprint 0. component_id is the smallest
     doc_id that links of at most ``distance`` differing bits reach; rows without doc_id take
-    part and are never the smallest, unless all are NULL.
+    part and are never the smallest, unless all are NULL. Where ids repeat, unlike texts can
+    share a component_id; ``component``, a fingerprint, then still tells their groups apart.
+    text_hash is the text's xxHash64.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: fingerprint(batches, shingle), "doc_id long, fingerprint long"), "fingerprints")
+    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        lambda batches: fingerprint(batches, shingle), "doc_id long, text_hash long, fingerprint long"), "fingerprints")
     kinds = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = component_roots(near_fingerprints(prints, distance))
     rooted = kinds.join(roots, kinds.fingerprint == roots.node, "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.join(ids, "root").select("fingerprint", "component_id", F.col("root").alias("component"))
+    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "component")

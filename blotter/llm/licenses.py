@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .arrays import run_hashes, text_slices, word_hashes, word_spans
 from .contamination import PLAIN
 from .license_texts import NOTICES, PHRASES
-from .tables import stored
+from ..sources.tables import stored
 
 RUN = 5
 # Templates of fewer than RUN words are found by runs of this length.

@@ -22,6 +22,7 @@ from .arrays import text_slices, word_hashes, word_spans
 from .lstm import Labeller, classify, train
 
 SAMPLE = 200
+LONGEST = 200_000
 VARIANTS = 2
 PATH_SIZE, WORD_SIZE = 96, 24
 
@@ -129,7 +130,7 @@ def variant(page: list[Block], texts: list[Block], rng: np.random.Generator) ->
 
     for _ in range(rng.integers(4)):
         other(outer)
-    for _, text, share in page[:200]:
+    for _, text, share in page:
         out.append((((*content, *pick(LEAVES).split()), text, share), True))
         if rng.random() < 0.08:
             other(content)
@@ -166,15 +167,15 @@ def extract(batches: Iterator[pa.RecordBatch], model: Labeller | None) -> Iterat
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(texts, pa.string())], [*names, "text"])
 
 
-def main_text(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def main_text(pages: DataFrame, sample: int = SAMPLE, longest: int = LONGEST) -> DataFrame:
     """``pages`` (page_id, html, any others) with ``text``, the page's main text, in place of html.
 
     Character references are decoded, white space within a block becomes one blank, blocks are
     joined by line ends. The labeller is trained first, on at most ``sample`` pages chosen by
-    hash. NULL and empty pages have an empty text; a column named text is replaced.
+    hash, of each at most its first ``longest`` characters; it then reads all pages whole. NULL and empty pages have an empty text; a column named text is replaced.
     """
     pages = pages.drop("text")
-    chosen = pages.where("length(html) > 0").select("page_id", "html").orderBy(F.xxhash64("page_id"), "html").limit(sample)
+    chosen = pages.where("length(html) > 0").select("page_id", F.left("html", F.lit(longest)).alias("html")).orderBy(F.xxhash64("page_id"), "html").limit(sample)
     model = fit([row.html for row in chosen.toLocalIterator()])
     kept = [f for f in pages.schema.fields if f.name != "html"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "text string"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.tables import stored
 
 FANOUT_BITS = 4
 FANOUT = 1 << FANOUT_BITS

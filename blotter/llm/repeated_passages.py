@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import mix, run_hashes, text_slices, word_hashes, word_spans
-from .tables import stored
+from ..sources.tables import stored
 
 WINDOW = 20
 ANCHOR = 8
@@ -84,10 +84,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
     return whole.unionByName(parts.select("doc_id", "place", F.lit(1).alias("n")))
 
 
-def cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Take the words of the listed windows out of each text; the rest stays as it was written."""
+def cut(batches: Iterator[pa.RecordBatch], window: int, listed: str) -> Iterator[pa.RecordBatch]:
+    """Take the words of the windows in the column ``listed`` out of each text; the rest stays as it was written."""
     for batch in batches:
-        places, texts, words, gone = batch["places"].to_pylist(), [], [], []
+        places, texts, words, gone = batch[listed].to_pylist(), [], [], []
         for row, end, data, offsets in text_slices(batch["text"]):
             starts, ends, first = word_spans(data, offsets)
             raw = data.tobytes()
@@ -109,10 +109,10 @@ def cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBat
                 till = np.append(starts[a:b], offsets[k + 1])
                 texts.append(b"".join(raw[starts[a + s]:till[e]] for s, e in turn).decode())
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in batch.schema.names if c not in ("text", "places")),
+            [*(batch[c] for c in batch.schema.names if c not in ("text", listed)),
              pa.array([t if m else None for t, m in zip(texts, batch["text"].is_valid().to_pylist())], pa.string()),
              pa.array(words, pa.int64()), pa.array(gone, pa.int64())],
-            [*(c for c in batch.schema.names if c not in ("text", "places")), "text", "n_words", "n_removed"])
+            [*(c for c in batch.schema.names if c not in ("text", listed)), "text", "n_words", "n_removed"])
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -129,10 +129,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int =
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     tag = F.xxhash64("text").bitwiseAND((1 << TAG_BITS) - 1)
     found = repeated_windows(docs.select(key.alias("doc_id"), tag.alias("tag"), "text"), window, anchor)
+    # Names that no column of the documents has.
+    own_id, own_tag, listed = (name + "_" * max(map(len, docs.columns)) for name in ("id", "tag", "places"))
     # Start of the windows and their number (at most the anchor choices, so under 256) in one long.
-    places = found.groupBy(F.col("doc_id").alias("_id"), F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias("_tag")).agg(
-        F.collect_list(F.shiftright("place", TAG_BITS) * 256 + F.col("n")).alias("places"))
-    joined = docs.join(places, (key == F.col("_id")) & (tag == F.col("_tag")), "left").drop("_id", "_tag")
+    places = found.groupBy(F.col("doc_id").alias(own_id), F.col("place").bitwiseAND((1 << TAG_BITS) - 1).alias(own_tag)).agg(
+        F.collect_list(F.shiftright("place", TAG_BITS) * 256 + F.col("n")).alias(listed))
+    joined = docs.join(places, (key == F.col(own_id)) & (tag == F.col(own_tag)), "left")
     kinds = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds), "text string, n_words long, n_removed long"])
-    return joined.select(*(f"`{f.name}`" for f in kinds), "text", "places").mapInArrow(lambda batches: cut(batches, window), schema)
+    return joined.select(*(f"`{f.name}`" for f in kinds), "text", listed).mapInArrow(lambda batches: cut(batches, window, listed), schema)

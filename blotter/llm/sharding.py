@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.tables import stored
 
 DIGITS = 12
 SALTS = 1024

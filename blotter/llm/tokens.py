@@ -36,8 +36,8 @@ class Pieces(dict[str, bytes]):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        # Names of special tokens inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        # Names of special tokens become their ids wherever they stand, also across cuts.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
         self.letters = {ord(c): "".join(self.split(c)) for c in LETTERS}
         self.plain_ascii = all(self.letters[ord(c)] == c for c in LETTERS if c.isascii())
@@ -81,9 +81,9 @@ def encode(known: Pieces, text: str) -> bytes:
 
     No token runs from a word into the blank after it, so a text's ids are those of its pieces
     in order. A text is cut before each blank and line end that stands alone, and before whole
-    runs of them otherwise; texts with other white space are not cut.
+    runs of them otherwise; texts with other white space or with a special token are not cut.
     """
-    if any(blank in text for blank in OTHER_BLANKS):
+    if any(blank in text for blank in OTHER_BLANKS) or any(name in text for name in known.special):
         parts = [text]
     elif any(run in text for run in BLANK_RUNS):
         parts = PIECES.findall(text)

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from ..sources.tables import stored
 
 DAMPING = 0.85
-TOLERANCE = 1e-4
-ROUNDS = 30
+TOLERANCE = 1e-3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
@@ -37,11 +36,11 @@ def host_links(pages: DataFrame) -> DataFrame:
         "source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def host_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> DataFrame:
+def host_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """(host, trust, distrust) from ``links`` (source, target, n) and ``seeds`` (host, trusted boolean).
 
-    Each kind of seed shares a weight of 1. Ranks are iterated until all hosts together change
-    by less than ``tolerance``, or for ``rounds`` passes.
+    Each kind of seed shares a weight of 1. Passes go on until no rank changes by more than
+    ``tolerance`` of itself, so also while one reaches a new host, however far from any seed.
     """
     sizes = seeds.groupBy("trusted").agg(F.count("*").alias("seeds"))
     start = stored(seeds.join(F.broadcast(sizes), "trusted").select("trusted", "host", (1 / F.col("seeds")).alias("seed")), "ranks")
@@ -50,15 +49,16 @@ def host_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tol
     out = both.groupBy("trusted", "source").agg(F.sum("n").alias("all"))
     edges = stored(both.join(out, ["trusted", "source"]).select("trusted", F.col("source").alias("host"), "target", (F.col("n") / F.col("all")).alias("share")), "ranks")
     ranks = start.select("trusted", "host", F.col("seed").alias("rank"))
-    for _ in range(rounds):
+    while True:
         moved = edges.join(ranks, ["trusted", "host"]).select("trusted", F.col("target").alias("host"), (damping * F.col("share") * F.col("rank")).alias("rank"))
         given = start.select("trusted", "host", ((1 - damping) * F.col("seed")).alias("rank"))
         new = given.unionByName(moved).groupBy("trusted", "host").agg(F.sum("rank").alias("rank"))
-        old = ranks.select("trusted", "host", (-F.col("rank")).alias("rank"))
         new = stored(new, "ranks")
-        change = new.unionByName(old).groupBy("trusted", "host").agg(F.abs(F.sum("rank")).alias("d")).agg(F.sum("d")).first()[0] or 0
+        both_passes = new.withColumn("before", F.lit(0.0)).unionByName(ranks.select("trusted", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before")))
+        change = both_passes.groupBy("trusted", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")).agg(
+            F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
         ranks = new
-        if change < tolerance:
+        if change is None or change <= tolerance:
             break
     return ranks.groupBy("host").agg(F.coalesce(F.sum(F.when(F.col("trusted"), F.col("rank"))), F.lit(0.0)).alias("trust"),
                                      F.coalesce(F.sum(F.when(~F.col("trusted"), F.col("rank"))), F.lit(0.0)).alias("distrust"))

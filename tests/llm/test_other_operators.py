@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from blotter.llm import main_text, nearest, sharding, toxicity, url_filter
 
@@ -76,13 +77,42 @@ def test_nearest_vectors_over_many_lists(spark):
     vectors = np.random.default_rng(5).normal(size=(6000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
-    found = {(r.query_id, r.vec_id) for r in nearest.nearest(table, table.where("vec_id % 100 = 0"), list_size=15).collect()}
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(
+        table, table.where("vec_id % 100 = 0"), list_size=15, copy_ratio=1.15, read_ratio=1.6).collect()}
     close = vectors[::100] @ vectors.T
     close[np.arange(60), np.arange(0, 6000, 100)] = -1
     best = {(100 * k, int(v)) for k, row in enumerate(close) for v in np.argsort(-row)[:5]}
     assert len(found & best) >= 0.95 * len(best)
 
 
+def test_graph_walk_finds_all_lists_within_the_ratio():
+    rng = np.random.default_rng(3)
+    graph = nearest.fit(nearest.unit(rng.normal(size=(3000, 8))), 300)
+    vectors = nearest.unit(rng.normal(size=(200, 8)))
+    batch = pa.RecordBatch.from_pydict({"vector": pa.array(vectors.tolist(), pa.list_(pa.float64())), "vec_id": pa.array(range(200))})
+    found = defaultdict(set)
+    for part in nearest.assign(iter([batch]), graph, 1.6, 300, None):
+        for one, own in zip(part["list"].to_pylist(), part["vec_id"].to_pylist()):
+            found[own].add(one)
+    distance = np.sqrt(2 - 2 * vectors @ graph.centroids.T)
+    within = [set(np.flatnonzero(row <= 1.6 * row.min())) for row in distance]
+    assert max(map(len, within)) > nearest.BEAM > min(map(len, within))
+    assert sum(len(found[k] & own) for k, own in enumerate(within)) >= 0.98 * sum(map(len, within))
+    assert all(found[k] <= own for k, own in enumerate(within))
+
+
+def test_many_vectors_under_one_id_count_once(spark):
+    rows = [(1, [1.0, 0.01 * k]) for k in range(50)] + [(k, [1.0, float(k)]) for k in range(2, 9)]
+    table = spark.createDataFrame([*rows, (0, [1.0, 0.0])], "vec_id long, embedding array<float>")
+    found = sorted(nearest.nearest(table, table.where("vec_id = 0")).collect(), key=lambda r: r["rank"])
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5] and found[0].score == 1
+
+
+def test_no_vectors(spark):
+    table = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest.nearest(table, table).count() == 0
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T{0}</title><style>p{{}}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav><div class="ad">Buy {0}</div>'
             "<article><h1>Head {0}</h1><p>First &amp; <b>bold<br>\n text {0}.<p>Second text.</article><footer>&copy; us</footer></body></html>")

@@ -57,6 +57,13 @@ def test_passages_around_a_common_run_are_told_apart(spark):
     assert {r.doc_id: r.n_removed for r in repeated_passages.drop_repeated_passages(docs).collect()} == {1: 0, 2: 0, 3: 20}
 
 
+def test_passages_beside_columns_of_any_name(spark):
+    text = " ".join(map(str, range(25)))
+    docs = spark.createDataFrame([(1, text, 1, "a", "b"), (2, text, 2, "c", "d")], "doc_id long, text string, places int, _id string, _tag string")
+    found = repeated_passages.drop_repeated_passages(docs).collect()
+    assert {(r.places, r["_id"], r["_tag"], r.n_removed) for r in found} == {(1, "a", "b", 0), (2, "c", "d", 25)}
+
+
 def test_near_copy_groups(spark, rows):
     prints = []
     for _, text, _ in rows:
@@ -114,8 +121,7 @@ def test_simple8b_round_trip(ids):
 def test_pieces_encode_like_whole_texts(name, rows):
     spec = tokenizer_spec(name)
     whole = Tokenizer.from_str(spec)
-    whole.encode_special_tokens = True
-    odd = ["a \t b", " \n\n x y", "it's  İΩ <|endoftext|>\x00.", "été, µ"]
+    odd = ["a \t b", " \n\n x y", "it's  İΩ <|endoftext|>\x00.", "end <|endoftext|> of <|endoftext|>text", "a<s> b</s> <unk><pad>", "été, µ"]
     for text in [*odd, *(r[1] or "" for r in rows)]:
         assert np.frombuffer(encode(pieces(spec), text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 

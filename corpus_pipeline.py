@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import contamination, fingerprints, packing, repeated_passages, toxicity
-from blotter.llm.tables import stored
+from blotter.sources.tables import stored
 from blotter.llm.tokens import tokenizer_spec
 
 
@@ -22,13 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies.
+    """Keep one document of every group of near copies: the one with the smallest id, ids before none.
 
-    Of rows that share that id, only one stays; rows without id stay only if their whole group has none.
+    Unlike texts that share an id are in groups of their own, so each stays.
     """
-    groups = fingerprints.simhash_groups(docs)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = fingerprints.simhash_groups(docs).groupBy("component").agg(F.min(row).alias("row")).select(
+        F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_text"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

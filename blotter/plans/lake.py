@@ -13,14 +13,14 @@ from blotter.operators.joins import attach_indicators, crime_arrest_pairs
 from blotter.operators.quality import arrest_quality_filter, crime_quality_filter
 from blotter.operators.ranking import sort_desc, top_k
 from blotter.operators.timeseries import centered_mean, monthly_counts
-from blotter.operators.versions import latest_version, merge_latest
+from blotter.operators.versions import latest_version
 from blotter.plans import ingest, prepared
 from blotter.schemas import AREA_INDICATORS, AREA_SHAPES, ARREST_RECORDS, CRIME_ANALYSED, CRIME_COLUMNS, CRIME_REPORTS
 from blotter.session import run_dir
 from blotter.sources import pages
 from blotter.sources.csv_files import read_csv, read_csv_strings, write_csv
 from blotter.sources.paged_service import read_service, read_service_features
-from blotter.sources.parted import PARTS, merge_parts, part_paths
+from blotter.sources.parted import PARTS, merge_parts
 from blotter.sources.tables import read_table, stored
 from blotter.sources.versioned import next_version_path
 
@@ -58,11 +58,9 @@ def crime_record_upsert(spark: SparkSession, base_dir: str, lake_dir: str | None
     the stored row; updates without an id are dropped). Only parts with a new or newer record
     are written again, so merging the same pages twice writes nothing.
     """
-    lake = _lake(spark, lake_dir, "crime_upsert")
-    updates = json_records_scan(spark, base_dir).select(*CRIME_COLUMNS)
-    if not part_paths(spark, f"{lake}/current_crimes"):
-        updates = merge_latest(prepared.current_crimes(spark, base_dir), updates)
-    return merge_parts(spark, f"{lake}/current_crimes", updates, CRIME_REPORTS, parts=parts)
+    table_dir = f"{_lake(spark, lake_dir, 'crime_upsert')}/current_crimes"
+    return merge_parts(spark, table_dir, json_records_scan(spark, base_dir), CRIME_REPORTS, parts=parts,
+                       seed=read_table(spark, base_dir, "crime_reports"))
 
 
 def batch_union(spark: SparkSession, base_dir: str) -> DataFrame:

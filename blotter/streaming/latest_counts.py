@@ -12,6 +12,9 @@ dropped and no group is frozen, so there is no watermark.
 State is one entry per bucket holding its ids' counted versions; use the RocksDB
 state store provider for large histories (see ``blotter.session.RECOMMENDED_CONF``)
 and choose the bucket count by the number of ids before the first run; it then stays.
+Without buckets (``buckets=None``) every id has an entry of its own. A change then costs
+the same however many ids there are, but the first load of a long history, with a call for
+each id, takes several times as long.
 """
 
 from __future__ import annotations
@@ -21,8 +24,9 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.operators.quality import crime_rules, passes
@@ -85,29 +89,58 @@ def _delta_function(groups: list[str]):
     return update
 
 
+class CountedVersion(StatefulProcessor):
+    """Per record id: the version that counts now, replaced when a newer one arrives."""
+
+    def __init__(self, groups: list[str]) -> None:
+        self.groups = groups
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counted = handle.getValueState("counted", ", ".join(["version long", "ok boolean", *(f"{g} int" for g in self.groups)]))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        newest = max(rows, key=lambda row: row["_version"])
+        version, ok, *values = self.counted.get() if self.counted.exists() else (None, False)
+        if version is not None and version >= newest["_version"]:
+            return
+        if ok:
+            yield Row(**dict(zip(self.groups, values)), delta=-1)
+        values = [newest[g] for g in self.groups]
+        if newest["_ok"]:
+            yield Row(**dict(zip(self.groups, values)), delta=1)
+        self.counted.update((newest["_version"], newest["_ok"], *values))
+
+    def close(self) -> None:
+        pass
+
+
 def latest_version_deltas(stream: DataFrame, key: str, version: str, ok: Column, groups: dict[str, Column],
-                          buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
+                          buckets: int | None = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """Stream of (group values, delta) changes of the latest-version contributions.
 
     ``groups`` are integer grouping expressions evaluated on each version. The
     version time is turned into microseconds on the JVM side, and rows are
-    grouped by a hash bucket of the key for the stateful step.
+    grouped by a hash bucket of the key, or by the key itself, for the stateful step.
     """
     names = list(groups)
     micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(version))
-    prepared = stream.select(F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"), F.col(key).alias("_id"),
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)) if buckets else F.lit(0)
+    prepared = stream.select(bucket.alias("_bucket"), F.col(key).alias("_id"),
                              micros.alias("_version"), F.coalesce(ok, F.lit(False)).alias("_ok"),
                              *[c.cast("int").alias(n) for n, c in groups.items()])
     out_schema = ", ".join([f"{n} int" for n in names] + ["delta long"])
+    if buckets is None:
+        return prepared.groupBy("_id").transformWithState(CountedVersion(names), out_schema, "append", "None")
     state_schema = ", ".join(["ids array<bigint>", "versions array<bigint>", "oks array<boolean>"]
                              + [f"{n} array<int>" for n in names])
     return prepared.groupBy("_bucket").applyInPandasWithState(
         _delta_function(names), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def keep_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
-    """Store the bucket count of a stream's first run; a later run with another one would look
-    for its ids in the wrong buckets and count them again, so it fails."""
+def keep_bucket_count(spark: SparkSession, path: str, buckets: int | None) -> None:
+    """Store the bucket count of a stream's first run (0 for an entry per id); a later run with another
+    one would look for its ids in the wrong places and count them again, so it fails."""
+    buckets = buckets or 0
     if not path_exists(spark, f"{path}/_SUCCESS"):
         spark.range(1).select(F.lit(buckets).alias("buckets")).coalesce(1).write.mode("append").parquet(path)
     stored = spark.read.schema("buckets int").parquet(path).agg(F.min("buckets")).first()[0]
@@ -116,7 +149,7 @@ def keep_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
 
 
 def maintain_counts(spark: SparkSession, deltas: DataFrame, groups: list[str], lake: str, name: str,
-                    out: str, buckets: int, state_partitions: int | None = None) -> DataFrame:
+                    out: str, buckets: int | None, state_partitions: int | None = None) -> DataFrame:
     """Sum deltas per group as a streaming aggregation and keep every update.
 
     Each micro-batch appends its updated groups under its batch id, tagged with an
@@ -147,7 +180,7 @@ def current_counts(spark: SparkSession, path: str, groups: list[str], out: str)
 
 
 def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                              buckets: int = DEFAULT_STATE_BUCKETS,
+                              buckets: int | None = DEFAULT_STATE_BUCKETS,
                               max_files_per_trigger: int | None = None,
                               state_partitions: int | None = None) -> DataFrame:
     """Crimes per district over the latest version of each record, maintained incrementally."""
@@ -161,7 +194,7 @@ def streaming_district_counts(spark: SparkSession, base_dir: str, lake_dir: str
 
 
 def streaming_monthly_counts(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                             buckets: int = DEFAULT_STATE_BUCKETS,
+                             buckets: int | None = DEFAULT_STATE_BUCKETS,
                              max_files_per_trigger: int | None = None,
                              state_partitions: int | None = None) -> DataFrame:
     """Crimes per occurrence month over the latest version of each record; late crimes

@@ -42,14 +42,12 @@ def area_cells(areas: DataFrame, size: float = DEFAULT_CELL) -> DataFrame:
     return (with_box.withColumn("_cx", F.explode(cx)).withColumn("_cy", F.explode(cy)))
 
 
-def flag_points_in_areas(points: DataFrame, areas: DataFrame, keys: list[str], x: str = "longitude",
-                         y: str = "latitude", out: str = "in_area", size: float = DEFAULT_CELL) -> DataFrame:
-    """One row per distinct ``keys`` of ``points`` with whether the point lies in any area.
+def points_beside_areas(points: DataFrame, areas: DataFrame, keys: list[str], x: str, y: str, size: float) -> DataFrame:
+    """``keys`` of every point with each area near it, or with none, and whether the point is ``_inside``.
 
-    ``keys`` must determine the point. Overlapping areas never duplicate a row, and
-    points without a position are outside. Points meet narrow cell rows first; only
-    those inside a bounding box then meet the shape, of which there is one row per
-    area. Spark broadcasts either side by its size and splits a dense cell otherwise.
+    Points meet narrow cell rows first; only those inside a bounding box then meet the
+    shape, of which there is one row per area. Spark broadcasts either side by its size
+    and splits a dense cell otherwise.
     """
     cells = area_cells(areas, size)
     pts = (points.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
@@ -60,4 +58,22 @@ def flag_points_in_areas(points: DataFrame, areas: DataFrame, keys: list[str], x
     near = pts.join(cells, ["_cx", "_cy"], "left").withColumn("feature_id", F.when(in_box, F.col("feature_id")))
     shapes = areas.select("feature_id", "polygons")
     inside = F.when(F.col("feature_id").isNotNull(), point_in_polygons(F.col("polygons"), px, py))
-    return near.join(shapes, "feature_id", "left").groupBy(*keys).agg(F.coalesce(F.max(inside), F.lit(False)).alias(out))
+    return near.join(shapes, "feature_id", "left").select(*keys, "feature_id", inside.alias("_inside"))
+
+
+def flag_points_in_areas(points: DataFrame, areas: DataFrame, keys: list[str], x: str = "longitude",
+                         y: str = "latitude", out: str = "in_area", size: float = DEFAULT_CELL) -> DataFrame:
+    """One row per distinct ``keys`` of ``points`` with whether the point lies in any area.
+
+    ``keys`` must determine the point. Overlapping areas never duplicate a row, and
+    points without a position are outside.
+    """
+    beside = points_beside_areas(points, areas, keys, x, y, size)
+    return beside.groupBy(*keys).agg(F.coalesce(F.max("_inside"), F.lit(False)).alias(out))
+
+
+def areas_of_points(points: DataFrame, areas: DataFrame, keys: list[str], x: str = "longitude",
+                    y: str = "latitude", out: str = "areas", size: float = DEFAULT_CELL) -> DataFrame:
+    """One row per distinct ``keys`` of ``points`` with the ids of all areas that hold the point."""
+    beside = points_beside_areas(points, areas, keys, x, y, size)
+    return beside.groupBy(*keys).agg(F.collect_set(F.when(F.col("_inside"), F.col("feature_id"))).alias(out))

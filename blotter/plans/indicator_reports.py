@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ranking import competition_rank
+from blotter.operators.regression import add_fitted
 from blotter.plans.prepared import PREPARED_SQL, arrest_side, crime_side, crimes, indicators
 from blotter.schemas import INDICATOR_COLUMNS, INDICATOR_MEASURES
+from blotter.sources.tables import stored
 
 
 def area_crime_vs_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,6 +47,18 @@ def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy(order).select("indicator", "n_pairs", clipped.alias("pearson_r"))
 
 
+def crime_beyond_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Areas by how many more crimes they have than their seven indicators together suggest.
+
+    Expected counts are a linear fit over all areas with every indicator; other areas have none.
+    """
+    areas = stored(area_crime_vs_indicators(spark, base_dir), "area_crime")
+    return (add_fitted(areas, "incident_count", INDICATOR_MEASURES, "expected_count")
+            .withColumn("excess", F.col("incident_count") - F.col("expected_count"))
+            .select("community_area", "community_area_name", "incident_count", "expected_count", "excess")
+            .orderBy(F.desc_nulls_last("excess"), "community_area"))
+
+
 def district_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One risk row per district: crimes, case splits and case-weighted hardship and income.
 

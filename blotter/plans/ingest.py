@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,6 +167,33 @@ def arrest_window_ingest(spark: SparkSession, base_dir: str, start: dt.datetime
     return land_window(spark, _rows(spark, base_dir, "arrests"), "arrests", start, end, max_records, lake_dir)
 
 
+def load_window_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a backfill of the load windows would miss, cut off or load twice.
+
+    Per window of crimes or arrests: its records, how many of them exceed its cap and how many
+    also lie in another window. A row without window_id counts the dataset's records in no window.
+    """
+    windows = read_table(spark, base_dir, "ingest_windows").filter(F.col("dataset").isin(*DATASETS))
+    # Records of one time share their windows, so times are counted before they meet them.
+    times = reduce(DataFrame.unionByName, [
+        _rows(spark, base_dir, dataset).groupBy(F.col(time_col).alias("_at")).agg(F.count(F.lit(1)).alias("_n")).select(
+            F.lit(dataset).alias("dataset"), "_at", "_n", month_number("_at").alias("_month")).filter("_at is not null")
+        for dataset, (time_col, _, _) in DATASETS.items()])
+    spans = windows.filter("start_at <= end_at").select(
+        "dataset", "window_id", "start_at", "end_at", F.explode(F.sequence(month_number("start_at"), month_number("end_at"))).alias("_month"))
+    inside = [times[c] == spans[c] for c in ("dataset", "_month")] + [F.col("_at").between(F.col("start_at"), F.col("end_at"))]
+    placed = times.join(spans, inside, "left").groupBy(times["dataset"], "_at", "_n").agg(F.collect_list("window_id").alias("_windows"))
+    counts = placed.select("dataset", F.explode_outer("_windows").alias("window_id"), "_n", F.when(F.size("_windows") > 1, F.col("_n")).alias("_shared"))
+    outside = spark.createDataFrame([(dataset,) for dataset in DATASETS], "dataset string").select(
+        "dataset", F.lit(None).cast("long").alias("window_id"), F.lit(None).cast("long").alias("max_records"))
+    # Every window counts, also an empty one.
+    rows = windows.select("dataset", "window_id", "max_records").unionByName(outside).withColumns({"_n": F.lit(0), "_shared": F.lit(0)})
+    return (rows.unionByName(counts, allowMissingColumns=True).groupBy("dataset", "window_id")
+            .agg(F.sum("_n").alias("n_records"), F.max("max_records").alias("_cap"), F.sum("_shared").alias("n_shared"))
+            .select("dataset", "window_id", "n_records", F.greatest(F.lit(0), F.coalesce(F.col("n_records") - F.col("_cap"), F.lit(0))).alias("n_over_cap"), "n_shared")
+            .orderBy("dataset", F.col("window_id").asc_nulls_last()))
+
+
 def _backfill(spark: SparkSession, base_dir: str, dataset: str, lake_dir: str | None) -> tuple[DataFrame, DataFrame]:
     time_col, key, columns = DATASETS[dataset]
     windows = read_table(spark, base_dir, "ingest_windows").filter(F.col("dataset") == dataset)
@@ -255,4 +283,17 @@ SELECT case_number, date, primary_type, description, location_description, arres
 FROM crimes WHERE date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-11-27 00:00:00'
 """
 
+LOAD_WINDOW_AUDIT_SQL = prepared.PREPARED_SQL + """
+, records AS (SELECT 'crimes' AS dataset, id AS key, date AS at FROM crimes WHERE date IS NOT NULL
+              UNION ALL SELECT 'arrests', cb_no, arrest_date FROM arrests),
+placed AS (SELECT r.dataset, w.window_id, count(w.window_id) OVER (PARTITION BY r.dataset, r.key) AS n_windows
+           FROM records r LEFT JOIN ingest_windows w ON w.dataset = r.dataset AND r.at BETWEEN w.start_at AND w.end_at),
+listed AS (SELECT dataset, window_id, max_records FROM ingest_windows WHERE dataset IN ('crimes', 'arrests')
+           UNION ALL VALUES ('crimes', NULL, NULL), ('arrests', NULL, NULL))
+SELECT l.dataset, l.window_id, count(p.dataset) AS n_records, greatest(0, coalesce(count(p.dataset) - l.max_records, 0)) AS n_over_cap,
+       count(*) FILTER (WHERE p.n_windows > 1) AS n_shared
+FROM listed l LEFT JOIN placed p ON p.dataset = l.dataset AND p.window_id IS NOT DISTINCT FROM l.window_id
+GROUP BY l.dataset, l.window_id, l.max_records ORDER BY 1, 2 NULLS LAST
+"""
+
 INDICATOR_SNAPSHOT_REFRESH_SQL = prepared.INDICATORS_SQL

@@ -4,12 +4,13 @@ the enriched-case build and the published district results."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.batches import union_by_name_strict
-from blotter.operators.joins import attach_indicators, crime_arrest_pairs
+from blotter.operators.joins import attach_indicators, crime_arrest_pairs, pair_counts
 from blotter.operators.quality import arrest_quality_filter, crime_quality_filter
 from blotter.operators.ranking import sort_desc, top_k
 from blotter.operators.timeseries import centered_mean, monthly_counts
@@ -20,7 +21,7 @@ from blotter.session import run_dir
 from blotter.sources import pages
 from blotter.sources.csv_files import read_csv, read_csv_strings, write_csv
 from blotter.sources.paged_service import read_service, read_service_features
-from blotter.sources.parted import PARTS, merge_parts
+from blotter.sources.parted import PARTS, merge_parts, read_parts
 from blotter.sources.tables import read_table, stored
 from blotter.sources.versioned import next_version_path
 
@@ -252,7 +253,11 @@ def district_results_publish(spark: SparkSession, base_dir: str, lake_dir: str |
     a single headed CSV file. Returns one row per result: its name, row count and path.
     """
     lake = _lake(spark, lake_dir, "district_results")
-    enriched = case_enrichment_build(spark, base_dir, lake)
+    return publish_results(spark, case_enrichment_build(spark, base_dir, lake), lake)
+
+
+def publish_results(spark: SparkSession, enriched: DataFrame, lake: str) -> DataFrame:
+    """Write every result over enriched rows as the next version of the results; return names, row counts and paths."""
     results_dir = next_version_path(spark, f"{lake}/results")
     written = []
     for name, df in district_results(enriched).items():
@@ -267,6 +272,34 @@ def district_results_publish(spark: SparkSession, base_dir: str, lake_dir: str |
     return out
 
 
+def weekly_results_refresh(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The weekly run: merge fetched crimes, rebuild and publish what rests on them, and show what changed per district.
+
+    Merges the records of the stored service pages into the lake's current crimes, then stores
+    cases and enriched cases and publishes the district results, each as a new version. Figures
+    before the run rest on the crimes as they were; felonies, misdemeanours and hardship describe
+    the cases after it. A second run with the same pages changes no figure.
+    """
+    lake = _lake(spark, lake_dir, "weekly_results")
+    before = read_parts(spark, f"{lake}/current_crimes", CRIME_REPORTS)
+    before = crime_quality_filter(prepared.current_crimes(spark, base_dir) if before is None else before)
+    after = crime_quality_filter(crime_record_upsert(spark, base_dir, lake))
+    bookings = stored(prepared.arrests(spark, base_dir), "weekly_results")
+    pairs = crime_arrest_pairs(after.select("case_number", "id", *[c for c in CRIME_ANALYSED if c != "case_number"]), bookings)
+    enriched = store_cases(spark, attach_indicators(pairs, prepared.indicators(spark, base_dir)), lake)
+    publish_results(spark, enriched, lake)
+
+    count, charge = F.count(F.lit(1)), F.col("charge_1_type")
+    figures = [
+        before.groupBy("district").agg(count.alias("incidents_before")), after.groupBy("district").agg(count.alias("incidents_after")),
+        pair_counts(before, bookings, "case_number", ["district"], [], "cases_before"),
+        enriched.groupBy("district").agg(count.alias("cases_after"), F.count_if(charge == "F").alias("felony_cases"), F.count_if(charge == "M").alias("misdemeanor_cases"),
+                                         F.avg(F.col("hardship_index").cast("double")).alias("avg_hardship_index"))]
+    counts = ["incidents_before", "incidents_after", "cases_before", "cases_after", "felony_cases", "misdemeanor_cases"]
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures).groupBy("district")
+            .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts), F.max("avg_hardship_index").alias("avg_hardship_index")).orderBy("district"))
+
+
 # Reference SQL (DuckDB).
 CSV_ROUND_TRIP_SQL = prepared.CURRENT_CRIMES_SQL
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from blotter.operators.near_repeats import near_repeats
 from blotter.operators.scaling import minmax_scale
-from blotter.operators.spatial import finite, flag_points_in_areas, grid_cells
+from blotter.operators.spatial import areas_of_points, finite, flag_points_in_areas, grid_cells
 from blotter.plans.prepared import PREPARED_SQL, arrests, crimes, current_crimes
-from blotter.sources.geojson import parse_area_shapes
+from blotter.session import run_dir
+from blotter.sources.geojson import parse_area_shapes, uniform_polygons
 from blotter.sources.tables import read_table, stored
+from blotter.sources.versioned import next_version_path
 
 
 def density_grid(spark: SparkSession, base_dir: str, size: float = 0.01) -> DataFrame:
@@ -101,6 +103,30 @@ def near_repeat_crimes(spark: SparkSession, base_dir: str, metres: float = 200,
             .withColumn("repeat_share", F.col("n_near_repeats") / F.col("n_crimes")).orderBy("primary_type"))
 
 
+def district_repair(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Crimes whose police district is missing or doesn't hold their location, with the district that does.
+
+    A district is proposed if it is the only one around the location. Also stores all current
+    crimes as the next version of ``repaired_crimes`` in the lake, with missing districts filled
+    in where one is proposed; recorded districts stay as they are. A crime whose district has no
+    shape can't be checked and isn't listed.
+    """
+    shapes = read_table(spark, base_dir, "police_districts").select(
+        F.col("district").alias("feature_id"), uniform_polygons(F.lit("Polygon"), F.col("coordinates_json")).alias("polygons"))
+    current = stored(current_crimes(spark, base_dir), "district_repair")
+    located = current.filter(finite("latitude") & finite("longitude"))
+    around = areas_of_points(located, shapes, ["id", "district"])
+    drawn = shapes.filter(F.size("polygons") > 0).select(F.col("feature_id").alias("district"), F.lit(True).alias("_drawn")).distinct()
+    contradicted = F.col("_drawn") & ~F.array_contains("areas", F.col("district"))
+    findings = stored(around.join(drawn, "district", "left").filter(F.col("district").isNull() | contradicted).select(
+        "id", "district", F.when(F.size("areas") == 1, F.col("areas")[0]).alias("proposed_district")), "district_repair")
+    filled = findings.filter("district is null and proposed_district is not null").select("id", "proposed_district")
+    repaired = current.join(filled, "id", "left").withColumn("district", F.coalesce("district", "proposed_district")).select(*current.columns)
+    lake = (lake_dir or run_dir(spark, "repaired_crimes")).rstrip("/")
+    repaired.write.mode("errorifexists").parquet(next_version_path(spark, f"{lake}/repaired_crimes"))
+    return findings
+
+
 # Reference SQL (DuckDB).
 DENSITY_GRID_SQL = PREPARED_SQL + """
 SELECT CAST(floor(longitude / 0.01) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.01) AS BIGINT) AS cell_y,

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import is_weekend, month_start, wall_micros, year_month_key
+from blotter.operators.quality import crime_quality_filter
 from blotter.operators.timeseries import centered_mean, daily_calendar_counts, monthly_counts
 from blotter.plans.prepared import PREPARED_SQL, crimes, current_crimes
+from blotter.plans.records import crime_record_history
 from blotter.session import run_dir
+from blotter.sources.tables import read_table
 from blotter.sources.versioned import next_version_path
 
 
@@ -69,7 +72,46 @@ def correction_delay_percentiles(spark: SparkSession, base_dir: str, lake_dir: s
         F.kll_sketch_get_quantile_double("delays", F.lit(p / 100)).alias(f"p{p}_days") for p in (50, 90, 99))).orderBy("period")
 
 
+def monthly_count_restatements(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
+    """How each month's crime count grew and changed in the year after it, beside today's count.
+
+    Shows how far recent months are still understated. ``incident_count`` is what a report at the
+    start of the day ``as_of`` would have shown, ``months_after`` whole months after the end of
+    ``month``; days that lie beyond the latest change of any record are left out.
+    """
+    number = lambda time: F.year(time) * 12 + F.month(time) - 1
+    # The first month that begins at a time or after it.
+    begun = lambda time: number(time) + (month_start(time).cast("timestamp_ntz") < F.col(time)).cast("int")
+    first_day = lambda month: F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))
+    versions = crime_quality_filter(crime_record_history(spark, base_dir)).filter(F.col("date").isNotNull())
+    # A version shows in the reports _from to _to; few such spans remain of any number of records.
+    since, until = begun("updated_on") - number("date") - 1, begun("valid_to") - number("date") - 2
+    spans = versions.groupBy(number("date").alias("_month"), F.greatest(F.lit(0), F.least(since, F.lit(months + 1))).alias("_from"),
+                             F.greatest(F.lit(-1), F.least(until, F.lit(months))).alias("_to"), F.col("valid_to").isNull().alias("_latest")
+                             ).agg(F.count(F.lit(1)).alias("_n"))
+    shown = F.when(F.col("months_after").between(F.col("_from"), F.col("_to")), F.col("_n"))
+    latest = read_table(spark, base_dir, "crime_reports").agg(F.max("updated_on")).scalar()
+    return (spans.withColumn("months_after", F.explode(F.sequence(F.lit(0), F.lit(months)))).groupBy("_month", "months_after")
+            .agg(F.coalesce(F.sum(shown), F.lit(0)).alias("incident_count"), F.coalesce(F.sum(F.when(F.col("_latest"), F.col("_n"))), F.lit(0)).alias("current_count"))
+            .select(first_day(F.col("_month")).alias("month"), "months_after", first_day(F.col("_month") + F.col("months_after") + 1).alias("as_of"),
+                    "incident_count", "current_count")
+            .filter(F.col("as_of").cast("timestamp_ntz") <= latest).orderBy("month", "months_after"))
+
+
 # Reference SQL (DuckDB).
+MONTHLY_COUNT_RESTATEMENTS_SQL = """
+WITH versions AS (SELECT *, lead(updated_on) OVER (PARTITION BY id ORDER BY updated_on) AS valid_to
+                  FROM (SELECT DISTINCT ON (id, updated_on) * FROM crime_reports)),
+qualifying AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, updated_on, valid_to FROM versions
+               WHERE case_number IS NOT NULL AND primary_type IS NOT NULL AND district IS NOT NULL AND community_area IS NOT NULL
+                 AND latitude IS NOT NULL AND longitude IS NOT NULL AND arrest IS TRUE AND date IS NOT NULL),
+reports AS (SELECT month, CAST(k AS INTEGER) AS months_after, CAST(month + to_months(CAST(k + 1 AS INTEGER)) AS DATE) AS as_of
+            FROM (SELECT DISTINCT month FROM qualifying), range(13) AS r(k))
+SELECT month, months_after, as_of, count(*) FILTER (WHERE updated_on <= as_of AND (valid_to IS NULL OR valid_to > as_of)) AS incident_count,
+       count(*) FILTER (WHERE valid_to IS NULL) AS current_count
+FROM reports JOIN qualifying USING (month) WHERE as_of <= (SELECT max(updated_on) FROM crime_reports) GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
 MONTHLY_RESAMPLE_BY_DISTRICT_SQL = PREPARED_SQL + """
 , counts AS (SELECT district, date_trunc('month', date) AS m, count(*) AS n FROM crimes
              WHERE date IS NOT NULL GROUP BY 1, 2),

@@ -29,7 +29,7 @@ from blotter.plans import prepared
 from blotter.schemas import ARREST_ANALYSED, ARRESTS, CRIME_ANALYSED, CRIME_REPORTS, INDICATOR_COLUMNS, INDICATORS
 from blotter.session import run_dir
 from blotter.sources.geojson import parse_area_shapes, read_features, write_features
-from blotter.sources.tables import read_table
+from blotter.sources.tables import read_table, stored
 from blotter.sources.versioned import new_load_id, next_version_path, path_exists
 
 # Default windows of the single-window loads (start, end, cap): recent crimes, and
@@ -82,10 +82,7 @@ def window_batches(rows: DataFrame, windows: DataFrame, time_col: str, key: str)
     deterministic pseudo-random subset, computed without gathering a window into one task.
     """
     tagged = window_rows(rows, windows, time_col)
-    path = run_dir(rows.sparkSession, "window_rows")
-    tagged.write.parquet(path)
-    stored = rows.sparkSession.read.schema(tagged.schema).parquet(path)
-    return cap_per_group(stored, "window_id", "max_records", [key]).drop("max_records")
+    return cap_per_group(stored(tagged, "window_rows"), "window_id", "max_records", [key]).drop("max_records")
 
 
 def land_and_verify(spark: SparkSession, batches: DataFrame, lake: str, dataset: str,
@@ -93,30 +90,27 @@ def land_and_verify(spark: SparkSession, batches: DataFrame, lake: str, dataset:
                     source: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Land batches keyed by ``batch_key`` as one new load; return (rows landed, manifest).
 
-    The source is computed once: the write itself observes how many rows it wrote
-    and which batches they belong to (a bounded set). The manifest (one row per
-    window) is then built from this load's rows read back and must account for
-    exactly the rows written, or the job fails before the manifest is stored.
+    The source is computed once: the write itself observes how many rows it wrote.
+    The manifest (one row per batch) is then built from this load's rows read back and
+    must account for exactly the rows written, or the job fails before it joins the lake's
+    manifest. It stays a table however many batches there are.
     """
     path = f"{lake}/landed/{dataset}"
     load_id = new_load_id()
     written = Observation(f"landed_{dataset}_{uuid.uuid4().hex}")
-    observed = batches.observe(written, F.count(F.lit(1)).alias("n"), F.collect_set(batch_key).alias("keys"))
-    land_batches(observed, path, batch_key, load_id)
-    n_written, keys = written.get["n"], written.get["keys"]
+    land_batches(batches.observe(written, F.count(F.lit(1)).alias("n")), path, batch_key, load_id)
+    n_written = written.get["n"]
     schema = StructType([f for f in batches.schema.fields if f.name != batch_key]
                         + [StructField(batch_key, LongType(), True)])
     full = StructType(list(schema.fields) + [StructField("load_id", StringType(), True)])
-    empty_manifest = batch_manifest(spark.createDataFrame([], schema), batch_key, time_col, source or dataset)
     if not n_written:
-        return spark.createDataFrame([], schema), spark.createDataFrame([], empty_manifest.schema)
-    landed = (spark.read.schema(full).parquet(path)
-              .filter(F.col(batch_key).isin(keys) & (F.col("load_id") == load_id)).drop("load_id"))
-    rows = batch_manifest(landed, batch_key, time_col, source or dataset).collect()
-    n_read = sum(r["n_rows"] for r in rows)
-    if n_read != n_written or len(rows) != len(keys):
-        raise RuntimeError(f"read back {n_read} rows in {len(rows)} batches, wrote {n_written} in {len(keys)}")
-    manifest = spark.createDataFrame(rows, empty_manifest.schema)
+        empty = spark.createDataFrame([], schema)
+        return empty, batch_manifest(empty, batch_key, time_col, source or dataset)
+    landed = spark.read.schema(full).parquet(path).filter(F.col("load_id") == load_id).drop("load_id")
+    manifest = stored(batch_manifest(landed, batch_key, time_col, source or dataset), "batch_manifest")
+    n_read = manifest.agg(F.coalesce(F.sum("n_rows"), F.lit(0))).first()[0]
+    if n_read != n_written:
+        raise RuntimeError(f"read back {n_read} rows, wrote {n_written}")
     (manifest.withColumn("load_id", F.lit(load_id)).withColumn("landed_at", F.current_timestamp())
      .write.mode("append").parquet(f"{lake}/manifest/{dataset}"))
     return landed, manifest

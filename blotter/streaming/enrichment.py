@@ -35,8 +35,12 @@ def current_pairs(versions: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              state_partitions: int | None = None) -> DataFrame:
-    """Join arriving crimes and arrests on case number and keep the enriched table current."""
+                              state_partitions: int | None = None, splits: int = 4) -> DataFrame:
+    """Join arriving crimes and arrests on case number and keep the enriched table current.
+
+    The crimes of one case are dealt over ``splits`` tasks, so a case number with a large share of all
+    rows doesn't fill one; the state holds each arrest as many times. A checkpoint keeps its number.
+    """
     lake = (lake_dir or run_dir(spark, "case_enrichment_stream")).rstrip("/")
     crimes = stream_table(spark, base_dir, "crime_reports", max_files_per_trigger)
     versions = crimes.select("id", "updated_on", passes(crime_rules()).alias("passes"))
@@ -48,8 +52,9 @@ def streaming_case_enrichment(spark: SparkSession, base_dir: str, lake_dir: str
                   .dropDuplicates(["id", "updated_on"]))
     arrest_side = (parse_arrest_times(stream_table(spark, base_dir, "arrest_records", max_files_per_trigger))
                    .filter(passes(arrest_rules())).select(*ARREST_COLUMNS).dropDuplicates(["cb_no"]))
-    c, a = crime_side.alias("c"), arrest_side.alias("a")
-    pairs = c.join(a, F.col("c.case_number") == F.col("a.case_number"), "inner").select(
+    c = crime_side.withColumn("_split", F.pmod(F.xxhash64("id"), F.lit(splits)).cast("int")).alias("c")
+    a = arrest_side.withColumn("_split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1)))).alias("a")
+    pairs = c.join(a, [F.col(f"c.{x}") == F.col(f"a.{x}") for x in ("case_number", "_split")], "inner").select(
         *[F.col(f"c.{x}") for x in CASE_CRIME_COLUMNS], "c.updated_on",
         *[F.col(f"a.{x}") for x in ARREST_COLUMNS if x != "case_number"])
     run_available(pairs.writeStream.format("parquet").option("path", f"{lake}/pairs"), f"{lake}/_checkpoints/pairs",

@@ -60,6 +60,33 @@ def test_districts_proposed_from_locations(spark, tmp_path):
     assert {r.id: r.district for r in repaired.collect()} == {k: d for k, (d, *_) in places.items()} | {5: 1}
 
 
+def inside(shape, x, y):
+    """Every point against every edge: inside the outer ring and in no hole."""
+    held = []
+    for ring in shape:
+        (x0, y0), (x1, y1) = np.array(ring[:-1]).T[:, :, None], np.array(ring[1:]).T[:, :, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            held.append((((y0 > y) != (y1 > y)) & (x < (x1 - x0) * (y - y0) / (y1 - y0) + x0)).sum(axis=0) % 2 == 1)
+    return held[0] & ~np.any([*held[1:], np.zeros(len(x), bool)], axis=0)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_district_repair_equals_brute_force(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    crimes = duckdb_frame(base, prepared.CURRENT_CRIMES_SQL)
+    crimes = crimes[np.isfinite(crimes.latitude) & np.isfinite(crimes.longitude)].astype({"district": "Float64"})
+    shapes = {r.district: json.loads(r.coordinates_json) for r in duckdb_frame(base, "SELECT * FROM police_districts").itertuples()}
+    held = np.array([inside(shape, crimes.longitude.to_numpy(), crimes.latitude.to_numpy()) for shape in shapes.values()])
+    expected = {}
+    for key, district, own in zip(crimes.id, crimes.district.to_numpy(float, na_value=np.nan), held.T):
+        around = [d for d, is_in in zip(shapes, own) if is_in]
+        recorded = None if np.isnan(district) else int(district)
+        if recorded is None or recorded in shapes and recorded not in around:
+            expected[key] = recorded, around[0] if len(around) == 1 else None
+    found = {r.id: (r.district, r.proposed_district) for r in spatial_reports.district_repair(spark, base).collect()}
+    assert expected and found == expected
+
+
 def test_excess_equals_a_plain_least_squares_fit(spark, sf001):
     areas = spark_frame(indicator_reports.area_crime_vs_indicators(spark, sf001)).set_index("community_area")
     whole = areas.dropna(subset=INDICATOR_MEASURES)

@@ -100,7 +100,8 @@ def near_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
         raise ValueError("anchors cover distances of 0 to 3 bits")
     placed = prints.select("fingerprint").distinct().mapInArrow(anchors, "anchor long, fingerprint long, home boolean")
     homes = placed.where("home").select("anchor", F.col("fingerprint").alias("a"))
-    near = placed.select("anchor", F.col("fingerprint").alias("b"))
+    # About 30 rows for each fingerprint, which Spark can't foresee and would broadcast as a small table.
+    near = placed.select("anchor", F.col("fingerprint").alias("b")).hint("merge")
     return homes.join(near, (homes.anchor == near.anchor) & (F.col("a") < F.col("b"))
                       & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 

@@ -94,6 +94,12 @@ def test_anchors_find_every_near_pair(spark):
     assert {tuple(r) for r in found} == pairs
 
 
+def test_fingerprints_at_their_anchors_are_not_broadcast(spark):
+    """They take about 30 times the room of the fingerprints, whose table can be small enough for a broadcast."""
+    pairs = fingerprints.near_fingerprints(spark.range(10).withColumnRenamed("id", "fingerprint"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contamination(spark, rows):
     items = [(1, " ".join(words_of(rows[0][1])[5:40])), (2, "ONE! two"), (3, None), (4, ""), (1, "one-two"), (None, "three4")]
     found = {(r.doc_id, r.text): r for r in contamination.find_contamination(

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+from blotter.operators.near_repeats import near_repeats
 from blotter.plans import outlook, spatial_reports
 from tests.conftest import assert_same_rows, duckdb_frame, spark_frame
 from tests.lake import T, crime, make_lake
@@ -55,6 +56,15 @@ def test_near_repeat_limits(spark):
         "AT LIMIT": (2, 1), "TOO LATE": (2, 0), "SAME CASE": (2, 0), "SAME TIME": (2, 0), "NEAR": (2, 1), "FAR": (2, 0)}
 
 
+def test_near_repeats_shuffle_events_once_more_to_look_around(spark):
+    events = spark.createDataFrame([("THEFT", "A", T(2024, 3, 1), 41.8, -87.7), ("THEFT", "B", T(2024, 3, 2), 41.8, -87.7)],
+                                   "kind string, case string, at timestamp_ntz, latitude double, longitude double")
+    found = near_repeats(events, "kind", "case", "at")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Broadcast" not in plan
+    assert [r.case for r in found.collect()] == ["B"]
+
+
 def weeks(counts, district=1, start=T(2024, 1, 3), first_id=0):
     """So many crimes in each week, on Wednesdays."""
     days = [start + dt.timedelta(weeks=k) for k, n in enumerate(counts) for _ in range(n)]

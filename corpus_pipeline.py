@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     kept = fingerprints.simhash_groups(docs).groupBy("component").agg(F.min(row).alias("row")).select(
         F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_text"))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

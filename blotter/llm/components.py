@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import stored
 
+FEW_EDGES = 100_000
 
-def _contract(edges: DataFrame, small: bool) -> DataFrame:
-    """Hang neighbours on their smallest common one: the larger ones, or else the smaller ones and the node."""
+
+def _contract(edges: DataFrame, number: int, small: bool) -> DataFrame:
+    """Hang neighbours on their smallest common one: the larger ones, or else the smaller ones and the node.
+
+    ``number`` tells about how many edges there are. Spark would go by their compressed file and broadcast too many.
+    """
     both = edges if small else edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = least.hint("broadcast" if number <= FEW_EDGES else "merge")
     if small:
         moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b")))
@@ -36,4 +42,4 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
-        edges = stored(_contract(_contract(edges, small=False), small=True), "components")
+        edges = stored(_contract(_contract(edges, state[0], small=False), state[0], small=True), "components")

@@ -120,9 +120,10 @@ def simhash_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIST
     prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         lambda batches: fingerprint(batches, shingle), "doc_id long, text_hash long, fingerprint long"), "fingerprints")
     kinds = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = component_roots(near_fingerprints(prints, distance))
+    # All of these grow with the documents. Going by compressed files, Spark would take them to be small and broadcast them.
+    roots = component_roots(near_fingerprints(prints, distance)).hint("merge")
     rooted = kinds.join(roots, kinds.fingerprint == roots.node, "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = rooted.join(ids, "root").select("fingerprint", "component_id", F.col("root").alias("component"))
+    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id")).hint("merge")
+    groups = rooted.join(ids, "root").select("fingerprint", "component_id", F.col("root").alias("component")).hint("merge")
     return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "component")

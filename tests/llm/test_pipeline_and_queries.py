@@ -70,6 +70,11 @@ def test_unlike_texts_with_one_id_all_stay(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, one), (1, two), (3, three), (0, rows[6][1]), (4, "")])
 
 
+def test_kept_documents_are_not_broadcast(spark):
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, [(1, "one two three four"), (2, "five six")]), "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distrust_reaches_far_hosts(spark):
     """Each of 40 hosts links to the next one, and the last to a blocked one."""
     links = spark.createDataFrame([(f"h{k}", f"h{k + 1}", 1) for k in range(40)], "source string, target string, n long")

@@ -8,10 +8,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from blotter.llm import contamination, fingerprints, packing, repeated_passages, simple8b, token_files
+from blotter.llm import components, contamination, fingerprints, packing, repeated_passages, simple8b, token_files
 from blotter.llm.tokens import encode, pieces, tokenizer_spec
+from blotter.sources.tables import stored
 
 SCHEMA = "doc_id long, text string, n_words string"
 
@@ -100,6 +102,21 @@ def test_fingerprints_at_their_anchors_are_not_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_of_near_copies_are_not_broadcast(spark, rows):
+    """There are about as many as documents, so they would fill the driver's memory."""
+    groups = fingerprints.simhash_groups(spark.createDataFrame(rows, SCHEMA))
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_many_edges_are_not_broadcast(spark, small):
+    """Their compressed file is far smaller than they are."""
+    edges = stored(spark.range(1, 200_001).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b")), "edges")
+    hung = components._contract(edges, 200_000, small)
+    assert "Broadcast" not in hung._jdf.queryExecution().executedPlan().toString()
+    assert hung.count() == 200_000
+
+
 def test_contamination(spark, rows):
     items = [(1, " ".join(words_of(rows[0][1])[5:40])), (2, "ONE! two"), (3, None), (4, ""), (1, "one-two"), (None, "three4")]
     found = {(r.doc_id, r.text): r for r in contamination.find_contamination(

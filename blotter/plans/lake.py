@@ -205,7 +205,8 @@ def district_results(enriched: DataFrame) -> dict[str, DataFrame]:
     """The twelve published district, category and indicator results over enriched rows.
 
     One pass counts all groupings; its result, a row per group, is stored and each published
-    result is a part of it.
+    result is a part of it. There are about as many case numbers as cases but few other groups,
+    so these are also stored by themselves and read without the case numbers.
     """
     charge, number = F.col("charge_1_type"), F.count(F.lit(1))
     keys = ["district", "case_number", "primary_type", "location_description", "race"]
@@ -220,9 +221,11 @@ def district_results(enriched: DataFrame) -> dict[str, DataFrame]:
         F.avg(F.col("hardship_index").cast("double")).alias("avg_hardship_index"), F.max("hardship_index").alias("max_hardship_index"),
         F.avg(single("percent_aged_25_without_high_school_diploma")).alias("avg_percent_aged_25_without_high_school_diploma"),
         F.avg(single("per_capita_income_")).alias("avg_per_capita_income_")), "district_results")
+    few = stored(groups.filter(F.col("_set") != keys.index("case_number") + 1), "district_results")
 
     def result(key: str, **columns: str) -> DataFrame:
-        return groups.filter(F.col("_set") == keys.index(key) + 1).select(key, *(F.col(source).alias(name) for name, source in columns.items()))
+        source = groups if key == "case_number" else few
+        return source.filter(F.col("_set") == keys.index(key) + 1).select(key, *(F.col(c).alias(name) for name, c in columns.items()))
 
     def as_is(name: str) -> DataFrame:
         return result("district", **{name: name})
@@ -253,14 +256,14 @@ def district_results_publish(spark: SparkSession, base_dir: str, lake_dir: str |
     a single headed CSV file. Returns one row per result: its name, row count and path.
     """
     lake = _lake(spark, lake_dir, "district_results")
-    return publish_results(spark, case_enrichment_build(spark, base_dir, lake), lake)
+    return publish_results(spark, district_results(case_enrichment_build(spark, base_dir, lake)), lake)
 
 
-def publish_results(spark: SparkSession, enriched: DataFrame, lake: str) -> DataFrame:
-    """Write every result over enriched rows as the next version of the results; return names, row counts and paths."""
+def publish_results(spark: SparkSession, results: dict[str, DataFrame], lake: str) -> DataFrame:
+    """Write every result as the next version of the results; return names, row counts and paths."""
     results_dir = next_version_path(spark, f"{lake}/results")
     written = []
-    for name, df in district_results(enriched).items():
+    for name, df in results.items():
         path = f"{results_dir}/{name}"
         write_csv(df, path, single_file=True)
         written.append((name, path))
@@ -287,14 +290,16 @@ def weekly_results_refresh(spark: SparkSession, base_dir: str, lake_dir: str | N
     bookings = stored(prepared.arrests(spark, base_dir), "weekly_results")
     pairs = crime_arrest_pairs(after.select("case_number", "id", *[c for c in CRIME_ANALYSED if c != "case_number"]), bookings)
     enriched = store_cases(spark, attach_indicators(pairs, prepared.indicators(spark, base_dir)), lake)
-    publish_results(spark, enriched, lake)
+    results = district_results(enriched)
+    publish_results(spark, results, lake)
 
-    count, charge = F.count(F.lit(1)), F.col("charge_1_type")
+    count = F.count(F.lit(1))
+    # Counted per case first, as pair_counts does, so that Spark sorts out the versions once for both figures.
+    per_case = before.groupBy("case_number", "district").agg(count.alias("n"))
     figures = [
-        before.groupBy("district").agg(count.alias("incidents_before")), after.groupBy("district").agg(count.alias("incidents_after")),
+        per_case.groupBy("district").agg(F.sum("n").alias("incidents_before")), after.groupBy("district").agg(count.alias("incidents_after")),
         pair_counts(before, bookings, "case_number", ["district"], [], "cases_before"),
-        enriched.groupBy("district").agg(count.alias("cases_after"), F.count_if(charge == "F").alias("felony_cases"), F.count_if(charge == "M").alias("misdemeanor_cases"),
-                                         F.avg(F.col("hardship_index").cast("double")).alias("avg_hardship_index"))]
+        results["cases_by_district"].withColumnRenamed("total_cases", "cases_after"), results["avg_hardship_by_district"]]
     counts = ["incidents_before", "incidents_after", "cases_before", "cases_after", "felony_cases", "misdemeanor_cases"]
     return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures).groupBy("district")
             .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts), F.max("avg_hardship_index").alias("avg_hardship_index")).orderBy("district"))

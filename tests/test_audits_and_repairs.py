@@ -127,6 +127,25 @@ def test_weekly_run_shows_what_changed(spark, tmp_path):
     assert spark.read.parquet(results[0]).count() == 3 and spark.read.csv(results[1], header=True).count() == 2
 
 
+def test_weekly_run_sorts_out_versions_once_and_leaves_out_odd_rows(spark):
+    # Made-up rows: an older version, a copy, and crimes and bookings that lack a field.
+    base = make_lake(spark, crime_reports=[crime(1, district=3, updated_on=T(2024, 5, 2)), crime(1), crime(1), crime(2, None), crime(3, district=None), crime(4, "C4", location=None)],
+                     arrest_records=[arrest(1), arrest(1), arrest(2, race=None), arrest(3, None), arrest(4, "C4", charge_type="X")])
+    found = lake.weekly_results_refresh(spark, base)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2, 2, 2, 0, 1, None)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Window [row_number()") == 1
+
+
+def test_results_of_few_groups_are_read_without_the_case_numbers(spark):
+    base = make_lake(spark, crime_reports=[crime(i, f"C{i}", location=None) for i in range(9)], arrest_records=[arrest(i, f"C{i}") for i in range(9)])
+    results = lake.district_results(prepared.enriched(spark, base))
+    for name, df in results.items():
+        cases = spark.read.parquet(*df.inputFiles()).filter("case_number IS NOT NULL").count()
+        assert cases == (9 if name == "top_case_numbers" else 0), name
+    assert [tuple(r) for r in results["top_crime_locations"].collect()] == [(None, 9)]
+
+
 def test_weekly_run_over_whole_tables(spark, sf001):
     found = spark_frame(lake.weekly_results_refresh(spark, sf001)).set_index("district")
     before = duckdb_frame(sf001, prepared.PREPARED_SQL + "SELECT district, count(*) AS n FROM crimes GROUP BY 1").set_index("district").n

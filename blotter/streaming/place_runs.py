streaming_place_runs: count cases only in runs that have enough crimes

Symptom: Finding the runs at each place shuffled 532 MB over 0.08 GB of crime records.
Evidence: Crimes were grouped by place, slot and case twice, then dealt out again for the join and twice more to count cases. Most runs had fewer crimes than the three cases they need.
Fix: Slots are counted straight from the crimes, and start, end and size of each run from its slots. Only crimes in runs of enough crimes are kept for the count of different cases.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 580 s, shuffle 4.89 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 352 MB; at 6 GB of input CPU 2720 -> 1932 s, shuffle 27.50 -> 14.69 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 9.43 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 843 -> 646 MB; with hot keys, at 1 GB of input CPU 732 -> 650 s, shuffle 4.89 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.55 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 419 -> 352 MB.

@@ -44,20 +44,19 @@ def place_runs(crimes: DataFrame, days: int = 14, least_cases: int = 3) -> DataF
     """The longest series of crimes per place in which each comes at most ``days`` times 24 hours after the one before.
 
     All crimes of one place within a slot of ``days`` belong together, so only slots are put in
-    order, not crimes, and a place with any number of crimes is counted in parallel.
+    order, not crimes, and a place with any number of crimes is counted in parallel. Cases are
+    counted only in runs with enough crimes to have that many.
     """
     at = wall_micros("date")
-    cases = (crimes.filter(F.col("cell_x").isNotNull()).groupBy(*PLACE, F.floor(at / (days * DAY)).alias("_slot"), "case_number")
-             .agg(F.min("date").alias("_first"), F.max("date").alias("_last"), F.count(F.lit(1)).alias("_n")))
-    in_order = Window.partitionBy(*PLACE).orderBy("_slot")
-    slots = cases.groupBy(*PLACE, "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    crimes = crimes.filter(F.col("cell_x").isNotNull()).select(*PLACE, F.floor(at / (days * DAY)).alias("_slot"), "case_number", "date")
+    in_order, of_run = Window.partitionBy(*PLACE).orderBy("_slot"), Window.partitionBy(*PLACE, "_run")
+    slots = crimes.groupBy(*PLACE, "_slot").agg(F.min("date").alias("_first"), F.max("date").alias("_last"), F.count(F.lit(1)).alias("_n"))
     apart = wall_micros("_first") - wall_micros(F.lag("_last").over(in_order)) > days * DAY
-    slots = slots.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")).select(
-        *PLACE, "_slot", F.sum("_apart").over(in_order).alias("_run"))
-    return (cases.join(slots, [*PLACE, "_slot"]).groupBy(*PLACE, "_run")
-            .agg(F.min("_first").alias("run_start"), F.max("_last").alias("run_end"), F.sum("_n").alias("n_crimes"),
-                 F.count_distinct("case_number").alias("n_cases"))
-            .filter(F.col("n_cases") >= least_cases).drop("_run"))
+    slots = slots.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_run", F.sum("_apart").over(in_order))
+    runs = slots.select(*PLACE, "_slot", F.min("_first").over(of_run).alias("run_start"), F.max("_last").over(of_run).alias("run_end"),
+                        F.sum("_n").over(of_run).alias("n_crimes")).filter(F.col("n_crimes") >= least_cases)
+    return (crimes.join(runs, [*PLACE, "_slot"]).groupBy(*PLACE, "run_start", "run_end", "n_crimes")
+            .agg(F.count_distinct("case_number").alias("n_cases")).filter(F.col("n_cases") >= least_cases))
 
 
 def streaming_place_runs(spark: SparkSession, base_dir: str, lake_dir: str | None = None, size: float = 0.001, days: int = 14,

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from blotter.schemas import CRIME_REPORTS
-from blotter.streaming.place_runs import streaming_place_runs
+from blotter.streaming.place_runs import PLACED_CRIMES, place_runs, streaming_place_runs
 from tests.conftest import duckdb_frame
 from tests.lake import T, crime, make_lake
 
@@ -62,3 +62,13 @@ def test_whole_table_at_once(spark, sf001):
 
 def test_no_crimes_have_no_runs(spark):
     assert streaming_place_runs(spark, make_lake(spark)).collect() == []
+
+
+def test_runs_of_odd_rows_and_few_shuffles_of_cases(spark):
+    rows = [(1, T(2024, 1, 1), "A", 5), (2, T(2024, 1, 15), "A", 5), (3, T(2024, 1, 15), None, 5), (4, T(2024, 1, 20), "B", 5), (4, T(2024, 1, 20), "B", 5),
+            (5, T(2024, 3, 1), "C", 5), (6, None, "D", 5), (7, T(2024, 1, 16), "E", None), (8, T(1969, 12, 31), "F", 6), (9, T(1970, 1, 2), "G", 6)]
+    crimes = spark.createDataFrame([(i, T(2024, 6, 1), case, date, cell, cell) for i, date, case, cell in rows], PLACED_CRIMES)
+    found = place_runs(crimes, least_cases=2)
+    assert sorted(tuple(r) for r in found.collect()) == [(5, 5, T(2024, 1, 1), T(2024, 1, 20), 5, 2), (6, 6, T(1969, 12, 31), T(1970, 1, 2), 2, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("Exchange hashpartitioning" in line and "case_number" in line for line in plan.splitlines()) <= 1

streaming_place_runs: rank the versions of a batch once

Symptom: The first load still shuffled 325 MB over 0.08 GB of crime records and broadcast 10 MB of places, which grow with the area covered.
Evidence: The versions in a batch were ranked before it was stored and again when it was merged into an empty table. Crimes were joined to the changed places even when all places were new. Positions were shuffled as coordinates, then turned into cells.
Fix: merge_parts can be told that no record comes twice, and then skips its own ranking in the first merge. The first load skips the join to the changed places. Cells are found before the versions are ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 580 s, shuffle 4.89 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 352 MB; at 6 GB of input CPU 2720 -> 1932 s, shuffle 27.50 -> 14.69 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 9.43 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 843 -> 646 MB; with hot keys, at 1 GB of input CPU 732 -> 650 s, shuffle 4.89 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.55 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 419 -> 352 MB.

@@ -44,12 +44,13 @@ def read_parts(spark: SparkSession, table_dir: str, schema: StructType, parts: s
 
 
 def merge_parts(spark: SparkSession, table_dir: str, updates: DataFrame, schema: StructType, key: str = "id",
-                version: str = "updated_on", parts: int = PARTS, seed: DataFrame | None = None) -> DataFrame:
+                version: str = "updated_on", parts: int = PARTS, seed: DataFrame | None = None, one_version: bool = False) -> DataFrame:
     """Take newer versions of records into the table and return it as it is then.
 
     Only parts with a new or newer record are read whole and written again; without any,
     nothing is written. Choose ``parts`` on the first merge so that a part holds about a gigabyte.
-    That merge also takes the records of ``seed``, in any number of versions.
+    That merge also takes the records of ``seed``, in any number of versions. Say ``one_version``
+    if no key comes twice in ``updates``, which spares the first merge a shuffle.
     """
     stored = part_paths(spark, table_dir)
     if stored:
@@ -57,7 +58,10 @@ def merge_parts(spark: SparkSession, table_dir: str, updates: DataFrame, schema:
     updates = updates.filter(F.col(key).isNotNull()).select(*schema.fieldNames())
     current = read_parts(spark, table_dir, schema)
     if current is None:
-        updates = latest_version(updates, key, version) if seed is None else merge_latest(seed.select(*schema.fieldNames()), updates, key, version)
+        if seed is not None:
+            updates = merge_latest(seed.select(*schema.fieldNames()), updates, key, version)
+        elif not one_version:
+            updates = latest_version(updates, key, version)
     else:
         newer = newer_versions(current, updates, key, version)
         touched = {row[0] for row in newer.select(part_of(key, parts)).distinct().collect()}

@@ -70,20 +70,20 @@ def streaming_place_runs(spark: SparkSession, base_dir: str, lake_dir: str | Non
     table, log = f"{lake}/placed_crimes", f"{lake}/place_runs"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = stored(placed_crimes(latest_version(batch), size), "place_runs")
+        updates = stored(latest_version(placed_crimes(batch, size)), "place_runs")
         current = read_parts(spark, table, PLACED_CRIMES)
-        merged, places = updates, updates.select(*PLACE)
+        changed = updates
         if current is not None:
-            newer = newer_versions(current, updates).select("id")
-            merged = merge_latest(current, updates)
-            places = updates.unionByName(current).join(newer, "id", "left_semi").select(*PLACE)
-        places = stored(places.filter(F.col("cell_x").isNotNull()).distinct(), "place_runs")
-        runs = place_runs(merged.join(places, PLACE, "left_semi"), days, least_cases)
+            changed = updates.unionByName(current).join(newer_versions(current, updates).select("id"), "id", "left_semi")
+        places = stored(changed.select(*PLACE).filter(F.col("cell_x").isNotNull()).distinct(), "place_runs")
+        # The first crimes are all at places that changed.
+        crimes = updates if current is None else merge_latest(current, updates).join(places, PLACE, "left_semi")
+        runs = place_runs(crimes, days, least_cases)
         # A place that has no run any more gets an empty list.
         found = runs.groupBy(*PLACE).agg(F.collect_list(F.struct("run_start", "run_end", "n_crimes", "n_cases")).alias("runs"))
         (places.join(found, PLACE, "left").withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(uuid.uuid4().hex))
          .write.mode("append").parquet(log))
-        merge_parts(spark, table, updates, PLACED_CRIMES)
+        merge_parts(spark, table, updates, PLACED_CRIMES, one_version=True)
 
     run_available(stream_table(spark, base_dir, "crime_reports", max_files_per_trigger).writeStream.foreachBatch(write_batch),
                   f"{lake}/_checkpoints/place_runs")

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from blotter.operators.versions import latest_version
 from blotter.schemas import CRIME_REPORTS
 from blotter.streaming.place_runs import PLACED_CRIMES, place_runs, streaming_place_runs
 from tests.conftest import duckdb_frame
@@ -72,3 +73,12 @@ def test_runs_of_odd_rows_and_few_shuffles_of_cases(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(5, 5, T(2024, 1, 1), T(2024, 1, 20), 5, 2), (6, 6, T(1969, 12, 31), T(1970, 1, 2), 2, 2)]
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert sum("Exchange hashpartitioning" in line and "case_number" in line for line in plan.splitlines()) <= 1
+
+
+def test_versions_of_a_batch_are_ranked_once(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr("blotter.sources.parted.latest_version", lambda *args: ranked.append(args) or latest_version(*args))
+    # The newest version of crime 1 lacks a position, so that none of its versions counts; crime 2 comes twice.
+    rows = [crime(i, f"C{i}") for i in (1, 2, 2, 3, 4)] + [crime(1, "C1", latitude=float("inf"), updated_on=T(2024, 7, 1)), crime(5, None), crime(6, "C6", date=None)]
+    found = streaming_place_runs(spark, make_lake(spark, crime_reports=rows))
+    assert [tuple(r)[4:] for r in found.collect()] == [(3, 3)] and not ranked

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.versions import latest_version
 from blotter.plans import prepared
 from blotter.plans.prepared import PREPARED_SQL
 from blotter.schemas import CRIME_COLUMNS
@@ -69,15 +70,16 @@ def crime_record_history(spark: SparkSession, base_dir: str) -> DataFrame:
     A version holds from its ``updated_on`` up to the next one's (``valid_to``, NULL for the
     latest), so a report can be repeated as of any past day. Copies of a version count once.
     """
-    versions = read_table(spark, base_dir, "crime_reports").dropDuplicates(["id", "updated_on"])
+    versions = latest_version(read_table(spark, base_dir, "crime_reports"), ["id", "updated_on"])
     by_time = Window.partitionBy("id").orderBy("updated_on")
     compared = [c for c in CRIME_COLUMNS if c not in ("id", "updated_on")]
-    before = F.lag(F.struct(*compared)).over(by_time)
-    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in compared])
+    # Column by column, as Spark would build a struct of them before the shuffle and send every value twice.
+    before = [F.lag(c).over(by_time).alias(f"_before_{c}") for c in compared]
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before_{c}")), F.lit(c)) for c in compared])
     return (versions.select(*CRIME_COLUMNS, F.row_number().over(by_time).alias("version"),
-                            F.lead("updated_on").over(by_time).alias("valid_to"), before.alias("_before"))
+                            F.lead("updated_on").over(by_time).alias("valid_to"), *before)
             .withColumn("changed_columns", F.when(F.col("version") == 1, F.array().cast("array<string>"))
-                        .otherwise(F.array_compact(changed))).drop("_before"))
+                        .otherwise(F.array_compact(changed))).drop(*(f"_before_{c}" for c in compared)))
 
 
 def case_record_at_arrest(spark: SparkSession, base_dir: str) -> DataFrame:

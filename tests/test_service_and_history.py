@@ -48,6 +48,17 @@ def test_history_names_what_changed(spark):
         (1, T(2024, 7, 1), []), (2, None, ["description", "arrest"])]
 
 
+def test_history_of_odd_rows_sends_every_value_once(spark):
+    nan, later = float("nan"), [T(2024, 7, day) for day in (1, 2, 3)]
+    rows = [crime(1, None, latitude=nan), crime(1, None, latitude=nan, updated_on=later[0]), crime(1, "", latitude=None, updated_on=later[1]),
+            crime(1, "", latitude=None, location="street", updated_on=later[2]), crime(2, date=None)]
+    found = records.crime_record_history(spark, make_lake(spark, crime_reports=rows * 3))
+    assert sorted((r["id"], r["version"], r["valid_to"] or T(9999, 1, 1), r["changed_columns"]) for r in found.collect()) == [
+        (1, 1, later[0], []), (1, 2, later[1], []), (1, 3, later[2], ["case_number", "latitude"]), (1, 4, T(9999, 1, 1), ["location_description"]), (2, 1, T(9999, 1, 1), [])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "struct(" not in plan  # copies are dropped before the shuffle
+
+
 def test_labels_that_mean_the_same_share_a_standard(spark):
     places = ["STREET"] * 3 + ["Street", "STREET ", "CAR PARK/GARAGE", "CAR PARK / GARAGE", None]
     base = make_lake(spark, crime_reports=[crime(i, location=p) for i, p in enumerate(places)])
